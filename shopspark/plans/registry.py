@@ -5,7 +5,7 @@ Each job is a function ``(spark, tables_dir) -> DataFrame``.
 
 from __future__ import annotations
 
-from shopspark.plans import carts
+from shopspark.plans import carts, catalog
 
 JOBS = {
     "cart_lines": carts.cart_lines,
@@ -16,4 +16,16 @@ JOBS = {
     "cart_line_totals": carts.cart_line_totals,
     "stock_check": carts.stock_check,
     "stock_exposure": carts.stock_exposure,
+    "product_documents": catalog.product_documents,
+    "products_by_id": catalog.products_by_id,
+    "products_by_name": catalog.products_by_name,
+    "products_page": catalog.products_page,
+    "product_cards": catalog.product_cards,
+    "catalog_browse": catalog.catalog_browse,
+    "sku_assign": catalog.sku_assign,
+    "sku_resolve": catalog.sku_resolve,
+    "price_list": catalog.price_list,
+    "variant_resolve": catalog.variant_resolve,
+    "sku_images": catalog.sku_images,
+    "catalog_options_export": catalog.catalog_options_export,
 }
