@@ -5,7 +5,7 @@ Each job is a function ``(spark, tables_dir) -> DataFrame``.
 
 from __future__ import annotations
 
-from shopspark.plans import carts, catalog
+from shopspark.plans import carts, catalog, ingest
 
 JOBS = {
     "cart_lines": carts.cart_lines,
@@ -28,4 +28,12 @@ JOBS = {
     "variant_resolve": catalog.variant_resolve,
     "sku_images": catalog.sku_images,
     "catalog_options_export": catalog.catalog_options_export,
+    "cart_commands_ingest": ingest.cart_commands_ingest,
+    "quantities_normalize": ingest.quantities_normalize,
+    "order_requests_ingest": ingest.order_requests_ingest,
+    "captures_ingest": ingest.captures_ingest,
+    "captures_route": ingest.captures_route,
+    "capture_net_totals": ingest.capture_net_totals,
+    "capture_ids": ingest.capture_ids,
+    "json_extract": ingest.json_extract,
 }
