@@ -96,11 +96,25 @@ def distinct_calls(raw: DataFrame) -> DataFrame:
     return raw.dropDuplicates(["capture_id"]).withColumn("reply", doc.parse_reply(F.col("response")))
 
 
+CAPTURE_COLUMNS = [
+    "capture_id", "transaction_id", "transaction_status", "unit_pos", "capture_pos", "reference_id",
+    "capture_key", "capture_status", "currency_code", "amount", "gross", "fee", "net", "given_name",
+    "surname", "email_address", "payer_id",
+]
+
+
 def captures_ingest(raw: DataFrame) -> DataFrame:
     """One row per capture of each parseable reply (units and captures in order)."""
-    calls = distinct_calls(raw).where(F.col("reply").isNotNull())
+    return capture_rows(raw).select(*CAPTURE_COLUMNS)
+
+
+def capture_rows(raw: DataFrame) -> DataFrame:
+    """Capture rows plus the call's ``ts`` and ``route``."""
+    calls = distinct_calls(raw).where(F.col("reply").isNotNull()).withColumn(
+        "route", doc.route(doc.text_at(F.col("reply"), "$.status"), doc.first_issue(F.col("reply")))
+    )
     units = calls.select(
-        "capture_id", "reply",
+        "capture_id", "ts", "route", "reply",
         F.posexplode_outer(doc.units_of(F.col("reply"))).alias("u_pos", "unit"),
     )
     caps = units.select(
@@ -108,7 +122,7 @@ def captures_ingest(raw: DataFrame) -> DataFrame:
     )
     r, u, c = F.col("reply"), F.col("unit"), F.col("cap")
     return caps.select(
-        "capture_id",
+        "capture_id", "ts", "route",
         doc.text_or_number(r, "$.id").alias("transaction_id"),
         doc.text_or_number(r, "$.status").alias("transaction_status"),
         (F.col("u_pos") + 1).cast("int").alias("unit_pos"),

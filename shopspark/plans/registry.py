@@ -5,7 +5,7 @@ Each job is a function ``(spark, tables_dir) -> DataFrame``.
 
 from __future__ import annotations
 
-from shopspark.plans import carts, catalog, ingest
+from shopspark.plans import analytics, carts, catalog, ingest, pricing, users
 
 JOBS = {
     "cart_lines": carts.cart_lines,
@@ -36,4 +36,18 @@ JOBS = {
     "capture_net_totals": ingest.capture_net_totals,
     "capture_ids": ingest.capture_ids,
     "json_extract": ingest.json_extract,
+    "request_totals": pricing.request_totals,
+    "request_totals_rounded": pricing.request_totals_rounded,
+    "stock_check_items": pricing.stock_check_items,
+    "buy_now_quote": pricing.buy_now_quote,
+    "sku_units_sold": analytics.sku_units_sold,
+    "order_revenue_daily": analytics.order_revenue_daily,
+    "capture_fee_summary": analytics.capture_fee_summary,
+    "order_id_repeats": analytics.order_id_repeats,
+    "user_order_history": analytics.user_order_history,
+    "cart_activity_daily": analytics.cart_activity_daily,
+    "sku_reach_approx": analytics.sku_reach_approx,
+    "cart_value_quantiles": analytics.cart_value_quantiles,
+    "users_lookup": users.users_lookup,
+    "user_profiles": users.user_profiles,
 }
