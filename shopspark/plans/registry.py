@@ -5,7 +5,7 @@ Each job is a function ``(spark, tables_dir) -> DataFrame``.
 
 from __future__ import annotations
 
-from shopspark.plans import analytics, carts, catalog, ingest, pricing, users
+from shopspark.plans import analytics, cart_changes, carts, catalog, ingest, pricing, users
 
 JOBS = {
     "cart_lines": carts.cart_lines,
@@ -50,4 +50,11 @@ JOBS = {
     "cart_value_quantiles": analytics.cart_value_quantiles,
     "users_lookup": users.users_lookup,
     "user_profiles": users.user_profiles,
+    "cart_replay": cart_changes.cart_replay,
+    "cart_add": cart_changes.cart_add,
+    "cart_add_with_item": cart_changes.cart_add_with_item,
+    "cart_set_quantity": cart_changes.cart_set_quantity,
+    "cart_remove": cart_changes.cart_remove,
+    "cart_clear": cart_changes.cart_clear,
+    "cart_repair": cart_changes.cart_repair,
 }
