@@ -5,7 +5,7 @@ Each job is a function ``(spark, tables_dir) -> DataFrame``.
 
 from __future__ import annotations
 
-from shopspark.plans import analytics, cart_changes, carts, catalog, ingest, pricing, users
+from shopspark.plans import analytics, cart_changes, carts, catalog, checkout, ingest, pricing, users
 
 JOBS = {
     "cart_lines": carts.cart_lines,
@@ -57,4 +57,13 @@ JOBS = {
     "cart_remove": cart_changes.cart_remove,
     "cart_clear": cart_changes.cart_clear,
     "cart_repair": cart_changes.cart_repair,
+    "stock_decrement": checkout.stock_decrement,
+    "orders_create": checkout.orders_create,
+    "tables_append": checkout.tables_append,
+    "checkout_prepare": checkout.checkout_prepare,
+    "payment_requests_export": checkout.payment_requests_export,
+    "checkout_settle": checkout.checkout_settle,
+    "stream_checkout_match": checkout.stream_checkout_match,
+    "checkout_outcomes": checkout.checkout_outcomes,
+    "checkout_funnel_daily": checkout.checkout_funnel_daily,
 }
