@@ -209,21 +209,6 @@ def _pair_set(pairs):
     return F.array_sort(F.array_distinct(pairs))
 
 
-def variant_selections(combinations: DataFrame) -> DataFrame:
-    """Selections built from the catalog: each combination's full option set, reversed,
-    and, when it has two or more options, only its first option."""
-    with_opts = combinations.where(F.size(F.coalesce("options", F.array())) >= 1)
-    ranked = with_global_rank(with_opts.select("sku", "product_id", "options"), ["sku"], "r")
-    pairs = F.transform("options", lambda o: F.struct(o["variant_id"].alias("variant_id"), o["id"].alias("id")))
-    full = ranked.select(
-        (F.col("r") * 2).alias("request_id"), "product_id", F.reverse(pairs).alias("selected")
-    )
-    first = ranked.where(F.size("options") >= 2).select(
-        (F.col("r") * 2 + 1).alias("request_id"), "product_id", F.slice(pairs, 1, 1).alias("selected")
-    )
-    return full.unionByName(first)
-
-
 def variant_resolve(selections: DataFrame, combinations: DataFrame) -> DataFrame:
     """Map each selection to the SKU whose option set equals it exactly (largest sku wins)."""
     pairs = F.transform(

@@ -10,29 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopspark.operators.ranking import with_global_rank
-
-
-def lookup_requests_from_users(users: DataFrame) -> DataFrame:
-    """Lookup requests derived from the users table, one per user (request_no = id).
-
-    req_id is the id when even, else 0; req_email is the next larger id's email when
-    id % 5 = 0, else the own email when id % 3 = 0, else ''. Null emails become ''.
-    """
-    ranked = with_global_rank(users.select("id", "email"), ["id"], "rk")
-    nxt = ranked.select((F.col("rk") - 1).alias("rk"), F.col("email").alias("next_email"))
-    base = ranked.join(nxt, "rk", "left")
-    email = (
-        F.when(F.col("id") % 5 == 0, F.col("next_email"))
-        .when(F.col("id") % 3 == 0, F.col("email"))
-        .otherwise(F.lit(""))
-    )
-    return base.select(
-        F.col("id").alias("request_no"),
-        F.when(F.col("id") % 2 == 0, F.col("id")).otherwise(F.lit(0)).alias("req_id"),
-        F.coalesce(email, F.lit("")).alias("req_email"),
-    )
-
 
 def users_lookup(requests: DataFrame, users: DataFrame) -> DataFrame:
     """Resolve (request_no, req_id, req_email) to one user: lowest id matching either key."""

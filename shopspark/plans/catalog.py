@@ -70,9 +70,10 @@ def price_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.price_list(t.combinations)
 
 
-def variant_resolve(spark: SparkSession, tables_dir: str) -> DataFrame:
+def resolve_variants(spark: SparkSession, tables_dir: str, selections: DataFrame) -> DataFrame:
+    """Resolve (request_id, product_id, selected pairs) to the SKU with exactly that set."""
     t = Tables(spark, tables_dir)
-    return ops.variant_resolve(ops.variant_selections(t.combinations), t.combinations)
+    return ops.variant_resolve(selections, t.combinations)
 
 
 def sku_images(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ Each job is a function ``(spark, tables_dir) -> DataFrame``.
 
 from __future__ import annotations
 
-from shopspark.plans import analytics, cart_changes, carts, catalog, checkout, ingest, pricing, users
+from shopspark.plans import analytics, cart_changes, carts, catalog, checkout, ingest, pricing, quality, users
 
 JOBS = {
     "cart_lines": carts.cart_lines,
@@ -25,7 +25,6 @@ JOBS = {
     "sku_assign": catalog.sku_assign,
     "sku_resolve": catalog.sku_resolve,
     "price_list": catalog.price_list,
-    "variant_resolve": catalog.variant_resolve,
     "sku_images": catalog.sku_images,
     "catalog_options_export": catalog.catalog_options_export,
     "cart_commands_ingest": ingest.cart_commands_ingest,
@@ -48,7 +47,6 @@ JOBS = {
     "cart_activity_daily": analytics.cart_activity_daily,
     "sku_reach_approx": analytics.sku_reach_approx,
     "cart_value_quantiles": analytics.cart_value_quantiles,
-    "users_lookup": users.users_lookup,
     "user_profiles": users.user_profiles,
     "cart_replay": cart_changes.cart_replay,
     "cart_add": cart_changes.cart_add,
@@ -66,4 +64,9 @@ JOBS = {
     "stream_checkout_match": checkout.stream_checkout_match,
     "checkout_outcomes": checkout.checkout_outcomes,
     "checkout_funnel_daily": checkout.checkout_funnel_daily,
+    "tables_ingest": quality.tables_ingest,
+    "column_violations": quality.column_violations,
+    "key_violations": quality.key_violations,
+    "fk_orphans": quality.fk_orphans,
+    "data_quality_audit": quality.data_quality_audit,
 }

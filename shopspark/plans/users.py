@@ -8,10 +8,10 @@ from shopspark.operators import users as ops
 from shopspark.sources.tables import Tables
 
 
-def users_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Resolve lookup requests derived from the users table itself."""
+def lookup_users(spark: SparkSession, tables_dir: str, requests: DataFrame) -> DataFrame:
+    """Resolve (request_no, req_id, req_email) lookups to one stored user each."""
     t = Tables(spark, tables_dir)
-    return ops.users_lookup(ops.lookup_requests_from_users(t.users), t.users)
+    return ops.users_lookup(requests, t.users)
 
 
 def user_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
