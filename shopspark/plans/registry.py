@@ -69,4 +69,5 @@ JOBS = {
     "key_violations": quality.key_violations,
     "fk_orphans": quality.fk_orphans,
     "data_quality_audit": quality.data_quality_audit,
+    "sql_functions": users.sql_functions,
 }
