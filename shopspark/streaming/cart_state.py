@@ -126,7 +126,7 @@ def update_carts(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.Dat
         if doc is None:
             first = pdf.iloc[0]
             doc = {
-                "lines": {l["sku"]: [l["quantity"], l["price"]] for l in json.loads(first["start_lines"])},
+                "lines": {l["sku"]: [l.get("quantity"), l.get("price")] for l in json.loads(first["start_lines"])},
                 "other_units": int(first["other_units"]),
                 "other_value": first["other_value"],
                 "pending": [],
