@@ -179,8 +179,9 @@ def start_cart_state(
     """Start the live cart stream; emissions are written per micro-batch to ``out_dir``."""
     raw = deduplicated_commands(log_stream(spark, source_dir, "cart_commands"), delay)
     commands = validate_commands(raw).where("valid")
-    stock = combinations.select("sku", "stock", "price", F.lit(True).alias("known"))
-    with_cart = commands.join(start_state(carts, cart_items, combinations), "user_id")
+    # The static sides are computed once and pinned, not recomputed every micro-batch.
+    stock = combinations.select("sku", "stock", "price", F.lit(True).alias("known")).checkpoint()
+    with_cart = commands.join(start_state(carts, cart_items, combinations).checkpoint(), "user_id")
     rows = with_cart.join(stock, "sku", "left").select(
         "user_id", "event_id", "ts", F.unix_micros("ts").alias("ts_us"), "op", "sku", "quantity_value",
         F.coalesce("known", F.lit(False)).alias("known"), "stock", F.col("price").cast("string").alias("price"),
