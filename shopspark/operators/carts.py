@@ -10,9 +10,11 @@ partitions of popular SKUs when the flash-sale SKU makes a join side skewed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopspark.operators.ranking import with_group_rank
+
 
 def cart_lines(carts: DataFrame, cart_items: DataFrame) -> DataFrame:
     """Each user's cart lines as stored: (user_id, cart_id, product_id, sku, quantity)."""
@@ -49,16 +51,20 @@ def cart_detail_ranked(
     """Detailed cart lines numbered per user as the cart page lists them.
 
     Newest product first (the product's created_at, nulls last), then sku, cart
-    and quantity, so the numbering is deterministic.
+    and quantity, so the numbering is deterministic. The numbering is a per-user
+    rank computed from a range-partitioned global sort, so a user with a very
+    large cart is not numbered in a single task.
     """
     created = products.select(F.col("id").alias("product_id"), F.col("created_at").alias("p_created"))
     detail = cart_detail(carts, cart_items, products, combinations).join(created, "product_id")
-    order = Window.partitionBy("user_id").orderBy(
-        F.col("p_created").desc_nulls_last(), F.col("sku").asc(), "cart_id", "quantity"
-    )
-    return detail.select(
+    ranked = with_group_rank(
+        detail,
         "user_id",
-        F.row_number().over(order).alias("line_no"),
+        [F.col("p_created").desc_nulls_last(), F.col("sku").asc(), F.col("cart_id"), F.col("quantity")],
+        "line_no",
+    )
+    return ranked.select(
+        "user_id", F.col("line_no").cast("int").alias("line_no"),
         "cart_id", "product_id", "sku", "quantity", "name", "price",
     )
 

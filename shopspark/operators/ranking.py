@@ -42,7 +42,21 @@ def with_global_rank(
     )
     return (
         ranked.withColumn("_part", part)
+        # offsets has one row per partition, so broadcasting it is bounded by the partition count.
         .join(F.broadcast(offsets), "_part")
         .withColumn(rank_col, F.col("_offset") + position + F.lit(1))
         .drop("_mono", "_part", "_offset")
     )
+
+
+def with_group_rank(df: DataFrame, group: str, order: list[Column | str], rank_col: str = "rank") -> DataFrame:
+    """``df`` with ``rank_col`` = 1-based position within ``group`` in ``order``.
+
+    Same result as ``row_number()`` over ``Window.partitionBy(group).orderBy(order)``,
+    but a large group is split over several range partitions instead of being
+    sorted in one task: the global rank over (group, order) minus the group's first
+    global rank.
+    """
+    ranked = with_global_rank(df, [group, *order], "_g")
+    firsts = ranked.groupBy(group).agg(F.min("_g").alias("_first"))
+    return ranked.join(firsts, group).withColumn(rank_col, (F.col("_g") - F.col("_first") + 1)).drop("_g", "_first")
