@@ -122,3 +122,27 @@ def cart_value_quantiles(summary: DataFrame, accuracy: int = 10000) -> DataFrame
         F.col("units_q").cast("long").alias("units_q"),
         F.col("balance_q").cast("double").alias("balance_q"),
     )
+
+
+def favorite_products(products: DataFrame, favorites: DataFrame, favorites_items: DataFrame) -> DataFrame:
+    """Per product: how many favorites lists hold it and how many distinct users own them.
+
+    Only items whose list exists count; a list stored twice with one product counts once.
+    Products nobody favours get zeros.
+    """
+    lists = favorites.select(F.col("id").alias("favorites_id"), "user_id")
+    held = (
+        favorites_items.where(F.col("product_id").isNotNull())
+        .select("favorites_id", "product_id")
+        .join(lists, "favorites_id")
+        .groupBy("product_id")
+        .agg(
+            F.count_distinct("favorites_id").alias("n_lists"),
+            F.count_distinct("user_id").alias("n_users"),
+        )
+    )
+    return products.select(F.col("id").alias("product_id"), "name").join(held, "product_id", "left").select(
+        "product_id", "name",
+        F.coalesce("n_lists", F.lit(0)).cast("long").alias("n_lists"),
+        F.coalesce("n_users", F.lit(0)).cast("long").alias("n_users"),
+    )

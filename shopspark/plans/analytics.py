@@ -52,3 +52,8 @@ def cart_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     summary = carts.cart_summary(t.users, t.carts, t.cart_items, t.combinations)
     return ops.cart_value_quantiles(summary)
+
+
+def favorite_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return ops.favorite_products(t.products, t.favorites, t.favorites_items)

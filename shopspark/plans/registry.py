@@ -70,4 +70,5 @@ JOBS = {
     "fk_orphans": quality.fk_orphans,
     "data_quality_audit": quality.data_quality_audit,
     "sql_functions": users.sql_functions,
+    "favorite_products": analytics.favorite_products,
 }

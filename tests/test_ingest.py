@@ -179,3 +179,80 @@ def test_capture_net_totals_match_python(spark, data_root, data_set):
         for x in ingest.capture_net_totals(spark, tables_dir).collect()
     }
     assert got == want
+
+
+def _route(doc):
+    status = doc.get("status") if isinstance(doc, dict) else None
+    status = status if isinstance(status, str) else None
+    details = doc.get("details") if isinstance(doc, dict) else None
+    issue = None
+    if isinstance(details, list) and details and isinstance(details[0], dict):
+        issue = details[0].get("issue") if isinstance(details[0].get("issue"), str) else None
+    route = "settle" if status == "COMPLETED" else ("retry" if issue == "INSTRUMENT_DECLINED" else "failed")
+    return status, issue, route
+
+
+def _captures(doc):
+    units = doc.get("purchase_units") if isinstance(doc, dict) else None
+    out = []
+    for u in units if isinstance(units, list) else []:
+        payments = u.get("payments") if isinstance(u, dict) else None
+        caps = payments.get("captures") if isinstance(payments, dict) else None
+        out.extend(caps if isinstance(caps, list) else [])
+    return out
+
+
+@pytest.mark.parametrize("data_set", DATA_SETS)
+def test_capture_routes_and_ids_match_python(spark, data_root, data_set):
+    tables_dir = f"{data_root}/{data_set}"
+    raw = _rows(tables_dir, "SELECT DISTINCT capture_id, response FROM '{dir}/capture_calls.parquet'")
+    docs = {cid: _load(resp) for cid, resp in raw}
+    want_routes = {cid: _route(d if isinstance(d, dict) else None) for cid, d in docs.items()}
+    got_routes = {
+        r.capture_id: (r.transaction_status, r.first_issue, r.route) for r in ingest.captures_route(spark, tables_dir).collect()
+    }
+    assert got_routes == want_routes
+    want_ids = {}
+    for cid, d in docs.items():
+        if want_routes[cid][2] != "settle":
+            continue
+        caps = _captures(d)
+        ids = [c.get("id") if isinstance(c, dict) else None for c in caps]
+        want_ids[cid] = (ids or None, None if caps else "no_captures")
+    got_ids = {r.capture_id: (r.capture_ids, r.reason) for r in ingest.capture_ids(spark, tables_dir).collect()}
+    assert got_ids == want_ids
+
+
+@pytest.mark.parametrize("data_set", DATA_SETS)
+def test_capture_rows_match_python(spark, data_root, data_set):
+    tables_dir = f"{data_root}/{data_set}"
+    raw = _rows(tables_dir, "SELECT DISTINCT capture_id, response FROM '{dir}/capture_calls.parquet'")
+    want = set()
+    for cid, resp in raw:
+        doc = _load(resp)
+        if not isinstance(doc, dict):
+            continue
+        units = doc.get("purchase_units")
+        units = units if isinstance(units, list) and units else [None]
+        for upos, u in enumerate(units, 1):
+            payments = u.get("payments") if isinstance(u, dict) else None
+            caps = payments.get("captures") if isinstance(payments, dict) else None
+            caps = caps if isinstance(caps, list) and caps else [None]
+            for cpos, c in enumerate(caps, 1):
+                net = None
+                if isinstance(c, dict):
+                    b = c.get("seller_receivable_breakdown") or {}
+                    n = (b.get("net_amount") or {}) if isinstance(b, dict) else {}
+                    net = _plain(n.get("value")) if isinstance(n, dict) else None
+                want.add((
+                    cid,
+                    upos if u is not None or len(units) > 1 else (1 if isinstance(doc.get("purchase_units"), list) and doc.get("purchase_units") else None),
+                    cpos if c is not None else None,
+                    c.get("id") if isinstance(c, dict) else None,
+                    canon(net),
+                ))
+    got = {
+        (r.capture_id, r.unit_pos, r.capture_pos, r.capture_key, canon(r.net))
+        for r in ingest.captures_ingest(spark, tables_dir).collect()
+    }
+    assert got == want
