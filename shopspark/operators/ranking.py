@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopspark.sources.storage import checkpoint_dir
+
 _POSITION_BITS = 33
 
 
@@ -24,6 +26,7 @@ def with_global_rank(
     """``df`` with ``rank_col`` = 1-based position in ``order`` (ties broken arbitrarily;
     callers pass a unique order)."""
     spark = df.sparkSession
+    checkpoint_dir(spark)
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     ranked = (

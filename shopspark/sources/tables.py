@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopspark import schemas
+from shopspark.sources import storage
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -39,6 +40,10 @@ class Tables:
     tables_dir: str
     _frames: dict[str, DataFrame] = field(default_factory=dict)
 
+    def __post_init__(self) -> None:
+        # Jobs pin intermediate results with checkpoint(); make sure a folder is known.
+        storage.checkpoint_dir(self.spark)
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in schemas.ALL_TABLES:
             raise AttributeError(name)
