@@ -212,7 +212,10 @@ def start_settlement(
     matches = matched_call_stream(spark, source_dir, checkouts, delay)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        calls = batch.where(F.col("status") == "matched").select(*schemas.CAPTURE_CALLS.fieldNames())
+        calls = batch.where(F.col("status") == "matched").select(*schemas.CAPTURE_CALLS.fieldNames()).checkpoint()
+        if calls.limit(1).count() == 0:
+            # Nothing paid in this micro-batch: the latest version stays current.
+            return
         settle_batch(spark, calls, batch_id, state_dir, users, carts, cart_items, combinations, store_orders)
 
     return (
