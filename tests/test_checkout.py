@@ -80,3 +80,83 @@ def test_checkout_prepare_matches_python(spark, data_root, data_set):
     }
     want = {k: v[:5] + ((None if v[5] is None else v[5].normalize()),) + v[6:] for k, v in want.items()}
     assert got == want
+
+
+def _settle_model(calls, users, orders, catalog):
+    """calls: distinct rows (capture_id, ts, user_id, order_id, reference_id, body, response)."""
+    from .test_ingest import _captures, _load, _plain, _route
+    from .test_inventory import sequential
+
+    recorded = {o for o, provider in orders if provider == "paypal"}
+    settled_ids = set()
+    out = {}
+    to_stock = []
+    for cid, ts, uid, order_id, ref, body, response in sorted(calls, key=lambda c: (c[1], c[0])):
+        doc = _load(response)
+        doc = doc if isinstance(doc, dict) else None
+        status, issue, route = _route(doc)
+        reason = None
+        dec = decode_body(body)
+        caps = _captures(doc) if doc else []
+        nets = []
+        for c in caps:
+            b = c.get("seller_receivable_breakdown") if isinstance(c, dict) else None
+            n = b.get("net_amount") if isinstance(b, dict) else None
+            v = n.get("value") if isinstance(n, dict) else None
+            nets.append(_plain(v if isinstance(v, str) else (str(v) if isinstance(v, (int, float)) and not isinstance(v, bool) else None)))
+        if doc is None:
+            reason = "bad_response"
+        elif route != "settle":
+            reason = "not_completed"
+        elif not ref:
+            reason = "no_reference"
+        elif uid not in users:
+            reason = "unknown_user"
+        elif dec[0] is not None:
+            reason = "bad_currency"
+        elif not caps:
+            reason = "no_captures"
+        elif any(n is None for n in nets):
+            reason = "bad_amount"
+        elif not order_id:
+            reason = "no_order_id"
+        elif order_id in recorded or order_id in settled_ids:
+            reason = "duplicate"
+        if reason is None:
+            settled_ids.add(order_id)
+            places = {"USD": "0.01", "COP": "0.001"}[dec[1]]
+            total = sum((n.quantize(decimal.Decimal(places), rounding=decimal.ROUND_HALF_UP) for n in nets), decimal.Decimal(0))
+            ids = [c.get("id") if isinstance(c, dict) else None for c in caps]
+            out[cid] = ["settled", None, order_id, total.normalize(), ids, None]
+            to_stock.append((cid, ts, dec[3]))
+        else:
+            outcome = "retry" if issue == "INSTRUMENT_DECLINED" else "failed"
+            out[cid] = [outcome, reason, order_id, None, None, None]
+    decisions, _ = sequential(to_stock, {sku: stock for sku, (_, stock) in catalog.items()})
+    for cid, (applied, _) in decisions.items():
+        out[cid][5] = applied
+    return {k: tuple(v) for k, v in out.items()}
+
+
+@pytest.mark.parametrize("data_set", DATA_SETS)
+def test_checkout_settle_matches_python(spark, data_root, data_set):
+    tables_dir = f"{data_root}/{data_set}"
+    con = duckdb.connect()
+    calls = con.execute(
+        f"SELECT DISTINCT capture_id, ts, user_id, order_id, reference_id, body, response FROM '{tables_dir}/capture_calls.parquet'"
+    ).fetchall()
+    users = {u for (u,) in con.execute(f"SELECT id FROM '{tables_dir}/users.parquet'").fetchall()}
+    orders = con.execute(f"SELECT order_id, payment_provider FROM '{tables_dir}/store_orders.parquet'").fetchall()
+    catalog = {
+        sku: (price, stock)
+        for sku, price, stock in con.execute(f"SELECT sku, price, stock FROM '{tables_dir}/combinations.parquet'").fetchall()
+    }
+    want = _settle_model(calls, users, orders, catalog)
+    got = {
+        r.capture_id: (
+            r.outcome, r.reason, r.order_id, None if r.total is None else r.total.normalize(),
+            r.capture_ids, r.stock_applied,
+        )
+        for r in checkout.checkout_settle(spark, tables_dir).collect()
+    }
+    assert got == want
