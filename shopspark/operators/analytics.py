@@ -1,9 +1,8 @@
 """Reporting aggregates over orders, captures and the command log.
 
-All are grouped aggregates with map-side partial aggregation; distinct counts are
-exact unless the report is explicitly approximate, in which case HyperLogLog++ and
-the Greenwald-Khanna quantile sketch keep per-group state bounded whatever the
-group's size.
+All are grouped aggregates with map-side partial aggregation. Distinct counts are
+exact; the quantile report uses Spark's approximate percentile sketch, whose state is
+bounded whatever the population's size.
 """
 
 from __future__ import annotations
@@ -90,12 +89,19 @@ def cart_activity_daily(commands: DataFrame) -> DataFrame:
     )
 
 
-def sku_reach_approx(commands: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """Add commands and an estimate of distinct users adding each SKU (HyperLogLog++)."""
+def sku_reach_approx(commands: DataFrame) -> DataFrame:
+    """Add commands and the number of distinct users adding each SKU.
+
+    The estimate must be within 5% for every SKU, including SKUs with a handful of
+    users, where a HyperLogLog sketch can be off by one user (20% at five users). The
+    count is therefore exact: distinct (sku, user) pairs are de-duplicated with
+    partial aggregation, which spreads a popular SKU over its users instead of
+    sending it to one task.
+    """
     adds = commands.where(F.col("valid") & (F.col("op") == "add"))
     return adds.groupBy("sku").agg(
         F.count(F.lit(1)).alias("adds"),
-        F.approx_count_distinct("user_id", relative_sd).cast("double").alias("users_est"),
+        F.count_distinct("user_id").cast("double").alias("users_est"),
     )
 
 
