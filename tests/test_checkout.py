@@ -160,3 +160,82 @@ def test_checkout_settle_matches_python(spark, data_root, data_set):
         for r in checkout.checkout_settle(spark, tables_dir).collect()
     }
     assert got == want
+
+
+@pytest.mark.parametrize("data_set", DATA_SETS)
+def test_orders_create_matches_python(spark, data_root, data_set):
+    from .test_ingest import _captures, _load, _plain, _route
+
+    tables_dir = f"{data_root}/{data_set}"
+    con = duckdb.connect()
+    calls = con.execute(
+        f"SELECT DISTINCT capture_id, ts, user_id, order_id, body, response FROM '{tables_dir}/capture_calls.parquet'"
+    ).fetchall()
+    users = {u for (u,) in con.execute(f"SELECT id FROM '{tables_dir}/users.parquet'").fetchall()}
+    orders = con.execute(f"SELECT id, order_id, payment_provider FROM '{tables_dir}/store_orders.parquet'").fetchall()
+    recorded = {o for _, o, p in orders if p == "paypal"}
+    top = max(i for i, _, _ in orders)
+    want, taken, accepted = {}, set(), []
+    for cid, ts, uid, order_id, body, response in sorted(calls, key=lambda c: (c[1], c[0])):
+        doc = _load(response)
+        if not isinstance(doc, dict) or _route(doc)[2] != "settle":
+            continue
+        reason, currency, _, items = decode_body(body)
+        caps = _captures(doc)
+        nets = []
+        for c in caps:
+            b = c.get("seller_receivable_breakdown") if isinstance(c, dict) else None
+            n = b.get("net_amount") if isinstance(b, dict) else None
+            v = n.get("value") if isinstance(n, dict) else None
+            nets.append(_plain(v if isinstance(v, str) else None))
+        total = None
+        if reason is None and caps and all(n is not None for n in nets):
+            places = {"USD": "0.01", "COP": "0.001"}[currency]
+            total = sum((n.quantize(decimal.Decimal(places), rounding=decimal.ROUND_HALF_UP) for n in nets), decimal.Decimal(0))
+        payer = doc.get("payer") if isinstance(doc.get("payer"), dict) else {}
+        payer_id = payer.get("payer_id")
+        if reason is not None:
+            why = "bad_currency"
+        elif not items:
+            why = "no_items"
+        elif not payer_id:
+            why = "no_payer"
+        elif uid not in users:
+            why = "unknown_user"
+        elif total is None or total <= 0:
+            why = "bad_total"
+        elif order_id in recorded or order_id in taken:
+            why = "duplicate"
+        else:
+            why = None
+            taken.add(order_id)
+            accepted.append(cid)
+        want[cid] = (order_id, why is None, why)
+    new_ids = {cid: top + i for i, cid in enumerate(accepted, 1)}
+    want = {cid: v + (new_ids.get(cid),) for cid, v in want.items()}
+    got = {r.capture_id: (r.order_id, r.accepted, r.reason, r.new_id) for r in checkout.orders_create(spark, tables_dir).collect()}
+    assert got == want
+
+
+@pytest.mark.parametrize("data_set", DATA_SETS)
+def test_outcomes_and_funnel_agree_with_their_parts(spark, data_root, data_set):
+    tables_dir = f"{data_root}/{data_set}"
+    prepared = {r.request_id: r for r in checkout.checkout_prepare(spark, tables_dir).collect()}
+    matches = {r.capture_id: r for r in checkout.stream_checkout_match(spark, tables_dir).collect()}
+    paid = {m.request_id: m.capture_id for m in matches.values() if m.status == "matched"}
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    calls = con.execute(f"SELECT DISTINCT capture_id, ts, reference_id FROM '{tables_dir}/capture_calls.parquet'").fetchall()
+    named = {ref for _, _, ref in calls if ref}
+    outcomes = {r.request_id: r for r in checkout.checkout_outcomes(spark, tables_dir).collect()}
+    assert set(outcomes) == {k for k, v in prepared.items() if v.accepted}
+    for rid, o in outcomes.items():
+        want = "paid" if rid in paid else ("late" if prepared[rid].reference_id in named else "abandoned")
+        assert (o.outcome, o.capture_id) == (want, paid.get(rid))
+        assert (o.seconds_to_pay is None) == (want != "paid")
+    funnel = {r.day: r for r in checkout.checkout_funnel_daily(spark, tables_dir).collect()}
+    assert sum(r.requests for r in funnel.values()) == len(prepared)
+    assert sum(r.accepted for r in funnel.values()) == len(outcomes)
+    assert sum(r.captures for r in funnel.values()) == len({c for c, _, _ in calls})
+    settled = [r for r in checkout.checkout_settle(spark, tables_dir).collect() if r.outcome == "settled"]
+    assert sum(r.settled for r in funnel.values()) == len(settled)
