@@ -86,3 +86,46 @@ def test_add_with_item_counts_cart_units_after_each_command(spark):
         for r in cartops.cart_add_with_item(outcomes, items, products, combos).collect()
     )
     assert rows == [(1, 3, 5, dt.datetime(2025, 1, 1, 0, 0)), (2, 3, 6, dt.datetime(2024, 5, 1))]
+
+
+@pytest.mark.parametrize("data_set", ["sf0.001", "odd"])
+def test_add_with_item_equals_sequential_model(spark, data_root, data_set):
+    tables_dir = f"{data_root}/{data_set}"
+    cmds, carts, items, combos = cart_model.load(tables_dir)
+    cart_of = {}
+    for cid, uid in carts:
+        if uid is not None and (uid not in cart_of or cid < cart_of[uid]):
+            cart_of[uid] = cid
+    lines, created = {}, {}
+    for cid, sku, _, q, ts in items:
+        if cid is None or sku is None:
+            continue
+        lines[(cid, sku)] = lines.get((cid, sku), 0) + q
+        if ts is not None:
+            created[(cid, sku)] = min(created.get((cid, sku), ts), ts)
+    want = {}
+    for event_id, ts, user_id, op, sku, _, q in cmds:
+        if op != "add" or user_id not in cart_of or sku not in combos:
+            continue
+        cart = cart_of[user_id]
+        new = lines.get((cart, sku), 0) + q
+        stock = combos[sku]
+        if new <= 0 or (stock is not None and new > stock):
+            continue
+        if (cart, sku) not in lines:
+            created[(cart, sku)] = ts
+        lines[(cart, sku)] = new
+        units = sum(v for (c, _), v in lines.items() if c == cart)
+        want[event_id] = (cart, sku, new, created.get((cart, sku)), units)
+    got = {
+        r.event_id: (r.cart_id, r.sku, r.quantity, r.line_created_at, r.cart_count)
+        for r in cart_changes.cart_add_with_item(spark, tables_dir).collect()
+    }
+
+    def norm(v):
+        ts = v[3]
+        if ts is not None and ts.tzinfo is not None:
+            ts = ts.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return v[:3] + (ts,) + v[4:]
+
+    assert {k: norm(v) for k, v in got.items()} == {k: norm(v) for k, v in want.items()}
