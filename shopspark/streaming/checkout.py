@@ -114,17 +114,22 @@ def matched_call_stream(spark: SparkSession, source_dir: str, checkouts: DataFra
     ) & F.col("ck_ts_us").isNotNull() & (F.col("ts_us") >= F.col("ck_ts_us")) & (
         F.col("ts_us") <= F.col("ck_ts_us") + F.lit(LIFETIME_US)
     )
-    keyed = joined.select(
+    decided = joined.select(
         "capture_id", "reference_id", "request_id", "ts", "ts_us", "ck_ts_us", "user_id", "order_id", "body", "response",
         F.coalesce(in_window, F.lit(False)).alias("in_window"),
-    ).withColumn(
-        # In-window calls meet at their checkout; the others are decided alone.
-        "group_key",
-        F.when(F.col("in_window"), F.col("request_id")).otherwise(-F.col("capture_id")),
     )
-    return keyed.groupBy("group_key").applyInPandasWithState(
+    # Calls without a checkout, or outside its lifetime, are decided without state.
+    at_once = decided.where(~F.col("in_window")).select(
+        "capture_id", "reference_id",
+        F.lit(None).cast("long").alias("request_id"),
+        F.when(F.col("request_id").isNull(), F.lit("unknown")).otherwise(F.lit("expired")).alias("status"),
+        *[c for c in CALL_FIELDS],
+    )
+    # Calls inside a lifetime meet at their checkout's state.
+    waited = decided.where(F.col("in_window")).groupBy("request_id").applyInPandasWithState(
         decide_calls, DECIDED, STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
+    return at_once.select(*DECIDED.fieldNames()).unionByName(waited)
 
 
 def start_checkout_match(spark, source_dir, checkouts, out_dir, checkpoint, delay=DEFAULT_DELAY):
