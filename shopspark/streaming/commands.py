@@ -13,7 +13,14 @@ from pyspark.sql import types as T
 
 from shopspark.functions.columns import utc_hour_start
 from shopspark.operators.ingest import validate_commands
-from shopspark.streaming.common import DEFAULT_DELAY, log_stream, read_batches, run_available, write_batch
+from shopspark.streaming.common import (
+    DEFAULT_DELAY,
+    log_stream,
+    read_batches,
+    record_dropped,
+    run_available,
+    write_batch,
+)
 
 INGESTED = T.StructType(
     [
@@ -58,17 +65,10 @@ def start_command_ingest(
 
 
 def run_command_ingest(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str, delay: str = DEFAULT_DELAY) -> int:
-    """Run the ingest over everything that has arrived; returns rows dropped behind the watermark."""
+    """Run the ingest over everything that has arrived; returns (and records under
+    ``out_dir/dropped``) the rows dropped behind the watermark."""
     query = run_available(start_command_ingest(spark, source_dir, out_dir, checkpoint, delay))
-    return dropped_behind_watermark(query)
-
-
-def dropped_behind_watermark(query) -> int:
-    return sum(
-        op.get("numRowsDroppedByWatermark", 0)
-        for p in query.recentProgress
-        for op in p.get("stateOperators", [])
-    )
+    return record_dropped(spark, query, f"{out_dir}/dropped")
 
 
 def ingested_commands(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -107,3 +107,11 @@ def start_sku_demand(
         .trigger(availableNow=True)
         .start()
     )
+
+
+def run_sku_demand(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str, dropped_dir: str,
+                   delay: str = DEFAULT_DELAY) -> int:
+    """Run the demand stream over everything that has arrived; returns (and records under
+    ``dropped_dir``) the commands dropped as too late."""
+    query = run_available(start_sku_demand(spark, source_dir, out_dir, checkpoint, delay))
+    return record_dropped(spark, query, dropped_dir)

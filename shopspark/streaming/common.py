@@ -54,3 +54,21 @@ def run_available(query: StreamingQuery) -> StreamingQuery:
     if query.exception() is not None:
         raise RuntimeError(f"stream {query.name} failed: {query.exception()}")
     return query
+
+
+def dropped_behind_watermark(query: StreamingQuery) -> int:
+    """Rows the query's stateful operators dropped as too late, over its recent progress."""
+    return sum(
+        op.get("numRowsDroppedByWatermark", 0)
+        for p in query.recentProgress
+        for op in p.get("stateOperators", [])
+    )
+
+
+def record_dropped(spark: SparkSession, query: StreamingQuery, path: str) -> int:
+    """Append this run's late-row count (with its run id) to a small table at ``path``."""
+    dropped = dropped_behind_watermark(query)
+    spark.createDataFrame([(str(query.runId), dropped)], "run_id string, dropped long").write.mode(
+        "append"
+    ).parquet(path)
+    return dropped
