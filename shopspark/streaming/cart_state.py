@@ -10,8 +10,9 @@ balance; the event-time timeout wakes a group when the watermark passes its
 earliest buffered command, so no group waits for new input to make progress.
 
 State per user is the cart itself plus at most ``delay`` worth of its commands, so
-it does not grow with the length of the log. The snapshot a user's cart starts
-from is joined onto the stream from the static tables (stream-static joins).
+it does not grow with the length of the log. The cart a user starts from enters
+once, as a seed row of a second file source, instead of travelling with every
+command.
 """
 
 from __future__ import annotations
@@ -43,6 +44,14 @@ EMITTED = T.StructType(
     ]
 )
 STATE = T.StructType([T.StructField("doc", T.StringType())])
+SEED = T.StructType(
+    [
+        T.StructField("user_id", T.LongType()),
+        T.StructField("start_lines", T.StringType()),
+        T.StructField("other_units", T.LongType()),
+        T.StructField("other_value", T.StringType()),
+    ]
+)
 
 
 def start_state(carts: DataFrame, cart_items: DataFrame, combinations: DataFrame) -> DataFrame:
@@ -113,31 +122,29 @@ def _none(x):
 
 
 def update_carts(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Buffer new commands, apply those the watermark has passed, emit the cart totals."""
+    """Take the user's starting cart from its seed row, buffer new commands, apply those
+    the watermark has passed, and emit the cart totals."""
     (user_id,) = key
     watermark = state.getCurrentWatermarkMs() * 1000
-    if state.exists:
-        doc = json.loads(state.get[0])
-    else:
-        doc = None
+    doc = json.loads(state.get[0]) if state.exists else None
     dropped = 0
-    pending = doc["pending"] if doc else []
+    arrived = []
     for pdf in batches:
-        if doc is None:
-            first = pdf.iloc[0]
-            doc = {
-                "lines": {l["sku"]: [l.get("quantity"), l.get("price")] for l in json.loads(first["start_lines"])},
-                "other_units": int(first["other_units"]),
-                "other_value": first["other_value"],
-                "pending": [],
-                "seq": 0,
-            }
-            pending = doc["pending"]
         for row in pdf.itertuples(index=False):
+            if row.kind == "seed":
+                if doc is None:
+                    doc = {
+                        "lines": {l["sku"]: [l.get("quantity"), l.get("price")] for l in json.loads(row.start_lines)},
+                        "other_units": int(row.other_units),
+                        "other_value": row.other_value,
+                        "pending": [],
+                        "seq": 0,
+                    }
+                continue
             if row.ts_us < watermark:
                 dropped += 1
                 continue
-            pending.append(
+            arrived.append(
                 {
                     "ts": int(row.ts_us), "event_id": int(row.event_id), "op": row.op, "sku": _none(row.sku),
                     "q": None if pd.isna(row.quantity_value) else int(row.quantity_value),
@@ -147,6 +154,7 @@ def update_carts(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.Dat
             )
     if doc is None:
         return
+    pending = doc["pending"] + arrived
     pending.sort(key=lambda c: (c["ts"], c["event_id"]))
     due = [c for c in pending if c["ts"] < watermark]
     doc["pending"] = [c for c in pending if c["ts"] >= watermark]
@@ -176,18 +184,36 @@ def start_cart_state(
     checkpoint: str,
     delay: str = DEFAULT_DELAY,
 ):
-    """Start the live cart stream; emissions are written per micro-batch to ``out_dir``."""
+    """Start the live cart stream; emissions are written per micro-batch to ``out_dir``.
+
+    Each user's starting cart enters the stream once, as a seed row read from
+    ``out_dir/_seeds`` by a second file source: it is written on the first start
+    only, and the source's checkpointed offsets keep a restart from reading it again.
+    Commands carry only their own fields.
+    """
+    seeds_dir = f"{out_dir}/_seeds"
+    if not _exists(spark, seeds_dir):
+        start_state(carts, cart_items, combinations).write.parquet(seeds_dir)
+    seeds = spark.readStream.schema(SEED).parquet(seeds_dir).select(
+        "user_id", F.lit("seed").alias("kind"), F.lit(None).cast("long").alias("event_id"),
+        F.lit(None).cast("timestamp").alias("ts"), F.lit(None).cast("long").alias("ts_us"), F.lit(None).cast("string").alias("op"),
+        F.lit(None).cast("string").alias("sku"), F.lit(None).cast("int").alias("quantity_value"),
+        F.lit(None).cast("boolean").alias("known"), F.lit(None).cast("int").alias("stock"),
+        F.lit(None).cast("string").alias("price"), "start_lines", "other_units", "other_value",
+    )
     raw = deduplicated_commands(log_stream(spark, source_dir, "cart_commands"), delay)
     commands = validate_commands(raw).where("valid")
     # The static sides are computed once and pinned, not recomputed every micro-batch.
     stock = combinations.select("sku", "stock", "price", F.lit(True).alias("known")).checkpoint()
-    with_cart = commands.join(start_state(carts, cart_items, combinations).checkpoint(), "user_id")
-    rows = with_cart.join(stock, "sku", "left").select(
-        "user_id", "event_id", "ts", F.unix_micros("ts").alias("ts_us"), "op", "sku", "quantity_value",
-        F.coalesce("known", F.lit(False)).alias("known"), "stock", F.col("price").cast("string").alias("price"),
-        "start_lines", "other_units", "other_value",
+    owners = first_cart_per_user(carts).select("user_id").checkpoint()
+    rows = commands.join(owners, "user_id").join(stock, "sku", "left").select(
+        "user_id", F.lit("command").alias("kind"), "event_id", "ts", F.unix_micros("ts").alias("ts_us"), "op", "sku",
+        "quantity_value", F.coalesce("known", F.lit(False)).alias("known"), "stock",
+        F.col("price").cast("string").alias("price"),
+        F.lit(None).cast("string").alias("start_lines"), F.lit(None).cast("long").alias("other_units"),
+        F.lit(None).cast("string").alias("other_value"),
     )
-    emitted = rows.groupBy("user_id").applyInPandasWithState(
+    emitted = rows.unionByName(seeds).groupBy("user_id").applyInPandasWithState(
         update_carts, EMITTED, STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
     return (
@@ -200,6 +226,12 @@ def start_cart_state(
     )
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def run_cart_state(spark: SparkSession, source_dir: str, carts, cart_items, combinations, out_dir, checkpoint, delay=DEFAULT_DELAY):
     return run_available(start_cart_state(spark, source_dir, carts, cart_items, combinations, out_dir, checkpoint, delay))
 
