@@ -239,3 +239,50 @@ def test_outcomes_and_funnel_agree_with_their_parts(spark, data_root, data_set):
     assert sum(r.captures for r in funnel.values()) == len({c for c, _, _ in calls})
     settled = [r for r in checkout.checkout_settle(spark, tables_dir).collect() if r.outcome == "settled"]
     assert sum(r.settled for r in funnel.values()) == len(settled)
+
+
+@pytest.mark.parametrize("data_set", DATA_SETS)
+def test_item_checks_and_rounded_totals_match_python(spark, data_root, data_set):
+    from shopspark.plans import pricing
+
+    tables_dir = f"{data_root}/{data_set}"
+    con = duckdb.connect()
+    requests = con.execute(f"SELECT DISTINCT request_id, body FROM '{tables_dir}/checkout_requests.parquet'").fetchall()
+    catalog = {
+        sku: (price, stock)
+        for sku, price, stock in con.execute(f"SELECT sku, price, stock FROM '{tables_dir}/combinations.parquet'").fetchall()
+    }
+    checks, totals = {}, {}
+    for rid, body in requests:
+        reason, currency, _, items = decode_body(body)
+        if reason is not None:
+            continue
+        fail = None
+        for pos, (sku, q) in enumerate(items, 1):
+            stock = catalog.get(sku, (None, None))[1]
+            why = "non_positive" if q <= 0 else ("over_stock" if stock is not None and stock < q else None)
+            if why:
+                fail = (False, pos, sku, why)
+                break
+        checks[rid] = fail or (True, None, None, None)
+        if not items:
+            totals[rid] = (currency, None, "empty")
+        elif any(sku not in catalog for sku, _ in items):
+            totals[rid] = (currency, None, "unknown_sku")
+        else:
+            places = {"USD": "0.01", "COP": "0.001"}[currency]
+            total = sum(
+                (catalog[sku][0].quantize(decimal.Decimal(places), rounding=decimal.ROUND_HALF_UP) * q for sku, q in items),
+                decimal.Decimal(0),
+            )
+            totals[rid] = (currency, total.normalize(), None)
+    got_checks = {
+        r.request_id: (r.passes, r.failed_pos, r.failed_sku, r.reason)
+        for r in pricing.stock_check_items(spark, tables_dir).collect()
+    }
+    got_totals = {
+        r.request_id: (r.currency, None if r.total is None else r.total.normalize(), r.reason)
+        for r in pricing.request_totals_rounded(spark, tables_dir).collect()
+    }
+    assert got_checks == checks
+    assert got_totals == totals
