@@ -286,3 +286,24 @@ def test_item_checks_and_rounded_totals_match_python(spark, data_root, data_set)
     }
     assert got_checks == checks
     assert got_totals == totals
+
+
+@pytest.mark.parametrize("data_set", DATA_SETS)
+def test_cart_repair_reports_match_python(spark, data_root, data_set):
+    from shopspark.plans import cart_changes
+
+    tables_dir = f"{data_root}/{data_set}"
+    con = duckdb.connect()
+    requests = con.execute(f"SELECT DISTINCT request_id, user_id, body FROM '{tables_dir}/checkout_requests.parquet'").fetchall()
+    stock = dict(con.execute(f"SELECT sku, stock FROM '{tables_dir}/combinations.parquet'").fetchall())
+    want = {}
+    for rid, uid, body in requests:
+        reason, _, from_cart, items = decode_body(body)
+        if reason is not None or not from_cart or uid is None:
+            continue
+        n_qty = sum(1 for _, q in items if q <= 0)
+        n_stock = sum(1 for sku, q in items if q > 0 and stock.get(sku) is not None and stock[sku] < q)
+        msg = f"encountered errors, error_stock: {n_stock}, error_item_quantity: {n_qty}" if n_qty + n_stock else ""
+        want[rid] = (uid, n_qty + n_stock > 0, msg)
+    got = {r.request_id: (r.user_id, r.updated_cart, r.message) for r in cart_changes.cart_repair(spark, tables_dir).collect()}
+    assert got == want
