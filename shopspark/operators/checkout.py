@@ -199,7 +199,11 @@ SETTLE_CHECKS = (
 
 
 def checkout_settle(
-    capture_calls: DataFrame, users: DataFrame, combinations: DataFrame, store_orders: DataFrame
+    capture_calls: DataFrame,
+    users: DataFrame,
+    combinations: DataFrame,
+    store_orders: DataFrame,
+    with_stock: bool = True,
 ) -> tuple[DataFrame, DataFrame]:
     """Settle capture calls in (ts, capture_id) order.
 
@@ -243,10 +247,15 @@ def checkout_settle(
         .otherwise(F.lit("failed")),
     )
     settled = decided.where(F.col("outcome") == "settled")
-    lines = inventory.item_lines(
-        settled.select(F.col("capture_id").alias("oid"), *inventory.order_key("ts", "capture_id"), "items")
-    )
-    decisions, new_stock = inventory.decrement_in_order(lines, combinations)
+    if with_stock:
+        lines = inventory.item_lines(
+            settled.select(F.col("capture_id").alias("oid"), *inventory.order_key("ts", "capture_id"), "items")
+        )
+        decisions, new_stock = inventory.decrement_in_order(lines, combinations)
+    else:
+        # Outcomes do not depend on stock; callers that only count them skip the decrement.
+        decisions = settled.select(F.col("capture_id").alias("oid"), F.lit(None).cast("boolean").alias("applied"))
+        new_stock = combinations.select("sku", "stock")
     result = decided.join(
         decisions.select(F.col("oid").alias("capture_id"), F.col("applied").alias("stock_applied")),
         "capture_id", "left",

@@ -130,7 +130,8 @@ def checkout_funnel_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     run = storage.new_run_dir(spark, "checkout_funnel_daily")
     prepared = storage.write_parquet(_prepared(t)[0], f"{run}/prepared")
-    settled = storage.write_parquet(_settled(t)[0], f"{run}/settled")
+    outcomes, _ = ops.checkout_settle(t.capture_calls, t.users, t.combinations, t.store_orders, with_stock=False)
+    settled = storage.write_parquet(outcomes, f"{run}/settled")
     routes = ingest.routed_calls(t.capture_calls).select("capture_id", "ts", "route")
     reqs = prepared.groupBy(utc_day(F.col("ts")).alias("day")).agg(
         F.count(F.lit(1)).alias("requests"), F.count_if("accepted").alias("accepted")
