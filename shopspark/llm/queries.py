@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopspark.llm import byte_bpe, packing, quality, sharding
+from shopspark.llm import byte_bpe, ngram_join, packing, quality, recompression, sharding
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -40,3 +40,17 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sharding.shard_documents(table(spark, tables_dir, "documents")).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the smallest id among the near copies it belongs to."""
+    return ngram_join.similar_documents(table(spark, tables_dir, "documents"))
+
+
+def unrepeated_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the passages of 50 words or more that an earlier document has."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    kept = recompression.remove_repeats(docs)
+    words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), "[\\x20\\x09-\\x0D]+", " "))
+    n_kept = F.when(words == "", 0).otherwise(F.length(words) - F.length(F.replace(words, F.lit(" "))) + 1).cast("long")
+    return kept.select("doc_id", (n_kept + F.col("n_removed")).alias("n_words"), "n_removed", F.sha2(words.cast("binary"), 256).alias("kept_sha256"))

@@ -13,19 +13,29 @@ import numpy as np
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
-_BASE = 0x9E3779B97F4A7C15 | 1
+LARGEST_KEPT = 3 << 20  #: of powers, in each worker
+_BASE = 0x9E3779B97F4A7C15
 _BYTE_CODES = np.random.default_rng(20240229).integers(1, 2**64 - 1, 256, dtype=np.uint64)
-_POWERS = np.ones(4096, dtype=np.uint64)
-_POWERS[1:] = np.multiply.accumulate(np.full(4095, _BASE, dtype=np.uint64))
+_powers = {1: np.ones(1, dtype=np.uint64), -1: np.ones(1, dtype=np.uint64)}
 
 
-def powers(n: int) -> np.ndarray:
-    """The first n powers of the fingerprint base, modulo 2**64."""
-    if n <= len(_POWERS):
-        return _POWERS[:n]
-    out = np.full(n, _BASE, dtype=np.uint64)
-    out[0] = 1
-    return np.multiply.accumulate(out)
+def powers(n: int, sign: int = 1) -> np.ndarray:
+    """The first n powers, modulo 2**64, of the fingerprint base or (sign -1) of its inverse."""
+    if n > len(_powers[sign]):
+        factors = np.full(max(n, 1 << 16), pow(_BASE, sign, 2**64), dtype=np.uint64)
+        factors[0] = 1
+        grown = np.multiply.accumulate(factors)
+        if n > LARGEST_KEPT:
+            return grown[:n]
+        _powers[sign] = grown
+    return _powers[sign][:n]
+
+
+def sequence_codes(codes: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Fingerprints of the slices begin:end of a sequence of numbers, each in constant time."""
+    total = np.zeros(len(codes) + 1, dtype=np.uint64)
+    np.cumsum(codes * powers(len(codes)), out=total[1:])
+    return mix((total[end] - total[begin]) * powers(len(codes) + 1, -1)[begin] + (end - begin).astype(np.uint64))
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -63,20 +73,10 @@ def word_codes(texts: Iterable[str | None], fold_case: bool = False) -> tuple[np
     bounds = np.searchsorted(begin, starts)
     if not len(begin):
         return np.zeros(0, dtype=np.uint64), bounds
-    length = end - begin
-    keep = ~SPACE[data]
-    first = np.cumsum(length) - length
-    place = np.arange(int(length.sum())) - np.repeat(first, length)
-    codes = _BYTE_CODES[data[keep]] * powers(int(length.max()))[place]
-    return mix(np.add.reduceat(codes, first) + length.astype(np.uint64)), bounds
+    return sequence_codes(_BYTE_CODES[data], begin, end), bounds
 
 
 def window_codes(codes: np.ndarray, width: int) -> np.ndarray:
-    """Fingerprint of the width words that start at each word; the last width - 1 entries of the input start none."""
-    n = len(codes) - width + 1
-    if n <= 0:
-        return np.zeros(0, dtype=np.uint64)
-    total = np.zeros(n, dtype=np.uint64)
-    for k, p in enumerate(powers(width)):
-        total += codes[k : k + n] * p
-    return mix(total)
+    """Fingerprints of the ``width`` words that start at each word; the last width - 1 words start none."""
+    begin = np.arange(max(0, len(codes) - width + 1))
+    return sequence_codes(codes, begin, begin + width)
