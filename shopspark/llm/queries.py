@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopspark.llm import byte_bpe, ngram_join, packing, quality, recompression, sharding
+from shopspark.llm import byte_bpe, ngram_join, packing, quality, recompression, sharding, surrogates
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -54,3 +54,13 @@ def unrepeated_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), "[\\x20\\x09-\\x0D]+", " "))
     n_kept = F.when(words == "", 0).otherwise(F.length(words) - F.length(F.replace(words, F.lit(" "))) + 1).cast("long")
     return kept.select("doc_id", (n_kept + F.col("n_removed")).alias("n_words"), "n_removed", F.sha2(words.cast("binary"), 256).alias("kept_sha256"))
+
+
+def private_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with surrogates in place of personal data. The key is the session setting shopspark.surrogates.key."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    return surrogates.replace_personal_data(docs, surrogate_key(spark))
+
+
+def surrogate_key(spark: SparkSession) -> str:
+    return spark.conf.get("shopspark.surrogates.key", None) or "shopspark"
