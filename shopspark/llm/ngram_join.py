@@ -6,6 +6,7 @@ the first quarter or so of each set. The steps:
 
 1. equal sets are one member, and members with the same size and prefix are one group;
 2. groups meet where they share a prefix n-gram; size and position filters drop most pairs;
+   a bit per n-gram bounds how much two sets can share, and drops nearly all others that aren't similar;
 3. every list of groups is first checked against its smallest group only, which joins large families of
    copies with as many checks as they have members;
 4. pairs that are still in different components are expanded to members and checked one by one.
@@ -33,6 +34,8 @@ from shopspark.sources.storage import new_run_dir, write_parquet
 
 #: Counters of the frequency sketch; a fixed number, whatever the size of the corpus.
 COUNTER_BITS = 18
+#: Parity bits of one set at most.
+MOST_PARITY_BITS = 1 << 16
 
 
 def _counter(grams: np.ndarray) -> np.ndarray:
@@ -52,6 +55,26 @@ def gram_sets(texts: list[str | None], n: int) -> list[np.ndarray]:
     return sets
 
 
+def parity(grams: np.ndarray) -> np.ndarray:
+    """For each of about as many bits as there are n-grams, whether an odd number of n-grams fall on it.
+
+    Each bit in which two sets differ takes an n-gram that only one of them has.
+    """
+    bits = min(MOST_PARITY_BITS, max(64, 1 << int(len(grams) - 1).bit_length())) if len(grams) else 64
+    odd = np.bincount((grams & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.int64)
+
+
+def differing_bits(x: str, y: str) -> str:
+    """SQL for the number of bits in which two parities differ; the longer one is folded onto the shorter."""
+
+    def folded(a: str, b: str) -> str:
+        half = f"CAST(size({a}) / 2 AS INT)"
+        return f"IF(size({a}) > size({b}), zip_with(slice({a}, 1, {half}), slice({a}, {half} + 1, {half}), (p, q) -> p ^ q), {a})"
+
+    return f"aggregate(zip_with({folded(x, y)}, {folded(y, x)}, (p, q) -> bit_count(p ^ q)), 0, (n, c) -> n + coalesce(c, 0))"
+
+
 def frequency_classes(docs: DataFrame, n: int) -> np.ndarray:
     """For each counter, how far it stands out (0: it doesn't); counted over all n-grams of all documents."""
 
@@ -71,13 +94,13 @@ def frequency_classes(docs: DataFrame, n: int) -> np.ndarray:
 
 
 def prefix_table(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """doc_id, n_shingles, set_code, group_code and prefix of every document."""
+    """doc_id, n_shingles, set_code, group_code, prefix and parity of every document."""
     spark = docs.sparkSession
     classes = spark.sparkContext.broadcast(frequency_classes(docs, n))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "text"):
-            sizes, sets, groups, prefixes = [], [], [], []
+            sizes, sets, groups, prefixes, parities = [], [], [], [], []
             for grams in gram_sets(batch.column("text").to_pylist(), n):
                 size = len(grams)
                 kept = size - (percent * size + 99) // 100 + 1 if size else 0
@@ -86,22 +109,28 @@ def prefix_table(docs: DataFrame, n: int, percent: int) -> DataFrame:
                 sets.append(int(mix(grams).sum(dtype=np.uint64)))
                 groups.append(int(mix(prefix + np.uint64(1)).sum(dtype=np.uint64)))
                 prefixes.append(prefix.view(np.int64))
-            offsets = np.cumsum([0, *map(len, prefixes)]).astype(np.int32)
+                parities.append(parity(grams))
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id").cast(pa.int64()), pa.array(sizes, pa.int64()),
                     *(pa.array(np.array(c, dtype=np.uint64).view(np.int64)) for c in (sets, groups)),
-                    pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.zeros(0, np.int64), *prefixes]))),
+                    *(
+                        pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, c)]).astype(np.int32)), pa.array(np.concatenate(c)))
+                        for c in (prefixes, parities)
+                    ),
                 ],
-                ["doc_id", "n_shingles", "set_code", "group_code", "prefix"],
+                ["doc_id", "n_shingles", "set_code", "group_code", "prefix", "parity"],
             )
 
-    schema = "doc_id long, n_shingles long, set_code long, group_code long, prefix array<long>"
+    schema = "doc_id long, n_shingles long, set_code long, group_code long, prefix array<long>, parity array<long>"
     return write_parquet(docs.select("doc_id", "text").mapInArrow(measure, schema), new_run_dir(spark, "gram_prefixes"))
 
 
-def verified(pairs: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """Those pairs (a, b) of doc_id whose whole texts are similar enough."""
+def verified(pairs: DataFrame, members: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
+    """Those pairs (a, b) of members whose whole texts are similar enough."""
+    one, other = (members.select(F.col("doc_id").alias(x), F.col("size").alias(f"size_{x}"), F.col("parity").alias(f"parity_{x}")) for x in "ab")
+    most = f"floor((size_a + size_b - {differing_bits('parity_a', 'parity_b')}) / 2)"
+    pairs = pairs.join(one, "a").join(other, "b").where(f"{100 + percent} * {most} >= {percent} * (size_a + size_b)").select("a", "b")
     pairs = write_parquet(pairs, new_run_dir(docs.sparkSession, "gram_pairs"))
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
     texts = rows_of(docs.select("doc_id", "text"), wanted, "doc_id").groupBy("doc_id").agg(F.max("text").alias("text"))
@@ -128,10 +157,12 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 75) -> DataFra
     """doc_id, n_shingles and component_id (the smallest doc_id that links reach) of every row of ``docs``."""
     spark = docs.sparkSession
     sets = prefix_table(docs, n, percent)
-    classes = sets.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("n_shingles", "set_code", "group_code").agg(F.min("doc_id").alias("doc_id"))
+    classes = sets.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("n_shingles", "set_code", "group_code").agg(
+        F.min("doc_id").alias("doc_id"), F.min_by("parity", "doc_id").alias("parity")
+    )
     members = classes.join(
         classes.groupBy("n_shingles", "group_code").agg(F.min("doc_id").alias("head")), ["n_shingles", "group_code"]
-    ).select("doc_id", F.col("n_shingles").alias("size"), "head")
+    ).select("doc_id", F.col("n_shingles").alias("size"), "head", "parity")
     members = write_parquet(members, new_run_dir(spark, "gram_members"))
     heads = members.where("doc_id = head").select("doc_id").distinct()
 
@@ -155,7 +186,7 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 75) -> DataFra
         F.least("head", "first.head").alias("a"), F.greatest("head", "first.head").alias("b")
     )
     within = members.where("doc_id <> head").select(F.col("head").alias("a"), F.col("doc_id").alias("b"))
-    links = verified(first_pairs.union(within).distinct(), docs, n, percent)
+    links = verified(first_pairs.union(within).distinct(), members, docs, n, percent)
     links = write_parquet(links, new_run_dir(spark, "gram_links"))
 
     found = connected_components(links)
@@ -173,9 +204,9 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 75) -> DataFra
     rest = across.select(F.col("doc_id").alias("a"), F.col("other_doc_id").alias("b")).union(
         inside.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
     ).distinct().join(first_pairs.distinct(), ["a", "b"], "left_anti")
-    final = connected_components(links.union(verified(rest, docs, n, percent)))
+    final = connected_components(links.union(verified(rest, members, docs, n, percent)))
 
-    classes = classes.join(final.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
+    classes = classes.drop("parity").join(final.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
         "n_shingles", "set_code", F.coalesce("component_id", "doc_id").alias("component_id")
     )
     return sets.select("doc_id", "n_shingles", "set_code").join(classes, ["n_shingles", "set_code"], "left").select(
