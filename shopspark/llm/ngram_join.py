@@ -7,8 +7,8 @@ the first quarter or so of each set. The steps:
 1. equal sets are one member, and members with the same size and prefix are one group;
 2. groups meet where they share a prefix n-gram; size and position filters drop most pairs;
    a bit per n-gram bounds how much two sets can share, and drops nearly all others that aren't similar;
-3. every list of groups is first checked against its smallest group only, which joins large families of
-   copies with as many checks as they have members;
+3. every list of groups is first checked against a few of its groups only, which joins large families of
+   copies with a few checks for each member;
 4. pairs that are still in different components are expanded to members and checked one by one.
 
 No link between different components is missed, and no family of copies is expanded into all its pairs.
@@ -34,6 +34,8 @@ from shopspark.sources.storage import new_run_dir, write_parquet
 
 #: Counters of the frequency sketch; a fixed number, whatever the size of the corpus.
 COUNTER_BITS = 18
+#: Groups of each list that all others are checked against first, chosen by a few fixed random orders of all groups.
+PIVOTS = 6
 #: Parity bits of one set at most.
 MOST_PARITY_BITS = 1 << 16
 
@@ -75,8 +77,8 @@ def differing_bits(x: str, y: str) -> str:
     return f"aggregate(zip_with({folded(x, y)}, {folded(y, x)}, (p, q) -> bit_count(p ^ q)), 0, (n, c) -> n + coalesce(c, 0))"
 
 
-def frequency_classes(docs: DataFrame, n: int) -> np.ndarray:
-    """For each counter, how far it stands out (0: it doesn't); counted over all n-grams of all documents."""
+def frequencies(docs: DataFrame, n: int) -> np.ndarray:
+    """How often the n-grams of each counter occur, over all documents."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << COUNTER_BITS, dtype=np.int64)
@@ -87,16 +89,15 @@ def frequency_classes(docs: DataFrame, n: int) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["counter", "n"])
 
     counted = docs.select("text").mapInArrow(count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toPandas()
-    total = np.zeros(1 << COUNTER_BITS)
+    total = np.zeros(1 << COUNTER_BITS, dtype=np.int64)
     total[counted.counter] = counted.n
-    usual = np.median(total)
-    return np.log2(np.maximum(1, (total - usual) / (2 * np.sqrt(usual) + 1))).astype(np.int8)
+    return total
 
 
 def prefix_table(docs: DataFrame, n: int, percent: int) -> DataFrame:
     """doc_id, n_shingles, set_code, group_code, prefix and parity of every document."""
     spark = docs.sparkSession
-    classes = spark.sparkContext.broadcast(frequency_classes(docs, n))
+    counts = spark.sparkContext.broadcast(frequencies(docs, n))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "text"):
@@ -104,7 +105,7 @@ def prefix_table(docs: DataFrame, n: int, percent: int) -> DataFrame:
             for grams in gram_sets(batch.column("text").to_pylist(), n):
                 size = len(grams)
                 kept = size - (percent * size + 99) // 100 + 1 if size else 0
-                prefix = grams[np.argsort(classes.value[_counter(grams)], kind="stable")[:kept]]
+                prefix = grams[np.argsort(counts.value[_counter(grams)], kind="stable")[:kept]]
                 sizes.append(size)
                 sets.append(int(mix(grams).sum(dtype=np.uint64)))
                 groups.append(int(mix(prefix + np.uint64(1)).sum(dtype=np.uint64)))
@@ -166,13 +167,12 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 75) -> DataFra
     members = write_parquet(members, new_run_dir(spark, "gram_members"))
     heads = members.where("doc_id = head").select("doc_id").distinct()
 
-    # lists of the groups that share a prefix n-gram, smallest first; most n-grams stand alone
+    # lists of the groups that share a prefix n-gram; most n-grams stand alone
     postings = sets.where("n_shingles > 0").join(heads, "doc_id", "left_semi")
     postings = postings.select(F.col("doc_id").alias("head"), F.col("n_shingles").alias("size"), F.posexplode("prefix").alias("place", "gram"))
-    order = Window.partitionBy("gram").orderBy("size", "head")
-    shared = postings.select(
-        "*", F.first(F.struct("head", "size", "place")).over(order).alias("first"), F.lead("head").over(order).alias("next")
-    ).where("next IS NOT NULL OR first.head <> head").drop("next")
+    order = Window.partitionBy("gram").orderBy("head")
+    shared = postings.select("*", F.lag("head").over(order).alias("before"), F.lead("head").over(order).alias("after"))
+    shared = shared.where("before IS NOT NULL OR after IS NOT NULL").drop("before", "after")
     shared = write_parquet(shared, new_run_dir(spark, "gram_lists"))
 
     def near(a: str, a_place: str, b: str, b_place: str) -> str:
@@ -182,9 +182,13 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 75) -> DataFra
             f"{100 + percent} * least({a} - {a_place}, {b} - {b_place}) >= {percent} * ({a} + {b})"
         )
 
-    first_pairs = shared.where("head <> first.head").where(near("size", "place", "first.size", "first.place")).select(
-        F.least("head", "first.head").alias("a"), F.greatest("head", "first.head").alias("b")
+    pivots = [F.min(F.struct(F.xxhash64("head", F.lit(k)), "head", "size", "place")) for k in range(PIVOTS)]
+    pivots = shared.groupBy("gram").agg(F.array(*pivots).alias("pivots"))
+    first_pairs = shared.join(pivots, "gram").select("head", "size", "place", F.explode(F.array_distinct("pivots")).alias("pivot"))
+    first_pairs = first_pairs.where("head <> pivot.head").where(near("size", "place", "pivot.size", "pivot.place")).select(
+        F.least("head", "pivot.head").alias("a"), F.greatest("head", "pivot.head").alias("b")
     )
+    first_pairs = write_parquet(first_pairs.distinct(), new_run_dir(spark, "gram_first_pairs"))
     within = members.where("doc_id <> head").select(F.col("head").alias("a"), F.col("doc_id").alias("b"))
     links = verified(first_pairs.union(within).distinct(), members, docs, n, percent)
     links = write_parquet(links, new_run_dir(spark, "gram_links"))
@@ -203,7 +207,7 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 75) -> DataFra
     inside = group.alias("x").join(group.alias("y"), "head").where("x.doc_id < y.doc_id AND x.component <> y.component")
     rest = across.select(F.col("doc_id").alias("a"), F.col("other_doc_id").alias("b")).union(
         inside.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
-    ).distinct().join(first_pairs.distinct(), ["a", "b"], "left_anti")
+    ).distinct().join(first_pairs, ["a", "b"], "left_anti")
     final = connected_components(links.union(verified(rest, members, docs, n, percent)))
 
     classes = classes.drop("parity").join(final.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
