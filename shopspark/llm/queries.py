@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopspark.llm import byte_bpe, ngram_join, packing, quality, recompression, sharding, surrogates
+from shopspark.llm import byte_bpe, ngram_join, packing, quality, recompression, sharding, surrogates, vectors
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -64,3 +64,8 @@ def private_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def surrogate_key(spark: SparkSession) -> str:
     return spark.conf.get("shopspark.surrogates.key", None) or "shopspark"
+
+
+def near_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding with the number of its near copies and the group they form."""
+    return vectors.near_vectors(table(spark, tables_dir, "embeddings"))
