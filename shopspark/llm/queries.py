@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopspark.llm import byte_bpe, ngram_join, packing, quality, recompression, sharding, surrogates, vectors
+from shopspark.llm import byte_bpe, extraction, ngram_join, packing, quality, recompression, sharding, surrogates, vectors
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -69,3 +69,9 @@ def surrogate_key(spark: SparkSession) -> str:
 def near_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every embedding with the number of its near copies and the group they form."""
     return vectors.near_vectors(table(spark, tables_dir, "embeddings"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = table(spark, tables_dir, "pages")
+    return extraction.extract_main_text(pages, extraction.fit_extraction(pages)).withColumn("n_chars", F.length("text").cast("long"))
