@@ -6,7 +6,7 @@ depends on the two names alone, so all executors name equal sequences alike with
 inside of a repeated passage is compressed alike wherever it stands.
 
 For a window of ``width`` words, the symbols that its own words determine are followed upwards through all
-rounds, or until none is left; one of the last ones is the window's anchor. Neighbouring windows with one
+rounds, or until none is left; one of the last ones, with its neighbours, is the window's anchor. Neighbouring windows with one
 anchor are a unit.
 
 1. Equal units in several documents reveal long repeats: all their windows repeat.
@@ -33,6 +33,8 @@ from shopspark.sources.storage import new_run_dir, write_parquet
 
 #: After so many rounds a symbol stands for several words; a window of 50 words still has a few of them.
 ROUNDS = 6
+#: Symbols on either side that are named together with an anchor, so that only long repeats share it.
+NEIGHBOURS = 3
 
 _ODD = np.uint64(0xD6E8FEB86659FD93)
 
@@ -71,8 +73,9 @@ def anchors(codes: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndarr
         new_high = before[high] - 1 + high_known
         done = (new_low >= new_high) | (level == ROUNDS)
         if done.any():
-            at = least_symbols(symbols, low[done], high[done])
-            place[open_[done]], name[open_[done]] = serial + at, symbols[at]
+            margin = NEIGHBOURS * (high[done] - low[done] > 2 * NEIGHBOURS)
+            at = least_symbols(symbols, low[done] + margin, high[done] - margin)
+            place[open_[done]], name[open_[done]] = serial + at, sequence_codes(symbols, at - margin, at + 1 + margin)
         serial += len(symbols)
         starts = np.flatnonzero(~joined)
         size = np.diff(starts)
@@ -92,7 +95,7 @@ def text_units(texts: list[str | None], width: int) -> tuple[np.ndarray, list[np
     codes, bounds = word_codes(texts)
     start, place, name = anchors(codes, bounds, width)
     new = np.ones(len(start), dtype=bool)
-    new[1:] = (place[1:] != place[:-1]) | (start[1:] != start[:-1] + 1)
+    new[1:] = (place[1:] != place[:-1]) | (name[1:] != name[:-1]) | (start[1:] != start[:-1] + 1)
     head = np.flatnonzero(new)
     count = np.diff(np.append(head, len(start)))
     begin = start[head]
