@@ -7,8 +7,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 CHUNK_BYTES = 1 << 20
+ROWS_AT_ONCE = 500
 
 
 def bounded(batches: Iterator[pa.RecordBatch], column: str, chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
@@ -20,3 +22,10 @@ def bounded(batches: Iterator[pa.RecordBatch], column: str, chunk_bytes: int = C
         for a, b in zip(edges, edges[1:]):
             if b > a:
                 yield batch.slice(a, b - a)
+
+
+def narrow_batches(spark: SparkSession) -> None:
+    """From now on the session sends at most ROWS_AT_ONCE rows at a time to Python, as rows with whole texts are wide."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= ROWS_AT_ONCE:
+        spark.conf.set(setting, ROWS_AT_ONCE)

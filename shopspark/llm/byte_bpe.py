@@ -19,7 +19,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from shopspark.llm.batches import bounded
+from shopspark.llm.batches import bounded, narrow_batches
 from shopspark.llm.chunks import LONGEST_REMEMBERED, MOST_REMEMBERED, PATTERN, Chunks, read_ranks
 
 
@@ -162,6 +162,7 @@ def remembered(ranks_path: str) -> Chunks:
 
 def token_digests(docs: DataFrame, ranks_path: str) -> DataFrame:
     """doc_id, n_tokens, and the SHA-256 of the ids (decimal, comma-separated) and of the decoded bytes of every text."""
+    narrow_batches(docs.sparkSession)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunks = remembered(ranks_path)
@@ -179,6 +180,7 @@ def token_digests(docs: DataFrame, ranks_path: str) -> DataFrame:
 
 def token_ids(docs: DataFrame, ranks_path: str) -> DataFrame:
     """doc_id and the token ids of every text."""
+    narrow_batches(docs.sparkSession)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunks = remembered(ranks_path)

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopspark.llm.batches import bounded
+from shopspark.llm.batches import bounded, narrow_batches
 from shopspark.llm.dom import Page, parse
 from shopspark.llm.layouts import layout
 from shopspark.llm.trees import Trees, fit
@@ -146,6 +146,7 @@ def fit_extraction(pages: DataFrame, limit: int = TRAINING_PAGES) -> Trees:
 
 def extract_main_text(pages: DataFrame, trees: Trees) -> DataFrame:
     """page_id, url and text of every page."""
+    narrow_batches(pages.sparkSession)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "html"):

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopspark.llm.batches import bounded
+from shopspark.llm.batches import bounded, narrow_batches
 from shopspark.llm.components import connected_components
 from shopspark.llm.lookup import rows_of
 from shopspark.llm.words import mix, sequence_codes, window_codes, word_codes
@@ -96,6 +96,7 @@ def frequencies(docs: DataFrame, n: int) -> np.ndarray:
 
 def prefix_table(docs: DataFrame, n: int, percent: int) -> DataFrame:
     """doc_id, n_shingles, set_code, group_code, prefix and parity of every document."""
+    narrow_batches(docs.sparkSession)
     spark = docs.sparkSession
     counts = spark.sparkContext.broadcast(frequencies(docs, n))
 

@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopspark.llm.batches import bounded
+from shopspark.llm.batches import bounded, narrow_batches
 from shopspark.llm.chunks import PATTERN, Chunks, read_ranks
 from shopspark.sources.storage import new_run_dir, write_parquet
 
@@ -38,6 +38,7 @@ def remembered(ranks_path: str) -> Chunks:
 
 def cut_documents(docs: DataFrame, ranks_path: str, end_id: int, size: int) -> DataFrame:
     """A row per piece: where it lies in its document, the CRC of its ids, and its task and number among the task's pieces of its length."""
+    narrow_batches(docs.sparkSession)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunks, task, seen = remembered(ranks_path), TaskContext.get().partitionId(), np.zeros(size + 1, dtype=np.int64)

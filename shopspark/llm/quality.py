@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopspark.llm.batches import bounded
+from shopspark.llm.batches import bounded, narrow_batches
 from shopspark.llm.trees import Trees, fit
 from shopspark.llm.words import SPACE, encode, mix, window_codes, word_codes
 
@@ -87,6 +87,7 @@ def base_failed(counts: np.ndarray) -> np.ndarray:
 
 def training_sample(docs: DataFrame, labels: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
     """Features and labels of at most ``limit`` labelled documents, chosen by the hash of their id."""
+    narrow_batches(docs.sparkSession)
     rows = labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").groupBy("doc_id").agg(F.min("quality").alias("quality"))
     chosen = rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
     texts = docs.where("text IS NOT NULL").select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "quality")
@@ -114,6 +115,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, training_rows: int = TRAININ
 
 def judge_quality(docs: DataFrame, trees: Trees | None, keep_from: float = KEEP_FROM) -> DataFrame:
     """Every row of ``docs`` with the columns of COUNTS, score, base_failed and kept. ``docs`` has none of these names."""
+    narrow_batches(docs.sparkSession)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "text"):

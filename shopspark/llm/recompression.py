@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopspark.llm.batches import bounded
+from shopspark.llm.batches import bounded, narrow_batches
 from shopspark.llm.lookup import attach, rows_of
 from shopspark.llm.words import encode, mix, sequence_codes, word_codes, word_spans
 from shopspark.sources.storage import new_run_dir, write_parquet
@@ -139,6 +139,7 @@ def window_rows(docs: DataFrame, width: int) -> DataFrame:
 
 def repeated_windows(docs: DataFrame, width: int) -> DataFrame:
     """For each text (doc_id, text_code) with windows that also start in a document with a smaller id: their ranges."""
+    narrow_batches(docs.sparkSession)
     spark = docs.sparkSession
     docs = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_code"), "text")
     units = write_parquet(find_units(docs, width), new_run_dir(spark, "repeat_units"))
