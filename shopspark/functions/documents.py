@@ -16,6 +16,17 @@ from shopspark.functions.columns import plain_decimal, round_to_currency
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
+def parse_json(text: Column) -> Column:
+    """The text as a variant; null unless all of it is one JSON value.
+
+    The parser stops after the first value, so the text is parsed inside an array and inside an object:
+    whatever follows the value breaks at least one of them.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    named = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return F.when(named.isNotNull(), F.variant_get(listed, "$[0]", "variant"))
+
+
 def vtype(v: Column) -> Column:
     """JSON type of a variant: OBJECT<...>, ARRAY<...>, STRING, BIGINT, VOID (null), ..."""
     return F.schema_of_variant(v)
@@ -71,7 +82,7 @@ def decode_order_body(body: Column) -> Column:
     currency other than exactly USD or COP gives ``bad_currency``. Fields are null
     when the body is rejected.
     """
-    v = F.try_parse_json(body)
+    v = parse_json(body)
     products = child(v, "products")
     products_ok = absent(products) | is_array(products)
     raw_items = F.when(absent(products), F.array().cast("array<variant>")).otherwise(
@@ -107,7 +118,7 @@ def decode_order_body(body: Column) -> Column:
 
 def parse_reply(response: Column) -> Column:
     """The reply as a variant when it parses as a JSON object, else null."""
-    v = F.try_parse_json(response)
+    v = parse_json(response)
     return F.when(is_object(v), v)
 
 
@@ -159,8 +170,8 @@ def route(status: Column, issue: Column) -> Column:
 
 def net_total(captures: Column, currency: Column) -> Column:
     """Sum of net values, each rounded to the currency's scale (a plain sum)."""
-    nets = F.transform(
-        captures, lambda c: amount_value(c, "$.seller_receivable_breakdown.net_amount.value")
+    nets = F.transform(  # with more places than any amount has, so that rounding happens once
+        captures, lambda c: plain_decimal(text_or_number(c, "$.seller_receivable_breakdown.net_amount.value"), 38, 18)
     )
     return F.aggregate(
         nets,

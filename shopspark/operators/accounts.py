@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopspark.functions.documents import absent, child, vtype
+from shopspark.functions.documents import absent, child, parse_json, vtype
 from shopspark.functions.columns import sku_code
 from shopspark.operators.ranking import with_global_rank
 
@@ -69,7 +69,7 @@ def users_register(
 
 def claim_fields(claims: DataFrame) -> DataFrame:
     """Parse (claim_no, claim) JSON texts: name, email, picture must all be JSON strings."""
-    v = F.try_parse_json("claim")
+    v = parse_json(F.col("claim"))
     fields = {k: child(v, k) for k in ("name", "email", "picture")}
     is_str = [F.coalesce(~absent(x) & (vtype(x) == "STRING"), F.lit(False)) for x in fields.values()]
     ok = is_str[0] & is_str[1] & is_str[2]

@@ -131,13 +131,12 @@ def capture_candidates(capture_calls: DataFrame) -> DataFrame:
     )
 
 
-def _first_per_order_id(valid: DataFrame, store_orders: DataFrame) -> DataFrame:
+def _first_per_order_id(valid: DataFrame, recorded: DataFrame) -> DataFrame:
     """capture_ids that are the earliest valid call of an order id not already recorded."""
-    recorded = store_orders.where(F.col("payment_provider") == "paypal").select("order_id").distinct()
     first = valid.groupBy("order_id").agg(F.min(F.struct("ts", "capture_id")).alias("f")).select(
         "order_id", F.col("f.capture_id").alias("capture_id")
     )
-    return first.join(recorded, "order_id", "left_anti").select("capture_id", F.lit(True).alias("_first"))
+    return first.join(recorded.select("order_id").distinct(), "order_id", "left_anti").select("capture_id", F.lit(True).alias("_first"))
 
 
 def orders_create(capture_calls: DataFrame, users: DataFrame, store_orders: DataFrame) -> DataFrame:
@@ -159,7 +158,7 @@ def orders_create(capture_calls: DataFrame, users: DataFrame, store_orders: Data
     )
     checked = cands.withColumn("reason", reason)
     valid = checked.where(F.col("reason").isNull())
-    firsts = _first_per_order_id(valid, store_orders)
+    firsts = _first_per_order_id(valid, store_orders.where(F.col("payment_provider") == "paypal"))
     decided = checked.join(firsts, "capture_id", "left").withColumn(
         "reason", F.coalesce(F.col("reason"), F.when(F.col("_first").isNull(), F.lit("duplicate")))
     )

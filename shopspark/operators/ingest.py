@@ -125,7 +125,7 @@ def capture_rows(raw: DataFrame) -> DataFrame:
         "capture_id", "ts", "route",
         doc.text_or_number(r, "$.id").alias("transaction_id"),
         doc.text_or_number(r, "$.status").alias("transaction_status"),
-        (F.col("u_pos") + 1).cast("int").alias("unit_pos"),
+        F.when(F.col("c_pos").isNotNull(), F.col("u_pos") + 1).cast("int").alias("unit_pos"),
         (F.col("c_pos") + 1).cast("int").alias("capture_pos"),
         doc.text_or_number(u, "$.reference_id").alias("reference_id"),
         doc.text_or_number(c, "$.id").alias("capture_key"),
@@ -214,7 +214,7 @@ REPLY_PATHS: list[tuple[str, list[str | int]]] = [
 def json_extract(raw: DataFrame) -> DataFrame:
     """Per distinct call and path: the string found there or the reason there is none."""
     calls = raw.dropDuplicates(["capture_id"]).select(
-        "capture_id", F.try_parse_json("response").alias("v")
+        "capture_id", doc.parse_json(F.col("response")).alias("v")
     )
     found = F.array(
         *[

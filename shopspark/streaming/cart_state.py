@@ -195,7 +195,7 @@ def start_cart_state(
     if not _exists(spark, seeds_dir):
         start_state(carts, cart_items, combinations).write.parquet(seeds_dir)
     seeds = spark.readStream.schema(SEED).parquet(seeds_dir).select(
-        "user_id", F.lit("seed").alias("kind"), F.lit(None).cast("long").alias("event_id"),
+        "user_id", F.lit("seed").alias("kind"), F.lit(None).cast("string").alias("event_id"),
         F.lit(None).cast("timestamp").alias("ts"), F.lit(None).cast("long").alias("ts_us"), F.lit(None).cast("string").alias("op"),
         F.lit(None).cast("string").alias("sku"), F.lit(None).cast("int").alias("quantity_value"),
         F.lit(None).cast("boolean").alias("known"), F.lit(None).cast("int").alias("stock"),
@@ -207,7 +207,7 @@ def start_cart_state(
     stock = combinations.select("sku", "stock", "price", F.lit(True).alias("known")).checkpoint()
     owners = first_cart_per_user(carts).select("user_id").checkpoint()
     rows = commands.join(owners, "user_id").join(stock, "sku", "left").select(
-        "user_id", F.lit("command").alias("kind"), "event_id", "ts", F.unix_micros("ts").alias("ts_us"), "op", "sku",
+        "user_id", F.lit("command").alias("kind"), F.col("event_id").cast("string"), "ts", F.unix_micros("ts").alias("ts_us"), "op", "sku",
         "quantity_value", F.coalesce("known", F.lit(False)).alias("known"), "stock",
         F.col("price").cast("string").alias("price"),
         F.lit(None).cast("string").alias("start_lines"), F.lit(None).cast("long").alias("other_units"),

@@ -134,7 +134,7 @@ def _plain(text):
 
     if not isinstance(text, str) or not re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)", text):
         return None
-    return decimal.Decimal(text).quantize(decimal.Decimal("0.0001"), rounding=decimal.ROUND_HALF_UP)
+    return decimal.Decimal(text)
 
 
 def _round(x, currency):
@@ -244,9 +244,10 @@ def test_capture_rows_match_python(spark, data_root, data_set):
                     b = c.get("seller_receivable_breakdown") or {}
                     n = (b.get("net_amount") or {}) if isinstance(b, dict) else {}
                     net = _plain(n.get("value")) if isinstance(n, dict) else None
+                    net = None if net is None else round(net, 4)
                 want.add((
                     cid,
-                    upos if u is not None or len(units) > 1 else (1 if isinstance(doc.get("purchase_units"), list) and doc.get("purchase_units") else None),
+                    upos if c is not None else None,
                     cpos if c is not None else None,
                     c.get("id") if isinstance(c, dict) else None,
                     canon(net),
