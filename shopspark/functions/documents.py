@@ -107,6 +107,7 @@ def decode_order_body(body: Column) -> Column:
             "items"
         ),
         F.when(decoded, currency).alias("raw_currency"),
+        F.when(decoded, from_cart).alias("raw_from_cart"),
         F.when(decoded, F.transform(items, lambda i: F.struct(i["sku"].alias("sku"), i["quantity"].alias("quantity")))).alias(
             "raw_items"
         ),

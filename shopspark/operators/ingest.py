@@ -17,8 +17,8 @@ from shopspark.functions.columns import sku_product_id, strict_int
 # --- Cart commands --------------------------------------------------------------------
 
 
-def validate_commands(commands: DataFrame) -> DataFrame:
-    """Validate cart commands (already one row per event_id).
+def validate_commands(commands: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Validate cart commands (already one row per event_id); the columns in ``keep`` stay as they are.
 
     First failing check gives the reason: bad_user, bad_op, bad_sku, bad_quantity.
     """
@@ -37,12 +37,13 @@ def validate_commands(commands: DataFrame) -> DataFrame:
         F.when(reason.isNull() & op.isin("add", "set"), quantity).alias("quantity_value"),
         reason.isNull().alias("valid"),
         reason.alias("reason"),
+        *(keep or []),
     )
 
 
-def cart_commands_ingest(raw: DataFrame) -> DataFrame:
+def cart_commands_ingest(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One validated row per distinct event_id of the raw command log."""
-    return validate_commands(raw.dropDuplicates(["event_id"]))
+    return validate_commands(raw.dropDuplicates(["event_id"]), keep)
 
 
 def quantities_normalize(raw: DataFrame) -> DataFrame:

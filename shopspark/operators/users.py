@@ -17,8 +17,9 @@ def users_lookup(requests: DataFrame, users: DataFrame) -> DataFrame:
     by_id = requests.where(F.col("req_id") > 0).join(
         people, F.col("req_id") == F.col("id")
     ).select("request_no", "id")
+    owners = people.groupBy("email").agg(F.min("id").alias("id"))
     by_email = requests.where(F.col("req_email") != "").join(
-        people, F.col("req_email") == F.col("email")
+        owners, F.col("req_email") == F.col("email")
     ).select("request_no", "id")
     best = by_id.unionByName(by_email).groupBy("request_no").agg(F.min("id").alias("user_id"))
     matched = best.join(people.withColumnRenamed("id", "user_id"), "user_id")

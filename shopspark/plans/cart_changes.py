@@ -78,11 +78,11 @@ def cart_clear(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def from_cart_requests(t: Tables) -> DataFrame:
-    """Valid from-cart checkout requests with a user: (request_id, ts, user_id, items)."""
+    """From-cart checkout requests whose body decodes, in any currency, with a user: (request_id, ts, user_id, items)."""
     return (
         ingest.decoded_requests(t.checkout_requests)
-        .where(F.col("d.reason").isNull() & F.col("d.from_cart") & F.col("user_id").isNotNull())
-        .select("request_id", "ts", "user_id", F.col("d.items").alias("items"))
+        .where(F.col("d.raw_from_cart") & F.col("user_id").isNotNull())
+        .select("request_id", "ts", "user_id", F.col("d.raw_items").alias("items"))
     )
 
 

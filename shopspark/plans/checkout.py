@@ -67,7 +67,8 @@ def checkout_prepare(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = storage.new_run_dir(spark, "checkout_prepare")
     results, repaired = _prepared(t)
     stored = storage.write_parquet(results, f"{run}/results")
-    storage.write_parquet(stored.where(F.col("reason") == "bad_json"), f"{run}/quarantine")
+    undecodable = stored.where(F.col("reason") == "bad_json").select("request_id", "reason")
+    storage.write_parquet(t.checkout_requests.dropDuplicates(["request_id"]).join(undecodable, "request_id"), f"{run}/quarantine")
     storage.write_parquet(stored.where(~F.col("accepted")), f"{run}/rejects")
     storage.write_parquet(repaired, f"{run}/cart_items")
     storage.write_text(ops.payment_documents(stored).select("document"), f"{run}/payment_documents")

@@ -14,10 +14,10 @@ def cart_commands_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate the command log; write valid commands and a quarantine of rejects."""
     t = Tables(spark, tables_dir)
     run = storage.new_run_dir(spark, "cart_commands_ingest")
-    checked = storage.write_parquet(ops.cart_commands_ingest(t.cart_commands), f"{run}/all")
-    storage.write_parquet(checked.where("valid").drop("reason"), f"{run}/commands")
+    checked = storage.write_parquet(ops.cart_commands_ingest(t.cart_commands, keep=["quantity"]), f"{run}/all")
+    storage.write_parquet(checked.where("valid").drop("reason", "quantity"), f"{run}/commands")
     storage.write_parquet(checked.where(~F.col("valid")), f"{run}/quarantine")
-    return checked
+    return checked.drop("quantity")
 
 
 def quantities_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -31,7 +31,7 @@ from shopspark.operators import cartfold
 from shopspark.operators.ingest import validate_commands
 from shopspark.streaming.commands import deduplicated_commands
 from shopspark.sources.tables import first_cart_per_user
-from shopspark.streaming.common import DEFAULT_DELAY, log_stream, read_batches, run_available, write_batch
+from shopspark.streaming.common import DEFAULT_DELAY, log_stream, read_batches, run_and_record_late, write_batch
 
 EMITTED = T.StructType(
     [
@@ -233,7 +233,9 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def run_cart_state(spark: SparkSession, source_dir: str, carts, cart_items, combinations, out_dir, checkpoint, delay=DEFAULT_DELAY):
-    return run_available(start_cart_state(spark, source_dir, carts, cart_items, combinations, out_dir, checkpoint, delay))
+    """Run over everything that has arrived; returns (and records) the commands dropped behind the watermark."""
+    query = start_cart_state(spark, source_dir, carts, cart_items, combinations, out_dir, checkpoint, delay)
+    return run_and_record_late(spark, query, f"{out_dir}/_dropped")
 
 
 def latest_cart_state(spark: SparkSession, out_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -245,5 +247,6 @@ def latest_cart_state(spark: SparkSession, out_dir: str) -> tuple[DataFrame, Dat
         .agg(F.max_by(F.struct("cart_count", "balance"), F.struct("batch_id", "seq")).alias("s"))
         .select("user_id", F.col("s.cart_count").alias("cart_count"), F.col("s.balance").alias("balance"))
     )
-    dropped = emitted.agg(F.coalesce(F.sum("dropped"), F.lit(0)).alias("dropped"))
+    late = spark.read.schema("run_id string, dropped long").parquet(f"{out_dir}/_dropped").select("dropped")
+    dropped = emitted.select("dropped").union(late).agg(F.coalesce(F.sum("dropped"), F.lit(0)).alias("dropped"))
     return carts, dropped

@@ -7,7 +7,8 @@ decided at once. Calls inside the lifetime go to a per-checkout state
 hands the checkout to the earliest call by (ts, capture_id); later calls find it
 used. The state of a checkout is dropped as soon as the watermark passes the end
 of its lifetime, so state is bounded by the checkouts open in the last
-15 minutes plus the delay.
+15 minutes plus the delay. Calls that arrive later than the delay are decided after
+the run, from the log.
 
 Settlement runs in ``foreachBatch`` over the matched calls of each micro-batch,
 with the batch settlement rules. The tables it changes (stock, orders, carts) are
@@ -25,6 +26,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from shopspark import schemas
@@ -145,11 +147,38 @@ def start_checkout_match(spark, source_dir, checkouts, out_dir, checkpoint, dela
 
 
 def run_checkout_match(spark, source_dir, checkouts, out_dir, checkpoint, delay=DEFAULT_DELAY):
-    return run_available(start_checkout_match(spark, source_dir, checkouts, out_dir, checkpoint, delay))
+    """Match everything that has arrived, then decide the calls that came too late for the stream."""
+    query = start_checkout_match(spark, source_dir, checkouts, out_dir, checkpoint, delay)
+    run_available(query)
+    late = late_calls(spark, source_dir, checkouts, matched_calls(spark, out_dir), query)
+    if late is not None:
+        write_batch(late.select(*MATCHED.fieldNames()), f"{out_dir}/late", query.lastProgress["batchId"])
 
 
 def matched_calls(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_batches(spark, out_dir, MATCHED).drop("batch_id")
+    return read_batches(spark, out_dir, MATCHED).union(read_batches(spark, f"{out_dir}/late", MATCHED)).drop("batch_id")
+
+
+def late_calls(
+    spark: SparkSession, source_dir: str, checkouts: DataFrame, decided: DataFrame, query: StreamingQuery
+) -> DataFrame | None:
+    """Decisions, with the calls, for those that reached a finished run behind its watermark; None if it read nothing.
+
+    They are the calls of the log that have no decision although every checkout they could pay has closed, so no
+    waiting call competes with them. A checkout that another call has paid meanwhile stays used.
+    """
+    watermark = ((query.lastProgress or {}).get("eventTime") or {}).get("watermark")
+    if not watermark:
+        return None
+    closed = F.lit(watermark).cast("timestamp") - F.expr(f"INTERVAL {ops.CHECKOUT_LIFETIME_SECONDS + 1} SECONDS")
+    log = spark.read.schema(schemas.CAPTURE_CALLS).parquet(source_dir).where(F.col("ts") < closed)
+    missed = log.dropDuplicates(["capture_id"]).join(decided.select("capture_id"), "capture_id", "left_anti").checkpoint()
+    paid = decided.where("status = 'matched'").select("request_id", F.lit(True).alias("paid"))
+    found = ops.match_checkouts(checkouts, missed).join(paid, "request_id", "left").select(
+        "capture_id", F.when(F.col("paid").isNull(), F.col("request_id")).alias("request_id"),
+        F.when(F.col("paid"), "used").otherwise(F.col("status")).alias("status"),
+    )
+    return missed.join(found, "capture_id").select(*DECIDED.fieldNames())
 
 
 # --- Settlement ---------------------------------------------------------------------
@@ -200,6 +229,15 @@ def settle_batch(
     write_batch(orders.unionByName(new_orders.select(*schemas.STORE_ORDERS.fieldNames())), f"{state_dir}/store_orders", batch_id)
 
 
+def settle_decided(spark: SparkSession, decided: DataFrame, version: int, state_dir: str, *tables: DataFrame) -> None:
+    """Settle the matched calls among those decided, then record the decisions."""
+    decided = decided.checkpoint()
+    calls = decided.where(F.col("status") == "matched").select(*schemas.CAPTURE_CALLS.fieldNames())
+    if not calls.isEmpty():  # with nothing paid the latest version stays current
+        settle_batch(spark, calls, version, state_dir, *tables)
+    write_batch(decided.select(*MATCHED.fieldNames()), f"{state_dir}/decided", version)
+
+
 def start_settlement(
     spark: SparkSession,
     source_dir: str,
@@ -217,11 +255,8 @@ def start_settlement(
     matches = matched_call_stream(spark, source_dir, checkouts, delay)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        calls = batch.where(F.col("status") == "matched").select(*schemas.CAPTURE_CALLS.fieldNames()).checkpoint()
-        if calls.limit(1).count() == 0:
-            # Nothing paid in this micro-batch: the latest version stays current.
-            return
-        settle_batch(spark, calls, batch_id, state_dir, users, carts, cart_items, combinations, store_orders)
+        # Even versions belong to micro-batches, the odd one after each to calls that came too late for it.
+        settle_decided(spark, batch, 2 * batch_id, state_dir, users, carts, cart_items, combinations, store_orders)
 
     return (
         matches.writeStream.queryName("settlement")
@@ -233,6 +268,20 @@ def start_settlement(
     )
 
 
+def run_settlement(
+    spark: SparkSession, source_dir: str, checkouts: DataFrame, users: DataFrame, carts: DataFrame, cart_items: DataFrame,
+    combinations: DataFrame, store_orders: DataFrame, state_dir: str, checkpoint: str, delay: str = DEFAULT_DELAY,
+) -> None:
+    """Settle everything that has arrived, calls that came too late for the stream last."""
+    tables = (users, carts, cart_items, combinations, store_orders)
+    query = start_settlement(spark, source_dir, checkouts, *tables, state_dir, checkpoint, delay)
+    run_available(query)
+    decided = read_batches(spark, f"{state_dir}/decided", MATCHED).drop("batch_id")
+    late = late_calls(spark, source_dir, checkouts, decided, query)
+    if late is not None:
+        settle_decided(spark, late, 2 * query.lastProgress["batchId"] + 1, state_dir, *tables)
+
+
 def current_stock(spark: SparkSession, state_dir: str, combinations: DataFrame) -> DataFrame:
     """Stock per sku after every settled batch (the snapshot itself when none settled)."""
     latest = _latest_version(spark, f"{state_dir}/combinations", 2**62)

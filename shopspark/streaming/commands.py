@@ -1,8 +1,9 @@
 """Cart command log as a stream: de-duplicate, validate, route rejects, hourly demand.
 
-Repeated deliveries carry the same event_id and ts, so de-duplication on
-(event_id, ts) under a watermark keeps only the keys still inside the delay in
-state. Validation is the batch rule set (``ingest.validate_commands``), row-local.
+The ingest keeps every command, however late, and drops repeated deliveries by what
+it has written before. Hourly demand allows a delay: repeated deliveries carry the same
+event_id and ts, so de-duplication on both under a watermark keeps only the keys still
+inside the delay in state, and later commands are counted.
 """
 
 from __future__ import annotations
@@ -11,13 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopspark.functions.columns import utc_hour_start
+from shopspark.functions.columns import utc_day, utc_hour_start
 from shopspark.operators.ingest import validate_commands
 from shopspark.streaming.common import (
     DEFAULT_DELAY,
     log_stream,
     read_batches,
-    record_dropped,
+    run_and_record_late,
     run_available,
     write_batch,
 )
@@ -42,21 +43,35 @@ def deduplicated_commands(raw: DataFrame, delay: str = DEFAULT_DELAY) -> DataFra
     return raw.withWatermark("ts", delay).dropDuplicates(["event_id", "ts"])
 
 
-def start_command_ingest(
-    spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str, delay: str = DEFAULT_DELAY
-):
-    """Start the ingest stream: valid commands to ``out_dir/commands``, rejects with their
-    reason to ``out_dir/quarantine``; both written per micro-batch, idempotently."""
-    checked = validate_commands(deduplicated_commands(log_stream(spark, source_dir, "cart_commands"), delay))
+def unseen_commands(batch: DataFrame, batch_id: int, out_dir: str) -> DataFrame:
+    """Commands of a micro-batch, with their UTC ``day``, that no earlier one has written.
+
+    Deliveries of one command carry the same ts, so only the days that the batch touches are read again.
+    """
+    day = F.coalesce(utc_day(F.col("ts")), F.lit("1970-01-01").cast("date"))
+    fresh = batch.dropDuplicates(["event_id"]).withColumn("day", day)
+    days = [r.day for r in fresh.select("day").distinct().collect()]
+    earlier = _written(batch.sparkSession, out_dir).where((F.col("batch_id") < batch_id) & F.col("day").isin(days))
+    seen = earlier.select(F.col("event_id").alias("seen_id"))
+    return fresh.join(seen, fresh.event_id.eqNullSafe(seen.seen_id), "left_anti")
+
+
+def start_command_ingest(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str):
+    """Start the ingest stream: valid commands to ``out_dir/commands``, rejects with their reason and
+    their raw quantity to ``out_dir/quarantine``; both written per micro-batch, idempotently.
+
+    Repeated deliveries are found among the rows already written, so a command is kept however late it comes.
+    """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        write_batch(batch.where("valid"), f"{out_dir}/commands", batch_id)
-        write_batch(batch.where(~F.col("valid")), f"{out_dir}/quarantine", batch_id)
-        batch.unpersist()
+        commands = unseen_commands(batch, batch_id, out_dir)
+        checked = validate_commands(commands, keep=["quantity", "day"]).persist()
+        write_batch(checked.where("valid").drop("quantity"), f"{out_dir}/commands", batch_id, ("day",))
+        write_batch(checked.where(~F.col("valid")), f"{out_dir}/quarantine", batch_id, ("day",))
+        checked.unpersist()
 
     return (
-        checked.writeStream.queryName("command_ingest")
+        log_stream(spark, source_dir, "cart_commands").writeStream.queryName("command_ingest")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(sink)
         .trigger(availableNow=True)
@@ -64,18 +79,19 @@ def start_command_ingest(
     )
 
 
-def run_command_ingest(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str, delay: str = DEFAULT_DELAY) -> int:
-    """Run the ingest over everything that has arrived; returns (and records under
-    ``out_dir/dropped``) the rows dropped behind the watermark."""
-    query = run_available(start_command_ingest(spark, source_dir, out_dir, checkpoint, delay))
-    return record_dropped(spark, query, f"{out_dir}/dropped")
+def run_command_ingest(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str) -> None:
+    """Run the ingest over everything that has arrived."""
+    run_available(start_command_ingest(spark, source_dir, out_dir, checkpoint))
+
+
+def _written(spark: SparkSession, out_dir: str) -> DataFrame:
+    schema = T.StructType([*INGESTED.fields, T.StructField("day", T.DateType())])
+    return read_batches(spark, f"{out_dir}/commands", schema).unionByName(read_batches(spark, f"{out_dir}/quarantine", schema))
 
 
 def ingested_commands(spark: SparkSession, out_dir: str) -> DataFrame:
     """Everything the ingest stream has written: valid and quarantined rows."""
-    valid = read_batches(spark, f"{out_dir}/commands", INGESTED)
-    rejected = read_batches(spark, f"{out_dir}/quarantine", INGESTED)
-    return valid.select(*INGESTED.fieldNames()).unionByName(rejected.select(*INGESTED.fieldNames()))
+    return _written(spark, out_dir).select(*INGESTED.fieldNames())
 
 
 def start_sku_demand(
@@ -113,5 +129,4 @@ def run_sku_demand(spark: SparkSession, source_dir: str, out_dir: str, checkpoin
                    delay: str = DEFAULT_DELAY) -> int:
     """Run the demand stream over everything that has arrived; returns (and records under
     ``dropped_dir``) the commands dropped as too late."""
-    query = run_available(start_sku_demand(spark, source_dir, out_dir, checkpoint, delay))
-    return record_dropped(spark, query, dropped_dir)
+    return run_and_record_late(spark, start_sku_demand(spark, source_dir, out_dir, checkpoint, delay), dropped_dir)

@@ -17,20 +17,21 @@ from pyspark.sql.streaming import StreamingQuery
 from shopspark import schemas
 
 DEFAULT_DELAY = "24 hours"
+BYTES_PER_TRIGGER = 1 << 30
 
 
-def log_stream(spark: SparkSession, source_dir: str, table: str, files_per_trigger: int = 1) -> DataFrame:
-    """A raw request log arriving as Parquet files in ``source_dir``."""
+def log_stream(spark: SparkSession, source_dir: str, table: str, bytes_per_trigger: int = BYTES_PER_TRIGGER) -> DataFrame:
+    """A raw request log arriving as Parquet files in ``source_dir``, so many bytes a micro-batch."""
     return (
         spark.readStream.schema(schemas.LOG_TABLES[table])
-        .option("maxFilesPerTrigger", files_per_trigger)
+        .option("maxBytesPerTrigger", bytes_per_trigger)
         .parquet(source_dir)
     )
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
     """Write one micro-batch's rows to ``path/batch_id=<n>``, replacing a retried batch."""
-    df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{path}/batch_id={batch_id}")
 
 
 def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -48,26 +49,27 @@ def _has_batches(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path) and len(fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{path}/batch_id=*"))) > 0
 
 
-def run_available(query: StreamingQuery) -> StreamingQuery:
-    """Wait for an ``availableNow`` query to finish and surface its failure, if any."""
-    query.awaitTermination()
+def run_available(query: StreamingQuery) -> int:
+    """Wait for an ``availableNow`` query to finish and surface its failure, if any.
+
+    Returns how many rows its stateful operators dropped behind the watermark. The progress is read while the
+    query runs, as Spark keeps only the latest updates.
+    """
+    late: dict[int, int] = {}
+    finished = False
+    while not finished:
+        finished = query.awaitTermination(5)
+        for p in query.recentProgress:
+            dropped = sum(op.get("numRowsDroppedByWatermark", 0) for op in p.get("stateOperators", []))
+            late[p["batchId"]] = max(late.get(p["batchId"], 0), dropped)
     if query.exception() is not None:
         raise RuntimeError(f"stream {query.name} failed: {query.exception()}")
-    return query
-
-
-def dropped_behind_watermark(query: StreamingQuery) -> int:
-    """Rows the query's stateful operators dropped as too late, over its recent progress."""
-    return sum(
-        op.get("numRowsDroppedByWatermark", 0)
-        for p in query.recentProgress
-        for op in p.get("stateOperators", [])
-    )
+    return sum(late.values())
 
 
-def record_dropped(spark: SparkSession, query: StreamingQuery, path: str) -> int:
-    """Append this run's late-row count (with its run id) to a small table at ``path``."""
-    dropped = dropped_behind_watermark(query)
+def run_and_record_late(spark: SparkSession, query: StreamingQuery, path: str) -> int:
+    """Run the query to its end and append its count of late rows (with its run id) to a small table at ``path``."""
+    dropped = run_available(query)
     spark.createDataFrame([(str(query.runId), dropped)], "run_id string, dropped long").write.mode(
         "append"
     ).parquet(path)

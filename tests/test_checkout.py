@@ -298,7 +298,7 @@ def test_cart_repair_reports_match_python(spark, data_root, data_set):
     stock = dict(con.execute(f"SELECT sku, stock FROM '{tables_dir}/combinations.parquet'").fetchall())
     want = {}
     for rid, uid, body in requests:
-        reason, _, from_cart, items = decode_body(body)
+        reason, _, from_cart, items = decode_body(body, any_currency=True)
         if reason is not None or not from_cart or uid is None:
             continue
         n_qty = sum(1 for _, q in items if q <= 0)

@@ -40,7 +40,7 @@ def _is_int32(x):
     return isinstance(x, int) and not isinstance(x, bool) and -(2**31) <= x < 2**31
 
 
-def decode_body(body):
+def decode_body(body, any_currency=False):
     """(reason, currency, from_cart, items) as the checkout decoder defines them."""
     d = _load(body)
     bad = ("bad_json", None, None, None)
@@ -71,7 +71,7 @@ def decode_body(body):
     from_cart = False if from_cart is None else from_cart
     if not isinstance(currency, str) or not isinstance(from_cart, bool):
         return bad
-    if currency not in ("USD", "COP"):
+    if currency not in ("USD", "COP") and not any_currency:
         return ("bad_currency", None, None, None)
     return (None, currency, from_cart, items)
 

@@ -2,34 +2,74 @@
 
 import datetime as dt
 
-from shopspark.schemas import CART_COMMANDS
-from shopspark.streaming import commands
+from shopspark.schemas import CAPTURE_CALLS, CART_COMMANDS, CART_ITEMS, CARTS, COMBINATIONS
+from shopspark.streaming import cart_state, checkout, commands
 
 
 def _deliver(spark, rows, folder):
     spark.createDataFrame(rows, CART_COMMANDS).coalesce(1).write.mode("append").parquet(folder)
 
 
-def test_ingest_drops_repeats_and_counts_late_commands(spark, tmp_path):
+def test_ingest_keeps_late_commands_and_drops_repeats_across_a_restart(spark, tmp_path):
     # Made-up commands for the test.
     t0 = dt.datetime(2025, 3, 1, 10, 0)
     src, out, ck = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ck")
     _deliver(spark, [
         (1, t0, 7, "add", "A-1", "2"),
-        (2, t0 + dt.timedelta(hours=2), 7, "set", "A-1", "5"),
+        (2, t0 + dt.timedelta(days=9), 7, "set", "A-1", "5"),
     ], src)
-    assert commands.run_command_ingest(spark, src, out, ck, delay="1 hour") == 0
+    commands.run_command_ingest(spark, src, out, ck)
     _deliver(spark, [
-        (3, t0 - dt.timedelta(hours=1), 7, "add", "A-1", "1"),   # behind the watermark (11:00)
-        (2, t0 + dt.timedelta(hours=2), 7, "set", "A-1", "5"),   # repeated delivery
-        (4, t0 + dt.timedelta(hours=2, minutes=30), 0, "add", "A-1", "x"),
+        (3, t0 - dt.timedelta(days=5), 7, "add", "A-1", "1"),   # two weeks late
+        (2, t0 + dt.timedelta(days=9), 7, "set", "A-1", "5"),   # repeated delivery
+        (1, t0, 7, "add", "A-1", "2"),                          # repeated days later
+        (4, t0 + dt.timedelta(hours=2), 5, "add", "A-1", "x"),
     ], src)
-    dropped = commands.run_command_ingest(spark, src, out, ck, delay="1 hour")
-    rows = {r.event_id: (r.valid, r.reason) for r in commands.ingested_commands(spark, out).collect()}
-    assert rows == {1: (True, None), 2: (True, None), 4: (False, "bad_user")}
-    assert dropped == 1
-    recorded = spark.read.parquet(f"{out}/dropped").groupBy().sum("dropped").first()[0]
-    assert recorded == 1
+    commands.run_command_ingest(spark, src, out, ck)
+    rows = sorted((r.event_id, r.valid, r.reason) for r in commands.ingested_commands(spark, out).collect())
+    assert rows == [(1, True, None), (2, True, None), (3, True, None), (4, False, "bad_quantity")]
+    assert [r.quantity for r in spark.read.parquet(f"{out}/quarantine").collect()] == ["x"]
+
+
+def test_late_commands_are_counted(spark, tmp_path):
+    # Made-up commands and carts for the test.
+    t0 = dt.datetime(2025, 3, 1, 10, 0)
+    src, out = str(tmp_path / "src"), str(tmp_path / "out")
+    carts = spark.createDataFrame([(1, 7)], CARTS)
+    lines = spark.createDataFrame([], CART_ITEMS)
+    catalog = spark.createDataFrame([], COMBINATIONS)
+
+    def run():
+        cart_state.run_cart_state(spark, src, carts, lines, catalog, f"{out}/carts", f"{out}/ck1", "1 hour")
+        return commands.run_sku_demand(spark, src, f"{out}/demand", f"{out}/ck2", f"{out}/late", "1 hour")
+
+    _deliver(spark, [(1, t0, 7, "add", "A-1", "2"), (2, t0 + dt.timedelta(hours=9), 7, "add", "A-1", "5")], src)
+    assert run() == 0
+    _deliver(spark, [(3, t0, 7, "add", "A-1", "1"), (4, t0, 7, "remove", "A-1", None), (5, t0 + dt.timedelta(hours=9), 7, "add", "A-1", "1")], src)
+    assert run() == 2
+    assert cart_state.latest_cart_state(spark, f"{out}/carts")[1].first().dropped == 2
+
+
+def test_calls_behind_the_watermark_are_still_decided(spark, tmp_path):
+    # Made-up checkouts and calls for the test.
+    t0 = dt.datetime(2025, 3, 1, 10, 0)
+    src, out, ck = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ck")
+    checkouts = spark.createDataFrame([(1, "a", t0), (2, "b", t0)], "request_id long, reference_id string, ts timestamp")
+
+    def deliver(*calls):
+        rows = [{"capture_id": i, "ts": t0 + dt.timedelta(minutes=m), "reference_id": ref, "order_id": f"o{i}", "user_id": 7} for i, m, ref in calls]
+        names = CAPTURE_CALLS.fieldNames()
+        rows = [tuple(r.get(n) for n in names) for r in rows]
+        spark.createDataFrame(rows, CAPTURE_CALLS).write.mode("append").parquet(src)
+        checkout.run_checkout_match(spark, src, checkouts, out, ck, "1 hour")
+        return {r.capture_id: (r.request_id, r.status) for r in checkout.matched_calls(spark, out).collect()}
+
+    assert deliver((1, 5, "a"), (2, 60 * 24 * 3, "none"))[1] == (1, "matched")
+    got = deliver((3, 6, "a"), (4, 7, "b"), (5, 8, "b"), (6, 30, "b"), (7, 9, "zzz"), (1, 5, "a"), (8, 60 * 24 * 3, "none"))
+    assert got == {
+        1: (1, "matched"), 2: (None, "unknown"), 3: (None, "used"), 4: (2, "matched"), 5: (None, "used"),
+        6: (None, "expired"), 7: (None, "unknown"), 8: (None, "unknown"),
+    }
 
 
 def test_hourly_demand_counts_distinct_users_per_window(spark, tmp_path):
