@@ -65,7 +65,8 @@ def start_command_ingest(spark: SparkSession, source_dir: str, out_dir: str, che
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         commands = unseen_commands(batch, batch_id, out_dir)
-        checked = validate_commands(commands, keep=["quantity", "day"]).persist()
+        # One file a day: a micro-batch is bounded, so a single day of it fits one task.
+        checked = validate_commands(commands, keep=["quantity", "day"]).repartition("day").persist()
         write_batch(checked.where("valid").drop("quantity"), f"{out_dir}/commands", batch_id, ("day",))
         write_batch(checked.where(~F.col("valid")), f"{out_dir}/quarantine", batch_id, ("day",))
         checked.unpersist()
