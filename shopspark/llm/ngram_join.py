@@ -9,7 +9,8 @@ the first quarter or so of each set. The steps:
    a bit per n-gram bounds how much two sets can share, and drops nearly all others that aren't similar;
 3. every list of groups is first checked against a few of its groups only, which joins large families of
    copies with a few checks for each member;
-4. pairs that are still in different components are expanded to members and checked one by one.
+4. members that stay outside of the largest family on their list are checked against more of that family;
+5. pairs that are still in different components are expanded to members and checked one by one.
 
 No link between different components is missed, and no family of copies is expanded into all its pairs.
 
@@ -36,6 +37,8 @@ from shopspark.sources.storage import new_run_dir, write_parquet
 COUNTER_BITS = 18
 #: Groups of each list that all others are checked against first, chosen by a few fixed random orders of all groups.
 PIVOTS = 6
+#: Members of a list's largest family that those outside of it are checked against next, chosen likewise.
+FAMILY_PIVOTS = 24
 #: Parity bits of one set at most.
 MOST_PARITY_BITS = 1 << 16
 
@@ -194,21 +197,42 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 75) -> DataFra
     links = verified(first_pairs.union(within).distinct(), members, docs, n, percent)
     links = write_parquet(links, new_run_dir(spark, "gram_links"))
 
-    found = connected_components(links)
-    placed = members.join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
-        "doc_id", "size", "head", F.coalesce("component_id", "doc_id").alias("component")
+    def place() -> DataFrame:
+        """Every member with its component so far."""
+        found = connected_components(links).withColumnRenamed("id", "doc_id")
+        placed = members.join(found, "doc_id", "left").select("doc_id", "size", "head", F.coalesce("component_id", "doc_id").alias("component"))
+        return write_parquet(placed, new_run_dir(spark, "gram_components"))
+
+    def mixed(lists: DataFrame) -> DataFrame:
+        """The lists that still have members of different components."""
+        grams = lists.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("gram")
+        return write_parquet(lists.join(grams, "gram", "left_semi"), new_run_dir(spark, "gram_mixed"))
+
+    placed = place()
+    lists = mixed(shared.select("gram", "head", "place").join(placed, "head"))
+    families = placed.groupBy("component").agg(F.count("*").alias("family")).where(f"family > {FAMILY_PIVOTS}")
+    chosen = [
+        F.min(F.struct(-F.col("family"), "component", F.xxhash64("doc_id", F.lit(PIVOTS + k)), "doc_id", "size", "place")) for k in range(FAMILY_PIVOTS)
+    ]
+    pivots = lists.join(families, "component").groupBy("gram").agg(F.array(*chosen).alias("pivots"))
+    next_pairs = lists.join(pivots, "gram").where("component <> pivots[0].component").select(
+        "doc_id", "size", "place", F.explode(F.array_distinct("pivots")).alias("pivot")
     )
-    placed = write_parquet(placed, new_run_dir(spark, "gram_components"))
-    lists = shared.select("gram", "head", "place").join(placed, "head")
-    mixed = lists.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("gram")
-    lists = write_parquet(lists.join(mixed, "gram", "left_semi"), new_run_dir(spark, "gram_mixed"))
+    next_pairs = next_pairs.where(near("size", "place", "pivot.size", "pivot.place")).select(
+        F.least("doc_id", "pivot.doc_id").alias("a"), F.greatest("doc_id", "pivot.doc_id").alias("b")
+    )
+    next_pairs = write_parquet(next_pairs.distinct().join(first_pairs, ["a", "b"], "left_anti"), new_run_dir(spark, "gram_next_pairs"))
+    links = write_parquet(links.union(verified(next_pairs, members, docs, n, percent)), new_run_dir(spark, "gram_links"))
+
+    placed = place()
+    lists = mixed(lists.drop("component").join(placed.select("doc_id", "component"), "doc_id"))
     other = lists.select("gram", *(F.col(c).alias(f"other_{c}") for c in ("doc_id", "size", "place", "component")))
     across = lists.join(other, "gram").where("doc_id < other_doc_id AND component <> other_component").where(near("size", "place", "other_size", "other_place"))
     group = placed.join(placed.groupBy("head").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high"), "head")
     inside = group.alias("x").join(group.alias("y"), "head").where("x.doc_id < y.doc_id AND x.component <> y.component")
     rest = across.select(F.col("doc_id").alias("a"), F.col("other_doc_id").alias("b")).union(
         inside.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
-    ).distinct().join(first_pairs, ["a", "b"], "left_anti")
+    ).distinct().join(first_pairs.union(next_pairs), ["a", "b"], "left_anti")
     final = connected_components(links.union(verified(rest, members, docs, n, percent)))
 
     classes = classes.drop("parity").join(final.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
