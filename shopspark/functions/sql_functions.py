@@ -10,7 +10,7 @@ views ``carts``, ``cart_items``, ``combinations``, ``users`` and ``favorites``.
 * ``cart_count_items_with_total(user_id)``: table (cart_count, balance), balance
   exact and unrounded over lines with a known SKU, 0 when none.
 * ``total_items(items)``: catalog value of an item list; null when a SKU is unknown.
-* ``get_core_user_data(id, email)``: table (id, name, email, cart_id, favorites_id)
+* ``get_core_user_data(id, email)``: table (id, name, email, created_at, cart_id, favorites_id)
   of the lowest-id user matching the id or the email. Its id-or-email condition
   would plan as a nested-loop join if applied per row of a whole table, so it is
   meant for single lookups; batches of lookups go through ``users.users_lookup``,
@@ -43,8 +43,8 @@ RETURN SELECT CASE WHEN COUNT(cb.price) = COUNT(*) AND COUNT(*) > 0
                    THEN CAST(SUM(cb.price * i.quantity) AS DECIMAL(36,4)) END
 FROM (SELECT inline(items)) i LEFT JOIN combinations cb ON cb.sku = i.sku""",
     """CREATE OR REPLACE TEMPORARY FUNCTION get_core_user_data(uid BIGINT, mail STRING)
-RETURNS TABLE (id BIGINT, name STRING, email STRING, cart_id BIGINT, favorites_id BIGINT)
-RETURN SELECT u.id, u.name, u.email, c.cart_id, f.favorites_id
+RETURNS TABLE (id BIGINT, name STRING, email STRING, created_at TIMESTAMP, cart_id BIGINT, favorites_id BIGINT)
+RETURN SELECT u.id, u.name, u.email, u.created_at, c.cart_id, f.favorites_id
 FROM users u
 LEFT JOIN (SELECT user_id, MIN(id) AS cart_id FROM carts GROUP BY user_id) c ON c.user_id = u.id
 LEFT JOIN (SELECT user_id, MIN(id) AS favorites_id FROM favorites GROUP BY user_id) f ON f.user_id = u.id

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopspark.operators import cartops, inventory, pricing
-from shopspark.operators.ingest import routed_calls, settle_calls
+from shopspark.operators.ingest import routed_calls, settle_calls, settlement_details
 from shopspark.operators.ranking import with_global_rank
 from shopspark.sources.tables import first_cart_per_user
 
@@ -60,7 +60,7 @@ def checkout_prepare(
     ).withColumn(
         "early_reason",
         F.coalesce(F.col("body_reason"), F.when(F.col("user_id").isNull(), F.lit("no_user"))),
-    )
+    ).checkpoint()  # decoded once, read several times
     live = base.where(F.col("early_reason").isNull())
     from_cart = live.where(F.col("from_cart"))
     report, repaired = cartops.cart_repair(
@@ -156,7 +156,7 @@ def orders_create(capture_calls: DataFrame, users: DataFrame, store_orders: Data
         .when(F.col("_user").isNull(), F.lit("unknown_user"))
         .when(F.coalesce(F.col("net_total"), F.lit(0)) <= 0, F.lit("bad_total"))
     )
-    checked = cands.withColumn("reason", reason)
+    checked = cands.withColumn("reason", reason).checkpoint()  # decoded once, read several times
     valid = checked.where(F.col("reason").isNull())
     firsts = _first_per_order_id(valid, store_orders.where(F.col("payment_provider") == "paypal"))
     decided = checked.join(firsts, "capture_id", "left").withColumn(
@@ -210,23 +210,20 @@ def checkout_settle(
     total, capture_ids, stock_applied, plus the fields a new order needs; new
     stock per sku).
     """
-    calls = routed_calls(capture_calls)
-    totals = settle_calls(capture_calls).select(
-        "capture_id", F.col("d.reason").alias("body_reason"), F.col("d.currency").alias("currency"),
-        F.col("d.from_cart").alias("from_cart"), F.col("d.raw_items").alias("items"),
-        "net_total", "total_reason", "capture_ids",
-    )
     known = users.select(F.col("id").alias("user_id"), F.lit(True).alias("_user")).distinct()
     r = F.col("reply")
-    base = (
-        calls.join(totals, "capture_id", "left")
-        .join(known, "user_id", "left")
-        .withColumn("payer_id", F.try_variant_get(r, "$.payer.payer_id", "string"))
-        .withColumn("payer_name", F.try_variant_get(r, "$.payer.name.given_name", "string"))
-        .withColumn("payer_email", F.try_variant_get(r, "$.payer.email_address", "string"))
+    calls = settlement_details(routed_calls(capture_calls)).select(
+        "capture_id", "ts", "user_id", "order_id", "reference_id", "route", "first_issue",
+        r.isNotNull().alias("parsed"),
+        F.col("d.reason").alias("body_reason"), "currency",
+        F.col("d.from_cart").alias("from_cart"), F.col("d.raw_items").alias("items"),
+        "net_total", "total_reason", "capture_ids",
+        F.try_variant_get(r, "$.payer.payer_id", "string").alias("payer_id"),
+        F.try_variant_get(r, "$.payer.name.given_name", "string").alias("payer_name"),
+        F.try_variant_get(r, "$.payer.email_address", "string").alias("payer_email"),
     )
     reason = (
-        F.when(F.col("reply").isNull(), F.lit("bad_response"))
+        F.when(~F.col("parsed"), F.lit("bad_response"))
         .when(F.col("route") != "settle", F.lit("not_completed"))
         .when(F.coalesce(F.col("reference_id"), F.lit("")) == "", F.lit("no_reference"))
         .when(F.col("_user").isNull(), F.lit("unknown_user"))
@@ -235,7 +232,7 @@ def checkout_settle(
         .when(F.col("total_reason") == "bad_amount", F.lit("bad_amount"))
         .when(F.coalesce(F.col("order_id"), F.lit("")) == "", F.lit("no_order_id"))
     )
-    checked = base.withColumn("reason", reason)
+    checked = calls.join(known, "user_id", "left").withColumn("reason", reason).checkpoint()  # decoded once, read several times
     firsts = _first_per_order_id(checked.where(F.col("reason").isNull()), store_orders)
     decided = checked.join(firsts, "capture_id", "left").withColumn(
         "reason", F.coalesce(F.col("reason"), F.when(F.col("_first").isNull(), F.lit("duplicate")))

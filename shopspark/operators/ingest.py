@@ -159,9 +159,14 @@ def captures_route(raw: DataFrame) -> DataFrame:
 
 def settle_calls(raw: DataFrame) -> DataFrame:
     """Calls routed to settle, with the decoded body, all captures and their net total."""
-    calls = routed_calls(raw).where(F.col("route") == "settle")
-    body = doc.decode_order_body(F.col("body"))
-    caps = doc.all_captures(F.col("reply"))
+    return settlement_details(routed_calls(raw).where(F.col("route") == "settle"))
+
+
+def settlement_details(calls: DataFrame) -> DataFrame:
+    """Routed calls with the decoded body, all captures and their net total; null for calls that don't settle."""
+    settles = F.col("route") == "settle"
+    body = F.when(settles, doc.decode_order_body(F.col("body")))
+    caps = F.when(settles, doc.all_captures(F.col("reply")))
     return (
         calls.withColumn("d", body)
         .withColumn("caps", caps)

@@ -48,7 +48,7 @@ def catalog_browse(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     pages = ops.catalog_browse(t.products, t.combinations)
     run = storage.new_run_dir(spark, "catalog_browse")
-    stored = storage.write_parquet(pages, f"{run}/pages", partition_by=["page_no"])
+    stored = storage.write_parquet(pages.repartition("page_no"), f"{run}/pages", partition_by=["page_no"])
     return stored.select(
         F.col("page_no").cast("int").alias("page_no"), "page_pos", "id", "display_name", "first_sku",
         "first_price", "cover_image", "link", "no_combination", "no_image",

@@ -34,14 +34,11 @@ def _created(t: Tables) -> DataFrame:
 
 
 def orders_create(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Validate settled calls into orders and append the accepted ones to store_orders."""
+    """Validate settled calls into orders; write the accepted ones as new rows of store_orders."""
     t = Tables(spark, tables_dir)
     run = storage.new_run_dir(spark, "orders_create")
     created = storage.write_parquet(_created(t), f"{run}/candidates")
-    storage.write_parquet(
-        t.store_orders.unionByName(ops.new_order_rows(created).select(*STORE_ORDERS.fieldNames())),
-        f"{run}/store_orders",
-    )
+    storage.write_parquet(ops.new_order_rows(created).select(*STORE_ORDERS.fieldNames()), f"{run}/new_store_orders")
     return created.select("capture_id", "order_id", "accepted", "reason", "new_id")
 
 
@@ -51,7 +48,7 @@ def tables_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = storage.new_run_dir(spark, "tables_append")
     created = storage.write_parquet(_created(t), f"{run}/candidates")
     rows = ops.new_order_rows(created).select(*STORE_ORDERS.fieldNames())
-    stored = storage.write_parquet(t.store_orders.unionByName(rows), f"{run}/store_orders")
+    stored = storage.write_parquet(rows, f"{run}/new_store_orders")
     appended = stored.join(created.where("accepted").select(F.col("new_id").alias("id"), "capture_id"), "id")
     return appended.select("id", "capture_id", "order_id", "user_id", "status", "created_at", "updated_at")
 
@@ -98,9 +95,7 @@ def checkout_settle(spark: SparkSession, tables_dir: str) -> DataFrame:
     storage.write_parquet(_with_stock(t.combinations, new_stock), f"{run}/combinations")
     new_items, new_orders = ops.settle_side_effects(stored, t.carts, t.cart_items, t.store_orders)
     storage.write_parquet(new_items, f"{run}/cart_items")
-    storage.write_parquet(
-        t.store_orders.unionByName(new_orders.select(*STORE_ORDERS.fieldNames())), f"{run}/store_orders"
-    )
+    storage.write_parquet(new_orders.select(*STORE_ORDERS.fieldNames()), f"{run}/new_store_orders")
     return stored.select("capture_id", "outcome", "reason", "order_id", "total", "capture_ids", "stock_applied")
 
 
