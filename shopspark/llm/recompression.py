@@ -10,7 +10,8 @@ rounds, or until none is left; one of the last ones, with its neighbours, is the
 anchor are a unit.
 
 1. Equal units in several documents reveal long repeats: all their windows repeat.
-2. Only where different units share an anchor, their windows are compared one by one.
+2. Only where different units share an anchor, their windows are compared one by one, at every place in the
+   first document that has the unit.
 
 Defined results: the document with the smallest doc_id keeps a passage; repeats within one document or
 among rows with one doc_id stay; rows with a null doc_id or text are left as they are; repeated rows get
@@ -144,16 +145,21 @@ def repeated_windows(docs: DataFrame, width: int) -> DataFrame:
     docs = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_code"), "text")
     units = write_parquet(find_units(docs, width), new_run_dir(spark, "repeat_units"))
     same = ["content", "anchor"]
-    distinct = units.groupBy(same).agg(F.min(F.struct("doc_id", "text_code", "start", "windows")).alias("one"), F.max("doc_id").alias("last"))
+    distinct = units.groupBy(same).agg(
+        F.min(F.struct("doc_id", "text_code", "start", "windows")).alias("one"), F.max("doc_id").alias("last"), F.count("*").alias("n")
+    )
     distinct = write_parquet(distinct, new_run_dir(spark, "repeat_distinct"))
 
     again = distinct.where("last > one.doc_id").select(*same, F.col("one.doc_id").alias("keeper"))
     whole = rows_of(units, again, "content").join(again, same).where("doc_id > keeper").select("doc_id", "text_code", "start", "windows")
 
     shared = distinct.groupBy("anchor").agg(F.min("content").alias("low"), F.max("content").alias("high")).where("low < high")
-    open_units = rows_of(distinct, shared, "anchor").select("one.*").groupBy("doc_id", "text_code").agg(
-        F.collect_list(F.struct("start", "windows")).alias("units")
-    )
+    # a unit can stand several times in the first document that has it, and each place has windows to cut
+    compared = rows_of(distinct, shared, "anchor").select("one.*", F.when(F.col("n") > 1, F.xxhash64(*same, "one.doc_id")).alias("place"))
+    compared = write_parquet(compared, new_run_dir(spark, "repeat_compared"))
+    several = rows_of(units.withColumn("place", F.xxhash64(*same, "doc_id")), compared.where("place IS NOT NULL"), "place")
+    places = compared.where("place IS NULL").drop("place").union(several.select("doc_id", "text_code", "start", "windows"))
+    open_units = places.groupBy("doc_id", "text_code").agg(F.collect_set(F.struct("start", "windows")).alias("units"))
     open_units = write_parquet(open_units, new_run_dir(spark, "repeat_open"))
     texts = rows_of(docs, open_units, "doc_id").dropDuplicates(["doc_id", "text_code"]).join(open_units, ["doc_id", "text_code"])
     windows = write_parquet(window_rows(texts, width), new_run_dir(spark, "repeat_windows"))

@@ -65,6 +65,20 @@ def test_parity_never_hides_a_similar_pair(spark):
 
 
 def test_repeated_passages_equal_a_search_of_all_windows(docs):
+    check_repeats(docs)
+    assert recompression.remove_repeats(empty(docs)).count() == 0
+
+
+def test_a_passage_is_cut_at_each_of_its_places_in_a_document(spark):
+    rows = []
+    for k in range(0, 40, 4):
+        passage, before, after = prose(60), prose(100), prose(100)
+        twice = " ".join([before, passage, after] * 2)
+        rows += [(k, f"{prose(80)} {passage} {prose(80)}"), (k + 1, twice), (k + 2, twice), (k + 1, f"{prose(9)} {before} {passage} {after}")]
+    check_repeats(spark.createDataFrame(rows, "doc_id long, text string"))
+
+
+def check_repeats(docs):
     words = [(r.doc_id, (r.text or "").encode().split()) for r in docs.collect()]
     least = {}
     for i, w in words:
@@ -81,7 +95,6 @@ def test_repeated_passages_equal_a_search_of_all_windows(docs):
     rows = recompression.remove_repeats(docs)
     assert rows.columns == [*docs.columns, "n_removed"]
     assert Counter((r.doc_id, r.n_removed, b" ".join((r.text or "").encode().split())) for r in rows.collect()) == expected
-    assert recompression.remove_repeats(empty(docs)).count() == 0
 
 
 def test_tokens_equal_the_tokenizer_library(docs):
