@@ -39,7 +39,7 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The pieces of all documents and their places in sequences of 2048 tokens."""
+    """The token ids of all documents in pieces, with their places in sequences of 2048 tokens."""
     return packing.pack_documents(docs, vocabulary("byte_bpe_50k.tiktoken"))
 
 

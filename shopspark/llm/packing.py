@@ -5,13 +5,13 @@ the packing: lengths are placed longest first, each into the shortest pack that
 equal contents are counted, not listed. The n-th piece of a length then takes the n-th place for it.
 
 Defined results: a null or empty text is a document of the end token alone; repeated rows are packed one
-by one; no documents give no sequences; extra columns are ignored.
+by one; no documents give no sequences; extra columns are ignored. Token ids are little-endian unsigned
+32-bit numbers; the ids of a sequence are those of its pieces, by offset.
 """
 
 from __future__ import annotations
 
 import heapq
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -37,7 +37,7 @@ def remembered(ranks_path: str) -> Chunks:
 
 
 def cut_documents(docs: DataFrame, ranks_path: str, end_id: int, size: int) -> DataFrame:
-    """A row per piece: where it lies in its document, the CRC of its ids, and its task and number among the task's pieces of its length."""
+    """A row per piece: where it lies in its document, its ids, and its task and number among the task's pieces of its length."""
     narrow_batches(docs.sparkSession)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -50,12 +50,13 @@ def cut_documents(docs: DataFrame, ranks_path: str, end_id: int, size: int) -> D
                 for at in range(0, len(ids), 4 * size):
                     piece = ids[at : at + 4 * size]
                     length = len(piece) // 4
-                    rows.append((doc_id, at // 4, length, zlib.crc32(piece), len(ids) // 4, task, int(seen[length])))
+                    rows.append((doc_id, at // 4, length, len(ids) // 4, task, int(seen[length]), piece))
                     seen[length] += 1
-            names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "task", "place"]
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], names)
+            names = ["doc_id", "start", "length", "doc_tokens", "task", "place", "ids"]
+            *numbers, ids = zip(*rows)
+            yield pa.RecordBatch.from_arrays([*(pa.array(c, pa.int64()) for c in numbers), pa.array(ids, pa.binary())], names)
 
-    schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, task long, place long"
+    schema = "doc_id long, start long, length long, doc_tokens long, task long, place long, ids binary"
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, schema)
 
 
@@ -89,7 +90,7 @@ def places(patterns: list[tuple[int, tuple[int, ...]]]) -> list[tuple[int, int,
 
 
 def pack_documents(docs: DataFrame, ranks_path: str, end_id: int = 1, size: int = 2048) -> DataFrame:
-    """Every piece of every document with its sequence and its offset there."""
+    """Every piece of every document with its token ids, its sequence and its offset there."""
     spark = docs.sparkSession
     pieces = write_parquet(cut_documents(docs, ranks_path, end_id, size), new_run_dir(spark, "packing_pieces"))
     counts = pieces.groupBy("task", "length").agg(F.count("*").alias("n"))
@@ -101,6 +102,6 @@ def pack_documents(docs: DataFrame, ranks_path: str, end_id: int = 1, size: int
         places(shortest_pack_first(histogram, size)), "length long, first_rank long, last_rank long, first_sequence long, offset long"
     )
     return ranked.join(F.broadcast(table), "length").where("rank BETWEEN first_rank AND last_rank").select(
-        "doc_id", "start", "length", "ids_crc32", "doc_tokens",
+        "doc_id", "start", "length", "ids", "doc_tokens",
         (F.col("first_sequence") + F.col("rank") - F.col("first_rank")).alias("sequence_id"), "offset",
     )

@@ -31,8 +31,9 @@ def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents packed into sequences of 2048 tokens."""
-    return packing.pack_documents(table(spark, tables_dir, "documents"), vocabulary("byte_bpe_50k.tiktoken"))
+    """All documents packed into sequences of 2048 tokens, with the CRC of each piece's ids."""
+    pieces = packing.pack_documents(table(spark, tables_dir, "documents"), vocabulary("byte_bpe_50k.tiktoken"))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,7 +10,8 @@ import numpy as np
 import pytest
 import tiktoken
 
-from shopspark.llm import archives, byte_bpe, chunks, components, dom, extraction, layouts, ngram_join, packing, quality, recompression, sharding, surrogates, trees, vectors
+import corpus_pipeline
+from shopspark.llm import archives, byte_bpe, chunks, components, dom, extraction, layouts, ngram_join, packing, quality, queries, recompression, sharding, surrogates, trees, vectors
 
 rng = random.Random(3)
 WORDS = [f"w{i}" for i in range(400)]
@@ -120,8 +121,8 @@ def test_packing_places_every_token_once(docs):
     for r in docs.collect():
         ids = np.array([*codec.encode_ordinary(r.text or ""), 1], dtype="<u4")
         for at in range(0, len(ids), 256):
-            expected[r.doc_id, at, len(ids[at : at + 256]), zlib.crc32(ids[at : at + 256].tobytes()), len(ids)] += 1
-    assert Counter((r.doc_id, r.start, r.length, r.ids_crc32, r.doc_tokens) for r in rows) == expected
+            expected[r.doc_id, at, len(ids[at : at + 256]), ids[at : at + 256].tobytes(), len(ids)] += 1
+    assert Counter((r.doc_id, r.start, r.length, bytes(r.ids), r.doc_tokens) for r in rows) == expected
     ends = {}
     for r in sorted(rows, key=lambda r: (r.sequence_id, r.offset)):
         assert r.offset == ends.get(r.sequence_id, 0)
@@ -130,6 +131,14 @@ def test_packing_places_every_token_once(docs):
     assert packing.pack_documents(empty(docs), path).count() == 0
 
 
+def test_packed_documents_hold_the_ids_that_the_digests_are_made_from(spark, docs, tmp_path):
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    pieces = corpus_pipeline.pack(spark, queries.table(spark, str(tmp_path), "documents"), str(tmp_path)).collect()
+    digests = queries.packed_sequences(spark, str(tmp_path)).collect()
+    assert all(len(r.ids) == 4 * r.length for r in pieces)
+    assert Counter((r.doc_id, r.start, zlib.crc32(r.ids)) for r in pieces) == Counter((r.doc_id, r.start, r.ids_crc32) for r in digests)
+
+
 def test_shards_are_even_and_gapless_and_rebalancing_moves_little(spark, docs):
     many = spark.range(3000).selectExpr("id AS doc_id", "repeat('x', CAST(id % 97 AS INT)) AS text")
     rows = sharding.shard_documents(many, shards=4).collect()
