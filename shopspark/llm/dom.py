@@ -13,6 +13,10 @@ IMPLIED = {
     "li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "option": ({"option"}, {"select"}),
     "tr": ({"tr", "td", "th"}, {"table"}), "td": ({"td", "th"}, {"table", "tr"}), "th": ({"td", "th"}, {"table", "tr"}),
 }
+#: Hidden elements whose closing tag may be missing: browsers show the page behind them all the same.
+OPTIONAL_END = frozenset("svg math object noscript".split())
+#: Elements that end an open drawing or formula.
+_BREAKS = "b|big|blockquote|body|br|center|code|dd|div|dl|dt|em|embed|h[1-6]|head|hr|i|img|li|menu|meta|ol|p|pre|ruby|s|small|span|strong|strike|sub|sup|table|tt|u|ul|var"
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+|[^>]*+)>""", re.S)
 _ATTRIBUTE = re.compile(r"""([a-zA-Z-]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""")
 
@@ -28,8 +32,20 @@ class Page:
     texts: list[tuple[int, str | None]] = field(default_factory=list)
 
 
+def closed_elements(html: str, name: str) -> dict[int, int]:
+    """Where the elements of one name end that have a closing tag, by the end of their opening tag."""
+    ends, opened = {}, []
+    for tag in re.finditer(rf"<(/?){name}(?:\s[^>]*+)?>", html, re.I):
+        if not tag[1]:
+            opened += [tag.end()] * (html[tag.end() - 2] != "/")
+        elif opened:
+            ends[opened.pop()] = tag.end()
+    return ends
+
+
 def parse(html: str) -> Page:
     page, stack, at = Page(), [0], 0
+    closed: dict[str, dict[int, int]] = {}
 
     def close(depth: int) -> None:
         while len(stack) > depth:
@@ -55,8 +71,18 @@ def parse(html: str) -> Page:
                 close(depth)
             continue
         if name in HIDDEN and not tag[3].endswith("/"):
-            finish = re.compile(rf"</{name}\s*>", re.I).search(html, at)
-            at = finish.end() if finish else len(html)
+            if name not in OPTIONAL_END:
+                finish = re.compile(rf"</{name}\s*>", re.I).search(html, at)
+                at = finish.end() if finish else len(html)
+                continue
+            if name not in closed:
+                closed[name] = closed_elements(html, name)
+            if at in closed[name]:
+                at = closed[name][at]
+            elif name in ("svg", "math"):
+                above = "|".join(sorted({"p", "br", *(re.escape(page.tags[k]) for k in stack)}))
+                finish = re.compile(rf"<(?:{_BREAKS})[\s/>]|</(?:{above})\s*>", re.I).search(html, at)
+                at = finish.start() if finish else len(html)
             continue
         if name in IMPLIED:
             closes, within = IMPLIED[name]

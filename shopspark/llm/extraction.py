@@ -5,7 +5,7 @@ choice: main text begins at some elements, all below them belongs to it, except
 out; nothing below a cut returns.
 
 The trees are fitted on layouts invented around the paragraphs of a bounded sample of pages
-(``TRAINING_PAGES``). Defined results: a null or empty page, or one without main text, gives an empty text;
+(``TRAINING_PAGES``), however long pages and paragraphs are. Defined results: a null or empty page, or one without main text, gives an empty text;
 unclosed and misnested elements are closed as browsers do; repeated rows give equal texts; with no pages to
 learn from, every element counts as main text.
 """
@@ -28,7 +28,11 @@ from shopspark.llm.layouts import layout
 from shopspark.llm.trees import Trees, fit
 
 TRAINING_PAGES = 250
-LONGEST_TRAINING_PAGE = 50_000
+PARAGRAPHS_PER_PAGE = 12
+#: Characters of a paragraph that training looks at.
+PARAGRAPH_CHARS = 4000
+#: Shorter lines are mostly menus and captions; they serve as paragraphs only if no sampled page has longer ones.
+SHORT_LINE = 60
 LAYOUTS_PER_PAGE = 4
 #: Words in class, id and role that speak for and against main text.
 FOR = frozenset("article post content entry story main body text page".split())
@@ -92,7 +96,7 @@ def decode(page: Page, log_odds: np.ndarray) -> list[bool]:
         outside[parent] += max(outside[k], inside[k])
         inside[parent] += max(inside[k], cut[k])
     states = [0] * n  # 0 outside, 1 inside, 2 cut
-    states[0] = int(inside[0] > outside[0])
+    states[0] = int(inside[0] >= outside[0])
     for k in range(1, n):
         state = states[page.parents[k]]
         states[k] = int(inside[k] > outside[k]) if state == 0 else (1 if state == 1 and inside[k] >= cut[k] else 2)
@@ -124,14 +128,33 @@ def main_texts(pages: list[str | None], trees: Trees) -> list[str]:
     return [next(texts) if html else "" for html in pages]
 
 
+def sample_paragraphs(pages: DataFrame, limit: int) -> list[list[str]]:
+    """The first long lines of each of at most ``limit`` different pages, or their longest lines if none has long ones."""
+    coded = pages.where("html <> ''").select(F.xxhash64("html").alias("code"), "html")
+    codes = [row.code for row in coded.select("code").distinct().orderBy("code").limit(limit).collect()]
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded(batches, "html"):
+            found = []
+            for html in batch.column("html").to_pylist():
+                page = parse(html)
+                lines = [line for line in blocks(page, [True] * len(page.tags)).split("\n") if line]
+                longest = sorted(map(len, lines), reverse=True)[:PARAGRAPHS_PER_PAGE] or [0]
+                least = SHORT_LINE + 1 if longest[0] > SHORT_LINE else longest[-1]
+                found.append([line[:PARAGRAPH_CHARS] for line in lines if len(line) >= least][:PARAGRAPHS_PER_PAGE])
+            yield pa.RecordBatch.from_arrays([batch.column("code"), pa.array(found, pa.list_(pa.string()))], ["code", "lines"])
+
+    rows = coded.where(F.col("code").isin(codes)).mapInArrow(find, "code long, lines array<string>").dropDuplicates(["code"]).collect()
+    found = [row.lines for row in sorted(rows, key=lambda row: row.code) if row.lines]
+    return [lines for lines in found if len(lines[0]) > SHORT_LINE] or found
+
+
 def fit_extraction(pages: DataFrame, limit: int = TRAINING_PAGES) -> Trees:
     """Trees fitted on layouts around the paragraphs of at most ``limit`` pages, chosen by a hash of the page."""
-    sample = pages.where(F.length("html") <= LONGEST_TRAINING_PAGE).select(F.xxhash64("html").alias("code"), "html")
+    narrow_batches(pages.sparkSession)
     rng, rows, labels = random.Random(5), [], []
-    for row in sample.orderBy("code").limit(limit).collect():
-        page = parse(row.html)
-        paragraphs = [p for p in blocks(page, [True] * len(page.tags)).split("\n") if len(p) > 60][:12]
-        for _ in range(LAYOUTS_PER_PAGE if paragraphs else 0):
+    for paragraphs in sample_paragraphs(pages, limit):
+        for _ in range(LAYOUTS_PER_PAGE):
             made = parse(layout(paragraphs[: rng.randint(1, len(paragraphs))], rng))
             is_main = [False]
             for parent, attributes in zip(made.parents[1:], made.attributes[1:]):

@@ -236,6 +236,38 @@ def test_main_text_of_unseen_layouts(spark):
     assert extraction.blocks(plain, [True] * len(plain.tags)) == "a & b c\nd\ne\nf"
 
 
+@pytest.mark.parametrize("words, count", [(7, 4), (900, 20)])
+def test_main_text_of_tables_with_only_short_or_only_long_pages(spark, words, count):
+    made = [(i, "u", layouts.layout([f"{prose(words)}." for _ in range(count)], rng)) for i in range(60)]
+    assert all(len(html) > 50_000 for _, _, html in made) or words == 7
+    pages = spark.createDataFrame(made, "page_id long, url string, html string")
+    texts = extraction.main_texts([html for _, _, html in made], extraction.fit_extraction(pages))
+    right = 0
+    for (_, _, html), text in zip(made, texts):
+        page = dom.parse(html)
+        part = [False]
+        for parent, attributes in zip(page.parents[1:], page.attributes[1:]):
+            part.append(attributes["data-part"] == "main" if "data-part" in attributes else part[parent])
+        right += text == extraction.blocks(page, part)
+    assert right >= 54
+
+
+def test_without_training_all_text_is_main_text(spark):
+    nothing = extraction.fit_extraction(spark.createDataFrame([], "page_id long, url string, html string"))
+    assert extraction.main_texts(["<div><p>a</p><p>b</p></div>"], nothing) == ["a\nb"]
+
+
+def test_elements_that_are_never_closed_hide_only_themselves():
+    def text(html):
+        page = dom.parse(html)
+        return extraction.blocks(page, [True] * len(page.tags))
+
+    for name in ("svg", "math", "object", "noscript"):
+        assert text(f"<p>a</p><{name} x='1'><p>b</p><{name}>hidden</{name}><p>c</p>") == "a\nb\nc"
+        assert text(f"<p>a</p><{name}><{name}>hidden</{name}>hidden</{name}><p>c</p>") == "a\nc"
+    assert text("<div><a><svg><text>hidden</text></a>b</div>") == "b"
+
+
 def test_archives_of_both_versions(spark, tmp_path):
     def record(line: str, body: bytes) -> bytes:
         return f"{line} {len(body)}\n".encode() + body + b"\n"
