@@ -268,6 +268,23 @@ def test_elements_that_are_never_closed_hide_only_themselves():
     assert text("<div><a><svg><text>hidden</text></a>b</div>") == "b"
 
 
+def test_archive_records_with_spaces_or_errors_in_their_header(spark, tmp_path):
+    # the damaged header lines are made up for the test
+    about = b"1 0 o\nURL IP-address Archive-date Content-type Archive-length\n"
+    lines = [
+        ("http://a/b c", "1.2.3.4 20010203040506 text/html 4"), ("http://a/2", "1.2.3.4 20010203040506 text/html; charset=utf-8 4"),
+        ("http://a/3", "1.2.3.4 20010203040506 4"), ("http://a/5", "1.2.3.4 never text/html 4"), ("http://a/4", "1.2.3.4 20010203040506 text/html many"),
+        ("http://a/6", "1.2.3.4 20010203040506 text/html 99999"), ("http://a/7", "1.2.3.4 20010203040506 text/html 4"),
+    ]
+    (tmp_path / "arc").mkdir()
+    first = f"filedesc://a.arc 0.0.0.0 20010203040506 text/plain {len(about)}\n".encode() + about + b"\n"
+    (tmp_path / "arc" / "a.arc").write_bytes(first + b"".join(f"{url} {rest}\nbody\n".encode() for url, rest in lines))
+    unread = archives.convert(spark, str(tmp_path / "arc"), str(tmp_path / "warc"), "X-Number").collect()
+    rows = {r.uri: bytes(r.payload) for r in archives.read_warc(spark, str(tmp_path / "warc")).collect()}
+    assert rows == {f"http://a/{k}": b"body" for k in ("b c", "2", "3", "7")}
+    assert {(r.line.split()[0], r.reason) for r in unread} == {("http://a/4", "no length"), ("http://a/5", "no date"), ("http://a/6", "cut short")}
+
+
 def test_archives_of_both_versions(spark, tmp_path):
     def record(line: str, body: bytes) -> bytes:
         return f"{line} {len(body)}\n".encode() + body + b"\n"
