@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopspark.llm import byte_bpe, extraction, ngram_join, packing, quality, recompression, sharding, surrogates, vectors
+from shopspark.llm import byte_bpe, byte_buckets, collocations, extraction, ngram_join, packing, quality, recompression, sharding, surrogates, vectors
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -76,3 +76,14 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every web page."""
     pages = table(spark, tables_dir, "pages")
     return extraction.extract_main_text(pages, extraction.fit_extraction(pages)).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def texts_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the strings of 400 bytes or more that also stand anywhere else."""
+    kept = byte_buckets.remove_repeated_bytes(table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
+def phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.collocations(table(spark, tables_dir, "documents").select("lang", "text"))
