@@ -178,7 +178,7 @@ def largest_id(table: DataFrame) -> int:
     return table.agg(F.max("id")).first()[0] or 0
 
 
-def new_order_rows(created: DataFrame) -> DataFrame:
+def new_order_rows(created: DataFrame, *more: str) -> DataFrame:
     """store_orders rows for accepted calls: PENDING, provider paypal, times = call ts."""
     return created.where(F.col("accepted")).select(
         F.col("new_id").alias("id"), "order_id", "capture_ids",
@@ -186,7 +186,7 @@ def new_order_rows(created: DataFrame) -> DataFrame:
         F.col("items").alias("cart_items"), "payer_name", "payer_email", "payer_id", "currency",
         F.col("net_total").cast("decimal(15,4)").alias("total"),
         F.lit("PENDING").alias("status"), F.lit("paypal").alias("payment_provider"),
-        F.col("ts").alias("created_at"), F.col("ts").alias("updated_at"),
+        F.col("ts").alias("created_at"), F.col("ts").alias("updated_at"), *more,
     )
 
 
@@ -273,12 +273,18 @@ def settle_side_effects(
     clear_users = settled.where((F.col("outcome") == "settled") & F.col("from_cart")).select("user_id").distinct()
     cleared = clear_users.join(first_cart_per_user(carts), "user_id").select("cart_id")
     new_items = cart_items.join(cleared, "cart_id", "left_anti")
-    accepted = settled.where(F.col("outcome") == "settled").withColumn("accepted", F.lit(True))
+    return new_items, settled_order_rows(settled, store_orders)
+
+
+def settled_order_rows(settled: DataFrame, store_orders: DataFrame) -> DataFrame:
+    """New store_orders rows (and their capture_id) for settled calls, with ids above all others in (ts, capture_id) order."""
+    accepted = settled.where(F.col("outcome") == "settled").withColumns(
+        {"accepted": F.lit(True), **{c: F.coalesce(c, F.lit("")) for c in ("payer_name", "payer_email", "payer_id")}}
+    )
     ranked = with_global_rank(accepted.select("capture_id", "ts"), ["ts", "capture_id"], "rk").select(
         "capture_id", (F.lit(largest_id(store_orders)) + F.col("rk")).alias("new_id")
     )
-    orders = new_order_rows(accepted.join(ranked, "capture_id"))
-    return new_items, orders
+    return new_order_rows(accepted.join(ranked, "capture_id"), "capture_id")
 
 
 def match_checkouts(checkouts: DataFrame, calls: DataFrame) -> DataFrame:

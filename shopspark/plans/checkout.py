@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from shopspark.functions.columns import utc_day
 from shopspark.operators import checkout as ops
-from shopspark.operators import ingest, inventory
-from shopspark.schemas import COMBINATIONS, STORE_ORDERS
+from shopspark.operators import ingest, inventory, storereplay
+from shopspark.schemas import CART_ITEMS, COMBINATIONS, STORE_ORDERS
 from shopspark.sources import storage
 from shopspark.sources.tables import Tables
 
@@ -99,6 +99,36 @@ def checkout_settle(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored.select("capture_id", "outcome", "reason", "order_id", "total", "capture_ids", "stock_applied")
 
 
+def store_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bring carts, stock and orders up to date from all request logs together; return the final cart lines."""
+    t = Tables(spark, tables_dir)
+    run = storage.new_run_dir(spark, "store_replay")
+    settled, new_stock = _settled(t)
+    settled = storage.write_parquet(settled, f"{run}/calls")
+    storage.write_parquet(_with_stock(t.combinations, new_stock), f"{run}/combinations")
+    requests = ingest.decoded_requests(t.checkout_requests).where("d.reason IS NULL AND d.from_cart AND user_id IS NOT NULL")
+    outcomes, lines = storereplay.store_replay(
+        ingest.cart_commands_ingest(t.cart_commands),
+        requests.select("request_id", "ts", "user_id", F.col("d.items").alias("items")),
+        settled, t.carts, t.cart_items, t.combinations,
+    )
+    storage.write_parquet(outcomes, f"{run}/outcomes")
+    stored = storage.write_parquet(lines.select(*CART_ITEMS.fieldNames()), f"{run}/cart_items")
+    new_orders = ops.settled_order_rows(settled, t.store_orders)
+    storage.write_parquet(new_orders.select(*STORE_ORDERS.fieldNames()), f"{run}/new_store_orders")
+    owners = t.carts.select(F.col("id").alias("cart_id"), "user_id").dropDuplicates(["cart_id"])
+    return stored.join(owners, "cart_id", "left").select("cart_id", "user_id", "sku", "product_id", "quantity")
+
+
+def checkout_settle_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The order rows that settled payments append to store_orders."""
+    t = Tables(spark, tables_dir)
+    settled, _ = ops.checkout_settle(t.capture_calls, t.users, t.combinations, t.store_orders, with_stock=False)
+    orders = ops.settled_order_rows(settled.checkpoint(), t.store_orders)
+    stored = storage.write_parquet(orders, storage.new_run_dir(spark, "checkout_settle_orders"))
+    return stored.select("id", "capture_id", *[c for c in STORE_ORDERS.fieldNames() if c != "id"]).withColumn("total", F.col("total").cast("decimal(36,4)"))
+
+
 def payable_checkouts(prepared: DataFrame) -> DataFrame:
     """Accepted checkouts that were not repaired: the ones a capture can pay."""
     return prepared.where(F.col("accepted") & ~F.col("updated_cart")).select("request_id", "reference_id", "ts")
