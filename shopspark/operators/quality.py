@@ -109,6 +109,11 @@ def _rules(table: str, df: DataFrame) -> list[Column]:
     return rules
 
 
+def breaks_a_rule(table: str, df: DataFrame) -> Column:
+    """Whether a row breaks any column rule of its table."""
+    return reduce(lambda a, b: a | b, [rule.isNotNull() for rule in _rules(table, df)], F.lit(False))
+
+
 def column_violations(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per (row, column, check) that breaks a column rule."""
     parts = []

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shopspark.operators import cleaning
 from shopspark.operators import quality as ops
 from shopspark.schemas import STORE_TABLES
 from shopspark.sources import storage
@@ -81,3 +82,22 @@ def data_quality_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     keys = storage.write_parquet(ops.key_violations(frames), f"{run}/key_violations")
     orphans = storage.write_parquet(ops.fk_orphans(frames), f"{run}/fk_orphans")
     return storage.write_parquet(ops.audit_summary(cols, keys, orphans), f"{run}/summary")
+
+
+def snapshot_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the store tables without rows that break a declared rule, reference or key, and the removed rows with their
+    reason; count both per table."""
+    frames = _store_frames(Tables(spark, tables_dir))
+    run = storage.new_run_dir(spark, "snapshot_clean")
+    kept: dict[str, DataFrame] = {}
+    counts = []
+    for name in cleaning.ORDER:
+        judged = cleaning.mark_duplicates(name, cleaning.mark_broken(name, frames[name], kept))
+        judged = storage.write_parquet(judged, f"{run}/judged/{name}")
+        kept[name] = storage.write_parquet(judged.where("removed IS NULL").drop("removed"), f"{run}/tables/{name}.parquet")
+        storage.write_parquet(judged.where("removed IS NOT NULL"), f"{run}/quarantine/{name}")
+        reasons = [F.count_if(F.col("removed") == reason).alias(reason) for reason in ("bad_column", "orphan", "duplicate")]
+        counts.append(
+            judged.agg(F.count("*").alias("rows_in"), *reasons, F.count_if(F.col("removed").isNull()).alias("kept")).select(F.lit(name).alias("table_name"), "*")
+        )
+    return storage.write_parquet(reduce(DataFrame.unionByName, counts), f"{run}/summary")
