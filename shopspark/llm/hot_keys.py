@@ -14,8 +14,7 @@ def rows_with(rows: DataFrame, counted: DataFrame, keys: list[str], total: int)
 
     Hot keys are few by definition and are broadcast, so their rows stay where they are; the others are shuffled.
     """
-    hot = counted.where(F.col("n") > total * HOT_SHARE).select(*keys, F.lit(True).alias("_hot"))
-    marked = rows.join(F.broadcast(hot), keys, "left")
+    hot = F.broadcast(counted.where(F.col("n") > total * HOT_SHARE).select(keys))
     others = counted.where(F.col("n") <= total * HOT_SHARE).select(keys)
-    found = marked.where("_hot IS NULL").join(others, keys, "left_semi")
-    return marked.where("_hot").select(rows.columns).union(found.select(rows.columns))
+    found = rows.join(hot, keys, "left_anti").join(others, keys, "left_semi")
+    return rows.join(hot, keys, "left_semi").select(rows.columns).union(found.select(rows.columns))
