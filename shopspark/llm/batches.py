@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,6 +16,21 @@ ROWS_AT_ONCE = 500
 
 def bounded(batches: Iterator[pa.RecordBatch], column: str, chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Slices of the batches whose texts (or binaries) in ``column`` add up to about chunk_bytes; a longer row comes alone."""
+    try:
+        yield from _slices(batches, column, chunk_bytes)
+    finally:
+        give_back_memory()
+
+
+def give_back_memory() -> None:
+    """Return free memory to the system at the end of a task, as Spark keeps its Python workers for later tasks."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only glibc has it
+    if trim:
+        trim(0)
+
+
+def _slices(batches: Iterator[pa.RecordBatch], column: str, chunk_bytes: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         part = np.cumsum(sizes, dtype=np.int64) // chunk_bytes
