@@ -12,7 +12,7 @@ import re
 from collections.abc import Callable
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MOST_REMEMBERED = 400_000
+MOST_REMEMBERED = 150_000
 LONGEST_REMEMBERED = 100
 
 _SPACE_THEN_SPACE = re.compile(r" (?:\s|$)")
