@@ -250,10 +250,9 @@ def catalog_load(
             F.transform(F.array_sort(F.collect_list(F.struct("pos", "sku"))), lambda x: x["sku"]).alias("skus"),
         )
     )
-    no_combo_empty = (F.col("name") == "") & (F.coalesce(F.size("combinations"), F.lit(0)) == 0)
     decided = docs.join(per_doc, "source_id", "left").withColumn(
         "reason",
-        F.when(F.coalesce("empty", F.lit(False)) | no_combo_empty, F.lit("empty_prefix")).when(
+        F.when(F.coalesce("empty", F.lit(False)), F.lit("empty_prefix")).when(
             F.coalesce("dup", F.lit(False)) | F.coalesce("exists", F.lit(False)), F.lit("sku_collision")
         ),
     )

@@ -7,7 +7,7 @@ bounded whatever the population's size.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopspark.functions.columns import utc_day
@@ -152,3 +152,22 @@ def favorite_products(products: DataFrame, favorites: DataFrame, favorites_items
         F.coalesce("n_lists", F.lit(0)).cast("long").alias("n_lists"),
         F.coalesce("n_users", F.lit(0)).cast("long").alias("n_users"),
     )
+
+
+def bought_together(store_orders: DataFrame, combinations: DataFrame, top: int = 5) -> DataFrame:
+    """The products most often in one order with each product, with the share of its orders that hold both.
+
+    Pairs are counted once and mirrored. The best of each product are chosen before the shuffle as well as after it, so
+    a product that is in most orders fills no task.
+    """
+    products = combinations.select("sku", "product_id").where("product_id IS NOT NULL").distinct()
+    numbered = store_orders.select(F.monotonically_increasing_id().alias("order_no"), F.col("cart_items.sku").alias("skus")).checkpoint()
+    lines = numbered.select("order_no", F.explode("skus").alias("sku")).join(products, "sku").select("order_no", "product_id").distinct().checkpoint()
+    n_orders = lines.groupBy("product_id").agg(F.count("*").alias("n_orders"))
+    other = lines.select("order_no", F.col("product_id").alias("other_id"))
+    pairs = lines.join(other, "order_no").where("product_id < other_id").groupBy("product_id", "other_id").agg(F.count("*").alias("n_together"))
+    pairs = pairs.checkpoint()
+    both = pairs.union(pairs.select("other_id", "product_id", "n_together"))
+    rank = F.row_number().over(Window.partitionBy("product_id").orderBy(F.desc("n_together"), "other_id"))
+    best = both.withColumn("rank", rank).where(F.col("rank") <= top)
+    return best.join(n_orders, "product_id").select("product_id", "rank", "other_id", "n_together", (F.col("n_together") / F.col("n_orders")).alias("share"))

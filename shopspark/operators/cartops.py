@@ -104,9 +104,26 @@ def cart_set_quantity(
     reason = F.when(F.col("cart_id").isNull(), F.lit("unknown_user")).when(~F.col("known"), F.lit("unknown_sku"))
     sets = sets.withColumn("reason", reason)
     rejects = sets.where(F.col("reason").isNotNull()).select("event_id", "user_id", "sku", "reason")
+    latest, lines = lines_after_sets(sets.where(F.col("reason").isNull()), cart_items)
+    totals = _cart_totals(lines, combinations)
+    prices = combinations.select("sku", "price")
+    touched = (
+        latest.select("cart_id", "sku", F.col("set_q").alias("quantity"))
+        .join(prices, "sku", "left")
+        .join(totals, "cart_id")
+        .select(
+            "cart_id", "sku", "quantity",
+            (F.col("price") * F.col("quantity")).cast("decimal(26,4)").alias("line_balance"),
+            "cart_count", "cart_balance",
+        )
+    )
+    return touched, rejects, lines
+
+
+def lines_after_sets(sets: DataFrame, cart_items: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The latest of the accepted set commands for each line, and all cart lines after them."""
     latest = (
-        sets.where(F.col("reason").isNull())
-        .groupBy("cart_id", "sku")
+        sets.groupBy("cart_id", "sku")
         .agg(
             F.max_by(F.struct("q", "product_id", "ts"), F.struct("ts", "event_id")).alias("w")
         )
@@ -122,19 +139,37 @@ def cart_set_quantity(
         F.coalesce("set_q", "quantity").alias("quantity"),
         F.coalesce("created_at", "set_ts").alias("created_at"),
     )
-    totals = _cart_totals(lines, combinations)
-    prices = combinations.select("sku", "price")
-    touched = (
-        latest.select("cart_id", "sku", F.col("set_q").alias("quantity"))
-        .join(prices, "sku", "left")
-        .join(totals, "cart_id")
-        .select(
-            "cart_id", "sku", "quantity",
-            (F.col("price") * F.col("quantity")).cast("decimal(26,4)").alias("line_balance"),
-            "cart_count", "cart_balance",
-        )
+    return latest, lines
+
+
+def cart_set_checked(
+    commands: DataFrame, carts: DataFrame, cart_items: DataFrame, combinations: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Set-quantity commands that must be positive and within the stock.
+
+    Whether a command is accepted doesn't depend on earlier ones, so a line's quantity after it is that of the latest
+    accepted command so far. Returns (outcome per command, new cart_items).
+    """
+    sets = commands.where(F.col("valid") & (F.col("op") == "set")).select(
+        "event_id", "ts", "user_id", "op", "sku", "product_id", F.col("quantity_value").alias("q")
     )
-    return touched, rejects, lines
+    checked = cartfold.pre_reject(cartfold.attach_carts(sets, carts, combinations)).withColumn(
+        "reason",
+        F.coalesce(
+            F.col("pre_reason"),
+            F.when(F.col("q") <= 0, F.lit("non_positive")).when(F.col("q") > F.col("stock"), F.lit("over_stock")),
+        ),
+    )
+    done = F.when(F.col("reason").isNull(), F.struct("seq_ts", "event_id", "q"))
+    latest = running_aggregate(
+        checked.withColumn("_hour", time_bucket(F.col("ts"))), ["cart_id", "sku"], "_hour", ["seq_ts", "event_id"], done, "_last", "max"
+    )
+    starts = cartfold.start_lines(cart_items).select("cart_id", "sku", "quantity")
+    after = F.when(F.col("pre_reason").isNull(), F.coalesce("_last.q", "quantity", F.lit(0)))
+    outcomes = latest.join(starts, ["cart_id", "sku"], "left").select(
+        "event_id", "user_id", "sku", F.col("reason").isNull().alias("accepted"), "reason", after.cast("int").alias("quantity_after")
+    )
+    return outcomes, lines_after_sets(checked.where("reason IS NULL"), cart_items)[1]
 
 
 def cart_remove(

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopspark.operators import accounts as ops
+from shopspark.operators import merging, sessions
 from shopspark.schemas import COMBINATIONS, PRODUCTS, USERS, VARIANTS
 from shopspark.sources import storage
 from shopspark.sources.tables import Tables
@@ -41,6 +42,29 @@ def sign_in(spark: SparkSession, tables_dir: str, claims: DataFrame) -> DataFram
     return stored
 
 
+def sign_in_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Turn the sign-in log into sessions; write the new users, carts and favorites lists, and the rejected sign-ins."""
+    t = Tables(spark, tables_dir)
+    run = storage.new_run_dir(spark, "sign_in_sessions")
+    results, accounts = sessions.sign_in_sessions(t.sign_ins, t.users, t.carts, t.favorites)
+    stored = storage.write_parquet(results, f"{run}/sessions")
+    storage.write_parquet(stored.where("reason IS NOT NULL").select("sign_in_id", "reason"), f"{run}/rejects")
+    storage.write_parquet(accounts.select(F.col("user_id").alias("id"), "name", "email", "created_at"), f"{run}/new_users")
+    storage.write_parquet(accounts.select(F.col("cart_id").alias("id"), "user_id"), f"{run}/new_carts")
+    storage.write_parquet(accounts.select(F.col("favorites_id").alias("id"), "user_id"), f"{run}/new_favorites")
+    return stored
+
+
+def accounts_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Join accounts that belong to one person; write the six tables that name users."""
+    t = Tables(spark, tables_dir)
+    run = storage.new_run_dir(spark, "accounts_merge")
+    people, tables = merging.accounts_merge(t.users, t.carts, t.cart_items, t.favorites, t.favorites_items, t.store_orders)
+    for name, rows in tables.items():
+        storage.write_parquet(rows, f"{run}/tables/{name}.parquet")
+    return storage.write_parquet(people, f"{run}/people")
+
+
 def delete_users(spark: SparkSession, tables_dir: str, requests: DataFrame) -> DataFrame:
     """``requests``: (user_id). Writes new users, carts, cart_items, favorites, favorites_items."""
     t = Tables(spark, tables_dir)

@@ -57,3 +57,9 @@ def cart_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def favorite_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return ops.favorite_products(t.products, t.favorites, t.favorites_items)
+
+
+def bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each product page: what customers order together with the product."""
+    t = Tables(spark, tables_dir)
+    return ops.bought_together(t.store_orders, t.combinations)

@@ -31,6 +31,23 @@ def cart_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored.join(owners, "cart_id", "left").select("cart_id", "user_id", "sku", "product_id", "quantity")
 
 
+def cart_replay_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What became of every valid command in the replay of all carts."""
+    t = Tables(spark, tables_dir)
+    outcomes, _ = cartfold.replay(_commands(t), t.carts, t.cart_items, t.combinations)
+    stored = storage.write_parquet(outcomes, storage.new_run_dir(spark, "cart_replay_outcomes"))
+    return stored.select("event_id", "user_id", "op", "sku", "accepted", "reason", "quantity_after")
+
+
+def cart_set_checked(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply set-quantity commands that are positive and within stock; write the new cart lines."""
+    t = Tables(spark, tables_dir)
+    run = storage.new_run_dir(spark, "cart_set_checked")
+    outcomes, lines = cartops.cart_set_checked(_commands(t), t.carts, t.cart_items, t.combinations)
+    storage.write_parquet(lines, f"{run}/cart_items")
+    return storage.write_parquet(outcomes, f"{run}/outcomes")
+
+
 def _cart_add_run(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, str, Tables]:
     t = Tables(spark, tables_dir)
     run = storage.new_run_dir(spark, "cart_add")

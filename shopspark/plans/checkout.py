@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shopspark.functions.columns import utc_day
 from shopspark.operators import checkout as ops
-from shopspark.operators import ingest, inventory, storereplay
+from shopspark.operators import ingest, inventory, payments, storereplay
 from shopspark.schemas import CART_ITEMS, COMBINATIONS, STORE_ORDERS
 from shopspark.sources import storage
 from shopspark.sources.tables import Tables
@@ -49,6 +49,7 @@ def tables_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     created = storage.write_parquet(_created(t), f"{run}/candidates")
     rows = ops.new_order_rows(created).select(*STORE_ORDERS.fieldNames())
     stored = storage.write_parquet(rows, f"{run}/new_store_orders")
+    storage.write_parquet(t.store_orders.unionByName(stored), f"{run}/store_orders")
     appended = stored.join(created.where("accepted").select(F.col("new_id").alias("id"), "capture_id"), "id")
     return appended.select("id", "capture_id", "order_id", "user_id", "status", "created_at", "updated_at")
 
@@ -175,3 +176,25 @@ def checkout_funnel_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reqs.join(caps, "day", "full").join(done, "day", "full").select(
         "day", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in cols]
     )
+
+
+def payments_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Captured payments with what is wrong with them; write those that need work as a list."""
+    t = Tables(spark, tables_dir)
+    run = storage.new_run_dir(spark, "payments_reconcile")
+    settled = storage.write_parquet(_settled(t)[0], f"{run}/calls")
+    found = storage.write_parquet(payments.payments_reconcile(t.capture_calls, settled, t.store_orders), f"{run}/payments")
+    storage.write_parquet(found.where("issue IS NOT NULL"), f"{run}/work_list")
+    return found
+
+
+def delivery_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where to send each settled order; write the ready ones, and set aside documents that can't be read."""
+    t = Tables(spark, tables_dir)
+    run = storage.new_run_dir(spark, "delivery_manifest")
+    settled, _ = ops.checkout_settle(t.capture_calls, t.users, t.combinations, t.store_orders, with_stock=False)
+    manifest, unreadable = payments.delivery_manifest(t.order_details, settled)
+    stored = storage.write_parquet(manifest, f"{run}/orders")
+    storage.write_parquet(stored.where("status = 'ready'").drop("status"), f"{run}/manifest")
+    storage.write_parquet(unreadable, f"{run}/quarantine")
+    return stored

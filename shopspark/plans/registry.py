@@ -5,7 +5,7 @@ Each job is a function ``(spark, tables_dir) -> DataFrame``.
 
 from __future__ import annotations
 
-from shopspark.plans import analytics, cart_changes, carts, catalog, checkout, ingest, pricing, quality, users
+from shopspark.plans import accounts, analytics, cart_changes, carts, catalog, checkout, ingest, pricing, quality, users
 
 JOBS = {
     "cart_lines": carts.cart_lines,
@@ -71,4 +71,14 @@ JOBS = {
     "data_quality_audit": quality.data_quality_audit,
     "sql_functions": users.sql_functions,
     "favorite_products": analytics.favorite_products,
+    "bought_together": analytics.bought_together,
+    "cart_replay_outcomes": cart_changes.cart_replay_outcomes,
+    "cart_set_checked": cart_changes.cart_set_checked,
+    "store_replay": checkout.store_replay,
+    "checkout_settle_orders": checkout.checkout_settle_orders,
+    "payments_reconcile": checkout.payments_reconcile,
+    "delivery_manifest": checkout.delivery_manifest,
+    "snapshot_clean": quality.snapshot_clean,
+    "sign_in_sessions": accounts.sign_in_sessions,
+    "accounts_merge": accounts.accounts_merge,
 }

@@ -128,6 +128,15 @@ CAPTURE_CALLS = _s(
     ("response", T.StringType()),
 )
 
+ORDER_DETAILS = _s(
+    ("detail_id", T.LongType()),
+    ("ts", T.TimestampType()),
+    ("order_id", T.StringType()),
+    ("document", T.StringType()),
+)
+
+SIGN_INS = _s(("sign_in_id", T.LongType()), ("ts", T.TimestampType()), ("claims", T.StringType()))
+
 # The nine store snapshot tables, in declaration order.
 STORE_TABLES: dict[str, T.StructType] = {
     "users": USERS,
@@ -141,57 +150,18 @@ STORE_TABLES: dict[str, T.StructType] = {
     "favorites_items": FAVORITES_ITEMS,
 }
 
-# The three raw request logs.
+# The raw logs.
 LOG_TABLES: dict[str, T.StructType] = {
     "cart_commands": CART_COMMANDS,
     "checkout_requests": CHECKOUT_REQUESTS,
     "capture_calls": CAPTURE_CALLS,
+    "order_details": ORDER_DETAILS,
+    "sign_ins": SIGN_INS,
 }
 
 ALL_TABLES: dict[str, T.StructType] = {**STORE_TABLES, **LOG_TABLES}
 
 # Enumerations of the store's domain.
 CURRENCIES = ("USD", "COP")
-CURRENCY_SCALE = {"USD": 2, "COP": 3}
 ORDER_STATUSES = ("COMPLETED", "PENDING", "PARTIALLY_REFUNDED", "DECLINED", "REFUNDED", "FAILED")
 PAYMENT_PROVIDERS = ("paypal",)
-CART_OPS = ("add", "set", "remove", "clear")
-
-# Body of a checkout request: {"products":[{"sku","quantity"}],"currency","fromCart"}.
-# Fields are read as raw JSON text first so that type errors can be told apart from absence.
-MONEY_DOC = _s(("currency_code", T.StringType()), ("value", T.StringType()))
-
-CAPTURE_DOC = _s(
-    ("id", T.StringType()),
-    ("status", T.StringType()),
-    ("amount", MONEY_DOC),
-    (
-        "seller_receivable_breakdown",
-        _s(("gross_amount", MONEY_DOC), ("paypal_fee", MONEY_DOC), ("net_amount", MONEY_DOC)),
-    ),
-    ("create_time", T.StringType()),
-)
-
-TRANSACTION_DOC = _s(
-    ("id", T.StringType()),
-    ("status", T.StringType()),
-    (
-        "payer",
-        _s(
-            ("name", _s(("given_name", T.StringType()), ("surname", T.StringType()))),
-            ("email_address", T.StringType()),
-            ("payer_id", T.StringType()),
-        ),
-    ),
-    (
-        "purchase_units",
-        T.ArrayType(
-            _s(
-                ("reference_id", T.StringType()),
-                ("payments", _s(("captures", T.ArrayType(CAPTURE_DOC)))),
-            )
-        ),
-    ),
-    ("details", T.ArrayType(_s(("issue", T.StringType())))),
-    ("name", T.StringType()),
-)
