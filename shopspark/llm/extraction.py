@@ -2,7 +2,8 @@
 
 The trees say how likely each element belongs to the main text. Decoding then finds the best consistent
 choice: main text begins at some elements, all below them belongs to it, except whole subtrees that are cut
-out; nothing below a cut returns.
+out; nothing below a cut returns. Links, emphasis and the like inside running text have no choice of their own: they go
+with the text around them.
 
 The trees are fitted on layouts invented around the paragraphs of a bounded sample of pages
 (``TRAINING_PAGES``), however long pages and paragraphs are. Defined results: a null or empty page, or one without main text, gives an empty text;
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopspark.llm.batches import bounded, narrow_batches
-from shopspark.llm.dom import Page, parse
+from shopspark.llm.dom import INLINE, Page, parse
 from shopspark.llm.layouts import layout
 from shopspark.llm.trees import Trees, fit
 
@@ -46,6 +47,10 @@ PROSE_TAGS = frozenset("p blockquote pre h1 h2 h3 h4 figcaption".split())
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
+def _words(attributes: dict[str, str]) -> set[str]:
+    return {w.lower() for a in ("class", "id", "role") for w in _WORD.findall(attributes.get(a, ""))} if attributes else set()
+
+
 def element_features(page: Page) -> np.ndarray:
     """A row per element: its kind and attribute words, those above it, text and links below it, depth and siblings."""
     n = len(page.tags)
@@ -58,7 +63,7 @@ def element_features(page: Page) -> np.ndarray:
     for k, (tag, attributes) in enumerate(zip(page.tags, page.attributes)):
         kinds[k, :4] = tag in MAIN_TAGS, tag in OTHER_TAGS, tag in PROSE_TAGS, tag == "li"
         if attributes:
-            words = {w.lower() for a in ("class", "id", "role") for w in _WORD.findall(attributes.get(a, ""))}
+            words = _words(attributes)
             kinds[k, 4:] = bool(words & FOR), bool(words & AGAINST)
         if k:
             parent = page.parents[k]
@@ -86,19 +91,35 @@ def element_features(page: Page) -> np.ndarray:
     ])
 
 
+def part_of_text(page: Page) -> list[bool]:
+    """Which elements are phrases of the running text around them."""
+    own, bound = [0] * len(page.tags), [False] * len(page.tags)
+    for number, text in page.texts:
+        own[number] += len(text.strip()) if text else 0
+    for k in range(1, len(page.tags)):
+        parent = page.parents[k]
+        if page.tags[k] in INLINE and page.tags[k] not in OTHER_TAGS and not _words(page.attributes[k]) & AGAINST:
+            bound[k] = page.tags[parent] in PROSE_TAGS or bound[parent] or own[parent] > own[k]
+    return bound
+
+
 def decode(page: Page, log_odds: np.ndarray) -> list[bool]:
     """Which elements are main text, in the most likely choice that is consistent along the tree."""
     n = len(page.tags)
-    odds = log_odds.tolist()
+    bound = part_of_text(page)
+    odds = np.where(bound, 0, log_odds).tolist()
     outside, inside, cut = [0.0] * n, odds[:], [0.0] * n  # of the whole subtree, over that of leaving all out
     for k in range(n - 1, 0, -1):
         parent = page.parents[k]
-        outside[parent] += max(outside[k], inside[k])
-        inside[parent] += max(inside[k], cut[k])
+        outside[parent] += outside[k] if bound[k] else max(outside[k], inside[k])
+        inside[parent] += inside[k] if bound[k] else max(inside[k], cut[k])
     states = [0] * n  # 0 outside, 1 inside, 2 cut
     states[0] = int(inside[0] >= outside[0])
     for k in range(1, n):
         state = states[page.parents[k]]
+        if bound[k]:
+            states[k] = state
+            continue
         states[k] = int(inside[k] > outside[k]) if state == 0 else (1 if state == 1 and inside[k] >= cut[k] else 2)
     return [state == 1 for state in states]
 

@@ -20,6 +20,17 @@ TEXTUAL = {
 }
 
 
+def marked_up(paragraph: str, rng: random.Random) -> str:
+    """The paragraph as HTML, often with some of its phrases as links or emphasised."""
+    words = [html.escape(word) for word in paragraph.split()]
+    for _ in range(rng.choice([0, 0, 1, 2, 4])):
+        at = rng.randrange(len(words)) if words else 0
+        phrase = " ".join(words[at : at + rng.randint(1, 6)])
+        opening, name = rng.choice([('a href="#"', "a"), ('a href="#"', "a"), ("em", "em"), ("b", "b")])
+        words[at : at + phrase.count(" ") + 1] = [f"<{opening}>{phrase}</{name}>"] if "<" not in phrase else phrase.split(" ")
+    return " ".join(words)
+
+
 def layout(paragraphs: list[str], rng: random.Random) -> str:
     """One page: the paragraphs as its main text, and other parts made from the same words."""
     words = " ".join(paragraphs).split() or ["word"]
@@ -42,7 +53,7 @@ def layout(paragraphs: list[str], rng: random.Random) -> str:
         return part(rng.choice(TEXTUAL[kind]), "".join(f"<p>{t}</p>" if rng.random() < 0.6 else f"<div>{t}</div>" for t in texts) if count > 1 else texts[0])
 
     form = part("<form>", f'<label>{some(1, 3)}</label><input name="q"><button>{some(1, 2)}</button>')
-    blocks = [f"<p>{html.escape(p)}</p>" for p in paragraphs]
+    blocks = [f"<p>{marked_up(p, rng)}</p>" for p in paragraphs]
     if rng.random() < 0.3:
         blocks.insert(len(blocks) // 2, f"<ul>{''.join(f'<li>{some(3, 12)}</li>' for _ in range(3))}</ul>")
     if rng.random() < 0.3:

@@ -192,6 +192,31 @@ def test_vectors_find_links_and_skip_odd_ones(spark):
     assert found[200].component_id == 0 and found[201].kept and found[205].kept
 
 
+def test_vectors_of_each_length_link_among_themselves(spark):
+    schema = "vec_id long, embedding array<float>, label int"
+    unusable = spark.createDataFrame([(1, None, 1), (2, [0.0, 0.0], 1), (3, [1.0, 2.0], None)], schema)
+    for rows in (unusable, unusable.where("false")):
+        found = vectors.near_vectors(rows).collect()
+        assert sorted(map(tuple, found)) == [(r.vec_id, 0, r.vec_id, True) for r in rows.collect()]
+    mixed = [(i, [float(i), 1.0, 9.0 - i], 1) for i in range(8)] + [(10, [1.0, 2.0], 1), (11, [1.0, 2.0], 1), (12, [1.0, 2.0], 2)]
+    found = {r.vec_id: (r.n_links, r.component_id) for r in vectors.near_vectors(spark.createDataFrame(mixed, schema)).collect()}
+    assert [found[i] for i in (10, 11, 12)] == [(1, 10), (1, 10), (0, 12)]
+
+
+def test_links_just_above_the_limit_are_found(spark):
+    """Made-up pairs with a cosine of 0.931 to 0.95, among many other vectors of their label."""
+    draw = np.random.default_rng(8)
+    first, turn = draw.normal(size=(2, 1500, 64))
+    first /= np.linalg.norm(first, axis=1, keepdims=True)
+    turn -= (turn * first).sum(axis=1, keepdims=True) * first
+    turn /= np.linalg.norm(turn, axis=1, keepdims=True)
+    cosine = draw.uniform(0.931, 0.95, (1500, 1))
+    second = cosine * first + np.sqrt(1 - cosine**2) * turn
+    rows = [(i, vector.tolist(), 1) for i, vector in enumerate(np.concatenate([first, second]))]
+    found = vectors.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
+    assert found.where("n_links > 0").count() >= 0.98 * len(rows)
+
+
 def test_components_reach_the_smallest_id(spark):
     chain = [(i, i + 1) for i in range(1, 40)] + [(100, i) for i in range(101, 130)] + [(5, 5)]
     found = {r.id: r.component_id for r in components.connected_components(spark.createDataFrame(chain, "a long, b long")).collect()}
@@ -236,6 +261,30 @@ def test_main_text_of_unseen_layouts(spark):
     assert extraction.blocks(plain, [True] * len(plain.tags)) == "a & b c\nd\ne\nf"
 
 
+ARTICLE = """<html><body><nav><ul><li><a href="/">Home</a></li><li><a href="/news">News</a></li></ul></nav>
+<article><h1>The <em>old</em> mill</h1>
+<p>The mill stood by the river for two hundred years, and <a href="/miller">the last miller</a> remembered every flood, every
+dry summer and <b>each</b> of the stones.</p>
+<p><a href="/stones">A long list of all the stones that were ever used there</a> hangs at the door.</p>
+<ul><li>It grinds wheat, says <a href="/w">the warden of the mill</a>, on most days.
+<ul><li>On Sundays it grinds nothing, as the <code>sluice</code> stays closed.</li></ul></li></ul>
+<p>Visitors come by train, by boat or on foot, and they stay <span>longer than they had planned</span>, as people do.</p></article>
+<div class="sidebar"><a href="/a">Other mills</a> <a href="/b">Other rivers</a></div>
+<footer><p>Copyright, <a href="/legal">legal notes</a></p></footer></body></html>"""
+ARTICLE_TEXT = """The old mill
+The mill stood by the river for two hundred years, and the last miller remembered every flood, every dry summer and each of the stones.
+A long list of all the stones that were ever used there hangs at the door.
+It grinds wheat, says the warden of the mill, on most days.
+On Sundays it grinds nothing, as the sluice stays closed.
+Visitors come by train, by boat or on foot, and they stay longer than they had planned, as people do."""
+
+
+def test_links_and_emphasis_stay_in_their_text(spark, data_root):
+    """A page written for the test, with links in its paragraphs; the trees learn from the pages of the test tables."""
+    trees = extraction.fit_extraction(spark.read.parquet(f"{data_root}/sf0.01/pages.parquet"))
+    assert extraction.main_texts([ARTICLE, None], trees) == [ARTICLE_TEXT, ""]
+
+
 @pytest.mark.parametrize("words, count", [(7, 4), (900, 20)])
 def test_main_text_of_tables_with_only_short_or_only_long_pages(spark, words, count):
     made = [(i, "u", layouts.layout([f"{prose(words)}." for _ in range(count)], rng)) for i in range(60)]
