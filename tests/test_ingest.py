@@ -233,8 +233,8 @@ def test_capture_rows_match_python(spark, data_root, data_set):
         if not isinstance(doc, dict):
             continue
         units = doc.get("purchase_units")
-        units = units if isinstance(units, list) and units else [None]
-        for upos, u in enumerate(units, 1):
+        placed = enumerate(units, 1) if isinstance(units, list) and units else [(None, None)]
+        for upos, u in placed:
             payments = u.get("payments") if isinstance(u, dict) else None
             caps = payments.get("captures") if isinstance(payments, dict) else None
             caps = caps if isinstance(caps, list) and caps else [None]
@@ -247,7 +247,7 @@ def test_capture_rows_match_python(spark, data_root, data_set):
                     net = None if net is None else round(net, 4)
                 want.add((
                     cid,
-                    upos if c is not None else None,
+                    upos,
                     cpos if c is not None else None,
                     c.get("id") if isinstance(c, dict) else None,
                     canon(net),
