@@ -1,7 +1,9 @@
 """Replaces personal data in texts by keyed surrogates of the same kind and form.
 
 Email addresses, phone and card numbers, other formatted identifiers, IP addresses, secrets and names after
-a form of address are detected. One entity gets one surrogate in the whole corpus, however it is written
+a form of address are detected. A card number must have a card's grouping and a valid check digit, so dates and ISBNs stay.
+Names are replaced word by word: a surname has one surrogate with or without first names, whatever the title, and also
+where the same text uses it later without a title. One entity gets one surrogate in the whole corpus, however it is written
 (spaces, brackets and case of a number or address don't matter), and keeps its punctuation, letter case,
 script and gender. No two entities share a surrogate and no surrogate is another entity of the corpus: those
 that clash are drawn again, and only their new draws are joined to the texts that need them. Surrogates can't be traced back
@@ -33,6 +35,7 @@ MOST_DRAWS = 30
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _TITLES = rf"(?:{'|'.join(FEMALE + MALE + OPEN)})"
+_NAME = r"\p{Lu}(?:['’]\p{Lu})?\p{L}++"
 PATTERN = "|".join([
     r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
     rf"(?<![\d.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)",
@@ -41,10 +44,10 @@ PATTERN = "|".join([
     r"(?<![0-9A-Za-z])[A-Z]{2}\d\d(?: ?[0-9A-Z]{4}){3,7}(?: ?[0-9A-Z]{1,3})?(?![0-9A-Za-z])",
     r"(?<![\d+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\d)",
     r"(?<!\d)\(\d{3}\) ?\d{3}[ .-]?\d{4}(?!\d)",
-    r"(?<![\d.-])\d{3}[.-]\d{3}[.-]\d{4}(?![\d-])",
+    r"(?<![\d.-])(?<!\d )\d{3}[. -]\d{3}[. -]\d{4}(?![\d-]| \d)",
     r"(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-])",
-    r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)",
-    rf"(?<!\p{{L}}){_TITLES}\.? \p{{Lu}}\p{{Ll}}++(?:[ -]\p{{Lu}}\p{{Ll}}++)?",
+    r"(?<!\d)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}(?:[ -]\d{1,3})?|\d{4}[ -]\d{6}[ -]\d{4,5})(?!\d)",
+    rf"(?<!\p{{L}}){_TITLES}\.? {_NAME}(?:[ -]{_NAME}){{0,3}}",
 ])
 
 
@@ -52,6 +55,12 @@ def _text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def is_private(e: str) -> str:
+    """SQL for whether what the pattern found is personal: long numbers must pass the check of card numbers and be no ISBN."""
+    digits = f"regexp_replace({e}, '[ -]', '')"
+    return f"({e} RLIKE '[^0-9 -]' OR length({digits}) < 13 OR (luhn_check({digits}) AND NOT {digits} RLIKE '^97[89][0-9]{{10}}$'))"
+
+
 def kind(e: str) -> str:
     """SQL for the kind of the entity that the SQL expression ``e`` gives."""
     return (
@@ -64,7 +73,7 @@ def identity(e: str) -> str:
     """SQL for what all spellings of an entity have in common, with its kind."""
     return (
         f"concat({kind(e)}, ':', CASE {kind(e)} WHEN 'number' THEN regexp_replace({e}, '[^0-9]', '') WHEN 'ip' THEN {e} "
-        f"WHEN 'name' THEN regexp_replace({e}, '^(\\\\p{{L}}+)[.]? ', '$1 ') WHEN 'code' THEN replace({e}, ' ', '') ELSE lower({e}) END)"
+        f"WHEN 'name' THEN regexp_replace({e}, '^\\\\p{{L}}+[.]? ', '') WHEN 'code' THEN replace({e}, ' ', '') ELSE lower({e}) END)"
     )
 
 
@@ -85,20 +94,34 @@ def surrogate(e: str, draw: str, key: str) -> str:
         f"WHEN {letter} RLIKE '[a-z]' THEN chr(97 + {drawn} % {letters}) WHEN {letter} RLIKE '[A-Z]' THEN chr(65 + {drawn} % {letters}) ELSE {letter} END), '')"
     )
     address = f"concat_ws('.', 1 + {byte('0')} % 223, {byte('1')}, {byte('2')}, {byte('3')})"
-    syllables = f"IF(s RLIKE '[\\\\u0400-\\\\u04FF]', array({', '.join(map(_text, CYRILLIC))}), array({', '.join(map(_text, LATIN))}))"
-    female = f"s RLIKE {_text('^(' + '|'.join(FEMALE) + ')[. ]')}"
-    ending = f"IF(s RLIKE '[\\\\u0400-\\\\u04FF]', IF({female}, 'ва', 'в'), IF({female}, 'na', 'n'))"
-    name = (
-        f"concat(regexp_extract(s, '^\\\\p{{L}}+[.]? ', 0), array_join(transform(sequence(1, size(split(s, '[ -]')) - 1), w -> concat(initcap(array_join("
-        f"transform(sequence(1, 3 + {draw}), i -> element_at({syllables}, {byte('20 * w + i')} % 16 + 1)), '')), {ending})), ' '))"
-    )
     # transform over one struct names the entity s and its random bytes r for the expressions above
-    chosen = f"CASE {kind('s')} WHEN 'ip' THEN {address} WHEN 'name' THEN {name} ELSE {spelled} END"
+    chosen = f"CASE {kind('s')} WHEN 'ip' THEN {address} ELSE {spelled} END"
     for short, long in (("s", "v.s"), ("r", "v.r")):
         chosen = _rename(chosen, short, long)
     return f"element_at(transform(array(named_struct('s', {e}, 'r', {bytes_})), v -> {chosen}), 1)"
 
 
+def name_words(e: str) -> str:
+    """SQL for the words of a name without its title."""
+    return f"split(regexp_replace({e}, '^\\\\p{{L}}+[.]? ', ''), '[ -]')"
+
+
+def name_word(word: str, title: str, draw: str, key: str) -> str:
+    """SQL for the surrogate of one word of a name, with the ending of the title's gender."""
+    hashed = f"sha2(concat_ws('|', {_text(key)}, {draw}, 'name', {word}), 512)"
+    cyrillic = f"{word} RLIKE '[\\\\u0400-\\\\u04FF]'"
+    syllables = f"IF({cyrillic}, array({', '.join(map(_text, CYRILLIC))}), array({', '.join(map(_text, LATIN))}))"
+    female = f"{title} RLIKE {_text('^(' + '|'.join(FEMALE) + ')[. ]')}"
+    ending = f"IF({cyrillic}, IF({female}, 'ва', 'в'), IF({female}, 'na', 'n'))"
+    drawn = f"transform(sequence(1, 3 + {draw}), i -> element_at({syllables}, CAST(conv(substr({hashed}, i, 1), 16, 10) AS INT) + 1))"
+    return f"concat(initcap(array_join({drawn}, '')), {ending})"
+
+
+def entities_of(e: str) -> str:
+    """SQL for the parts of a found place that have surrogates of their own: the words of a name, else the whole."""
+    return f"IF({kind(e)} = 'name', transform({name_words(e)}, w -> concat('Dr ', w)), array({e}))"
+
+
 def _rename(sql: str, old: str, new: str) -> str:
     """The SQL with one variable renamed outside quoted texts."""
     parts = re.split(r"('(?:[^'\\]|\\.)*')", sql)
@@ -111,11 +134,13 @@ def later_draws(entities: DataFrame, key: str) -> DataFrame:
     state = entities.select(F.expr(identity("entity")).alias("identity"), "entity").groupBy("identity").agg(F.min("entity").alias("entity"))
     state = write_parquet(state.withColumn("draw", F.lit(0)), new_run_dir(spark, "surrogate_draws"))
     for _ in range(MOST_DRAWS):
-        drawn = state.withColumn("new", F.expr(surrogate("entity", "draw", key)))
-        drawn = drawn.withColumn("new", F.expr(identity("new")))
-        owners = drawn.groupBy("new").agg(F.min("identity").alias("owner")).join(
-            state.select(F.col("identity").alias("new"), F.lit(True).alias("real")), "new", "left"
-        )
+        word = name_word("substring_index(entity, ' ', -1)", "entity", "draw", key)
+        new = f"IF(identity LIKE 'name:%', concat('name:', {word}), {identity(surrogate('entity', 'draw', key))})"
+        drawn = state.withColumn("new", F.expr(new))
+        # a real name with a woman's ending also bars the surrogate that differs only in that ending
+        forms = "array_distinct(array(identity, IF(identity LIKE 'name:%', regexp_replace(identity, '(?<=n)a$|(?<=в)а$', ''), identity)))"
+        real = state.select(F.explode(F.expr(forms)).alias("new")).distinct().withColumn("real", F.lit(True))
+        owners = drawn.groupBy("new").agg(F.min("identity").alias("owner")).join(real, "new", "left")
         judged = drawn.join(owners, "new").withColumn("clash", (F.col("owner") != F.col("identity")) | F.col("real").isNotNull())
         judged = write_parquet(judged.select("identity", "entity", "draw", "clash"), new_run_dir(spark, "surrogate_draws"))
         state = judged.select("identity", "entity", (F.col("draw") + F.col("clash").cast("int")).alias("draw"))
@@ -129,7 +154,8 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     spark = docs.sparkSession
     found = f"regexp_extract_all(text, {_text(PATTERN)}, 0)"
     coded = docs.withColumn("_code", F.xxhash64("text"))
-    places = coded.select("_code", F.explode(F.array_distinct(F.expr(found))).alias("entity"))
+    private = f"filter({found}, e -> {is_private('e')})"
+    places = coded.select("_code", F.explode(F.array_distinct(F.expr(f"flatten(transform({private}, e -> {entities_of('e')}))"))).alias("entity"))
     places = write_parquet(places, new_run_dir(spark, "personal_data"))
     again = later_draws(places.select("entity"), key)
     draws = places.select("_code", F.expr(identity("entity")).alias("identity")).distinct().join(again, "identity")
@@ -137,8 +163,21 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     draws = write_parquet(draws, new_run_dir(spark, "personal_data_draws"))
 
     texts = attach(coded, draws, ["_code"]).withColumn("_found", F.expr(found))
-    new = f"transform(_found, e -> {surrogate('e', f'coalesce(_draws[{identity("e")}], 0)', key)})"
+    word = name_word("w", "e", "coalesce(_draws[concat('name:', w)], 0)", key)
+    # the title and what stands between the words stay
+    separators = "regexp_extract_all(substr(e, length(regexp_extract(e, '^\\\\p{L}+[.]? ', 0)) + 1), '[ -]', 0)"
+    name = (
+        f"concat(regexp_extract(e, '^\\\\p{{L}}+[.]? ', 0), array_join(flatten(zip_with("
+        f"transform({name_words('e')}, w -> {word}), {separators}, (a, b) -> array(a, coalesce(b, '')))), ''))"
+    )
+    other = surrogate("e", f"coalesce(_draws[{identity('e')}], 0)", key)
+    new = f"transform(_found, e -> CASE WHEN NOT {is_private('e')} THEN e WHEN {kind('e')} = 'name' THEN {name} ELSE {other} END)"
     whole = f"array_join(flatten(zip_with(split(text, {_text(PATTERN)}, -1), {new}, (a, b) -> array(a, coalesce(b, '')))), '')"
-    return texts.withColumn("text", F.expr(f"IF(size(_found) > 0, {whole}, text)")).select(
-        *docs.columns, F.greatest(F.size("_found"), F.lit(0)).cast("long").alias("n_entities")
+    texts = texts.withColumn("_names", F.expr(f"filter(_found, e -> {kind('e')} = 'name')")).withColumn("text", F.expr(f"IF(size(_found) > 0, {whole}, text)"))
+    known = f"flatten(transform(_names, e -> transform({name_words('e')}, w -> named_struct('w', w, 'new', {word}))))"
+    mention = "concat('(?<!\\\\p{L})\\\\Q', n.w, '\\\\E(?!\\\\p{L})')"
+    mentions = f"aggregate({known}, text, (t, n) -> regexp_replace(t, {mention}, n.new))"
+    texts = texts.withColumn("text", F.expr(f"IF(size(_names) > 0, {mentions}, text)"))
+    return texts.select(
+        *docs.columns, F.greatest(F.expr(f"size(filter(_found, e -> {is_private('e')}))"), F.lit(0)).cast("long").alias("n_entities")
     )

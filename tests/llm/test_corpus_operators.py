@@ -159,11 +159,11 @@ def test_shards_are_even_and_gapless_and_rebalancing_moves_little(spark, docs):
 
 def test_surrogates_hide_entities_and_keep_the_rest(spark, docs):
     # all personal data here is invented
-    texts = ["Mail Ann.Lee@mail.example.com, call +1 (017) 555-7713.", "ann.lee@mail.example.com or +1 017 555 7713; card 4485 1684 1440 7329", "Frau Keller, 10.20.30.40.", "room 12, 2024-01-02"]
+    texts = ["Mail Ann.Lee@mail.example.com, call +1 (017) 555-7713.", "ann.lee@mail.example.com or +1 017 555 7713; card 4485 1684 1440 7321", "Frau Keller, 10.20.30.40.", "room 12, 2024-01-02"]
     rows = surrogates.replace_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "k").orderBy("doc_id").collect()
     new = [r.text for r in rows]
     assert [r.n_entities for r in rows] == [2, 3, 2, 0] and new[3] == texts[3] and new[2].startswith("Frau ")
-    assert not any(x in " ".join(new) for x in ("lee@", "7713", "7329", "Keller", "10.20.30.40"))
+    assert not any(x in " ".join(new) for x in ("lee@", "7713", "7321", "Keller", "10.20.30.40"))
     mail = new[0].split()[1].rstrip(",")
     assert new[1].startswith(mail.lower()) and [c for c in new[0] if not c.isalnum()] == [c for c in texts[0] if not c.isalnum()]
     same = surrogates.replace_personal_data(docs, "k")
@@ -171,6 +171,22 @@ def test_surrogates_hide_entities_and_keep_the_rest(spark, docs):
     assert surrogates.replace_personal_data(empty(docs), "k").count() == 0
 
 
+def test_a_name_has_one_surrogate_in_all_its_mentions(spark):
+    # all names and numbers here are invented
+    texts = [
+        "Mr John McDonald met Dr McDonald-O'Brien. McDonald left; O'Brien's dog stayed.", "Ms Mary Ann King, then King again, not Kingston",
+        "2024-01-02 2024-01-03, ISBN 978-3-16-148410-0 and 9783161484100, order 4111111111111112", "212 555 0198 or 4111 1111 1111 1111",
+    ]
+    rows = surrogates.replace_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "k").orderBy("doc_id").collect()
+    first, second, third, fourth = (r.text for r in rows)
+    _, _, mc, _, _, double, again, *rest = first.replace(".", "").split()
+    assert double.split("-")[0] == mc == again and rest[1] == double.split("-")[1] + "'s"
+    assert not any(name in first + second for name in ("John", "McDonald", "Brien", "Mary", "Ann ", "King,", "King "))
+    assert second.split()[3].rstrip(",") == second.split()[5] and second.endswith("not Kingston")
+    assert third == texts[2] and [r.n_entities for r in rows] == [2, 1, 0, 2]
+    assert "0198" not in fourth and "1111" not in fourth
+
+
 def test_clashing_surrogates_are_drawn_again(spark):
     entities = spark.range(400).selectExpr("concat('(', lpad(CAST(id AS STRING), 3, '0'), ')') AS entity")  # three digits leave few surrogates
     draws = {r.identity: r.draw for r in surrogates.later_draws(entities, "k").collect()}
