@@ -155,14 +155,19 @@ def favorite_products(products: DataFrame, favorites: DataFrame, favorites_items
 
 
 def bought_together(store_orders: DataFrame, combinations: DataFrame, top: int = 5) -> DataFrame:
-    """The products most often in one order with each product, with the share of its orders that hold both.
+    """The products most often in one order with each product, with the share of its orders that hold both."""
+    products = combinations.select("sku", "product_id").where("product_id IS NOT NULL").distinct()
+    numbered = store_orders.select(F.monotonically_increasing_id().alias("order_no"), F.col("cart_items.sku").alias("skus")).checkpoint()
+    lines = numbered.select("order_no", F.explode("skus").alias("sku")).join(products, "sku").select("order_no", "product_id").distinct()
+    return most_together(lines.checkpoint(), top)
+
+
+def most_together(lines: DataFrame, top: int) -> DataFrame:
+    """For each product the ``top`` others most often on one list with it; ``lines``: distinct (order_no, product_id).
 
     Pairs are counted once and mirrored. The best of each product are chosen before the shuffle as well as after it, so
     a product that is in most orders fills no task.
     """
-    products = combinations.select("sku", "product_id").where("product_id IS NOT NULL").distinct()
-    numbered = store_orders.select(F.monotonically_increasing_id().alias("order_no"), F.col("cart_items.sku").alias("skus")).checkpoint()
-    lines = numbered.select("order_no", F.explode("skus").alias("sku")).join(products, "sku").select("order_no", "product_id").distinct().checkpoint()
     n_orders = lines.groupBy("product_id").agg(F.count("*").alias("n_orders"))
     other = lines.select("order_no", F.col("product_id").alias("other_id"))
     pairs = lines.join(other, "order_no").where("product_id < other_id").groupBy("product_id", "other_id").agg(F.count("*").alias("n_together"))

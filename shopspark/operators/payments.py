@@ -63,3 +63,38 @@ def delivery_manifest(order_details: DataFrame, settled: DataFrame) -> tuple[Dat
         "capture_id", "order_id", "items", *[F.col(f"d.{name}").alias(name) for name in SHIPPING], status.alias("status")
     )
     return manifest, read.where("NOT readable").select(order_details.columns)
+
+
+def orders_verify(capture_calls: DataFrame, settled: DataFrame, prepared: DataFrame, requests: DataFrame, combinations: DataFrame) -> DataFrame:
+    """Settled calls compared with the checkout they pay; ``issue`` says why to hold an order before shipping.
+
+    ``prepared``: checkouts as ``checkout.checkout_prepare`` gives them; ``requests``: their decoded bodies. Issues, the
+    first that holds: no_checkout, other_user, other_items, wrong_currency, other_amount, or null.
+    """
+    first = prepared.where("accepted").groupBy("reference_id").agg(F.min("request_id").alias("request_id"))
+    checkouts = prepared.join(first, ["reference_id", "request_id"]).select(
+        "reference_id", "request_id", F.col("user_id").alias("buyer"), F.col("currency").alias("agreed"), F.col("amount").cast("decimal(36,4)").alias("due")
+    ).join(requests.select("request_id", F.col("d.items").alias("wanted")), "request_id")
+    calls = settled.where("outcome = 'settled'").select("capture_id", "reference_id", "user_id", "items").join(checkouts, "reference_id", "left").checkpoint()
+
+    matched = calls.where("request_id IS NOT NULL")
+    resent = matched.select("capture_id", F.explode("items").alias("i")).select("capture_id", "i.sku", F.col("i.quantity").cast("long").alias("n"))
+    agreed = matched.select("capture_id", "agreed", F.explode("wanted").alias("i")).select("capture_id", "agreed", "i.sku", F.col("i.quantity").cast("long").alias("n"))
+    differences = resent.unionByName(agreed.select("capture_id", "sku", (-F.col("n")).alias("n"))).groupBy("capture_id", "sku").agg(F.sum("n").alias("n"))
+    other_items = differences.where("n <> 0").select("capture_id", F.lit(True).alias("other_items")).distinct()
+    priced = agreed.select("capture_id", "agreed", "sku").join(combinations.select("sku", "currency"), "sku", "left")
+    other_prices = priced.where("NOT currency <=> agreed").select("capture_id", F.lit(True).alias("other_prices")).distinct()
+    money = capture_rows(capture_calls).where("capture_pos IS NOT NULL").join(calls.select("capture_id", "agreed"), "capture_id").groupBy("capture_id").agg(
+        F.when(F.count_if(F.col("amount").isNull()) == 0, F.sum("amount")).cast("decimal(28,4)").alias("paid"),
+        (F.count_if(~F.col("currency_code").eqNullSafe(F.col("agreed"))) > 0).alias("other_money"),
+    )
+    issue = (
+        F.when(F.col("request_id").isNull(), F.lit("no_checkout"))
+        .when(~F.col("user_id").eqNullSafe(F.col("buyer")), F.lit("other_user"))
+        .when(F.col("other_items"), F.lit("other_items"))
+        .when(F.col("other_prices") | F.col("other_money"), F.lit("wrong_currency"))
+        .when(~F.col("paid").eqNullSafe(F.col("due")), F.lit("other_amount"))
+    )
+    return calls.join(other_items, "capture_id", "left").join(other_prices, "capture_id", "left").join(money, "capture_id", "left").select(
+        "capture_id", "request_id", "due", "paid", issue.alias("issue")
+    )

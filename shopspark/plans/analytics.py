@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopspark.operators import analytics as ops
-from shopspark.operators import carts, ingest
+from shopspark.operators import carts, ingest, recommending
+from shopspark.sources import storage
 from shopspark.sources.tables import Tables
 
 
@@ -63,3 +64,12 @@ def bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each product page: what customers order together with the product."""
     t = Tables(spark, tables_dir)
     return ops.bought_together(t.store_orders, t.combinations)
+
+
+def user_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each user's home page: products they haven't ordered, learned from all orders, favorites and carts."""
+    t = Tables(spark, tables_dir)
+    found = recommending.user_recommendations(
+        t.users, t.store_orders, t.combinations, t.carts, t.cart_items, t.favorites, t.favorites_items
+    )
+    return storage.write_parquet(found, storage.new_run_dir(spark, "user_recommendations"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopspark.operators import catalog as ops
+from shopspark.operators import restocking
 from shopspark.sources import storage
 from shopspark.sources.tables import Tables
 
@@ -89,3 +90,9 @@ def catalog_options_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     stored = storage.write_parquet(feed, f"{run}/feed_table")
     storage.write_text(stored.select("document"), f"{run}/feed")
     return stored
+
+
+def sellable_skus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every SKU, with the reason why customers can't buy it, if there is one."""
+    t = Tables(spark, tables_dir)
+    return restocking.sellable_skus(t.combinations, t.products, t.variants)

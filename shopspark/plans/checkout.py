@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shopspark.functions.columns import utc_day
 from shopspark.operators import checkout as ops
-from shopspark.operators import ingest, inventory, payments, storereplay
+from shopspark.operators import cartfold, ingest, inventory, payments, restocking, storereplay
 from shopspark.schemas import CART_ITEMS, COMBINATIONS, STORE_ORDERS
 from shopspark.sources import storage
 from shopspark.sources.tables import Tables
@@ -198,3 +198,23 @@ def delivery_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     storage.write_parquet(stored.where("status = 'ready'").drop("status"), f"{run}/manifest")
     storage.write_parquet(unreadable, f"{run}/quarantine")
     return stored
+
+
+def orders_verify(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Settled orders checked against their checkout; write those to hold before shipping."""
+    t = Tables(spark, tables_dir)
+    run = storage.new_run_dir(spark, "orders_verify")
+    requests = ingest.decoded_requests(t.checkout_requests).checkpoint()  # decoded once, read twice
+    prepared, _ = ops.checkout_prepare(requests, t.carts, t.cart_items, t.combinations)
+    settled, _ = ops.checkout_settle(t.capture_calls, t.users, t.combinations, t.store_orders, with_stock=False)
+    stored = storage.write_parquet(payments.orders_verify(t.capture_calls, settled, prepared, requests, t.combinations), f"{run}/orders")
+    storage.write_parquet(stored.where("issue IS NOT NULL"), f"{run}/hold_list")
+    return stored
+
+
+def unmet_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per SKU, how often customers wanted more than the store had: what to restock first."""
+    t = Tables(spark, tables_dir)
+    outcomes, _ = cartfold.replay(ingest.cart_commands_ingest(t.cart_commands), t.carts, t.cart_items, t.combinations)
+    requests = ingest.order_requests_ingest(t.checkout_requests).where("valid")
+    return restocking.unmet_demand(outcomes, requests, _settled(t)[0].checkpoint(), t.combinations)

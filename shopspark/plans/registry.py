@@ -5,7 +5,7 @@ Each job is a function ``(spark, tables_dir) -> DataFrame``.
 
 from __future__ import annotations
 
-from shopspark.plans import accounts, analytics, cart_changes, carts, catalog, checkout, ingest, pricing, quality, users
+from shopspark.plans import accounts, analytics, cart_changes, carts, catalog, checkout, exports, ingest, pricing, quality, users
 
 JOBS = {
     "cart_lines": carts.cart_lines,
@@ -81,4 +81,10 @@ JOBS = {
     "snapshot_clean": quality.snapshot_clean,
     "sign_in_sessions": accounts.sign_in_sessions,
     "accounts_merge": accounts.accounts_merge,
+    "database_export": exports.database_export,
+    "personal_data_export": exports.personal_data_export,
+    "sellable_skus": catalog.sellable_skus,
+    "orders_verify": checkout.orders_verify,
+    "unmet_demand": checkout.unmet_demand,
+    "user_recommendations": analytics.user_recommendations,
 }
