@@ -41,6 +41,7 @@ class ByteBpe:
         for token, rank in ranks.items():
             self.automaton.add_word(token.decode("latin-1"), (len(token), rank))
         self.automaton.make_automaton()
+        self.longest = max(map(len, ranks))
 
     def merge(self, data: bytes, stop: int = 1) -> list[bytes]:
         """Merge the neighbours with the lowest rank until none merge, or until ``stop`` parts are left."""
@@ -107,9 +108,10 @@ class ByteBpe:
     def encode_word(self, word: bytes) -> tuple[int, ...]:
         if word in self.ranks:
             return (self.ranks[word],)
-        letters, longest, compatible = word.decode("latin-1"), self.automaton.iter_long, self.compatible
+        letters, matches, compatible = word.decode("latin-1"), self.automaton.iter_long, self.compatible
         chosen, at, blocked, before = [], 0, set(), -1
-        _, (length, token) = next(longest(letters))
+        # Each search copies its text, so it gets only what a token can cover.
+        _, (length, token) = next(matches(letters[: self.longest]))
         while True:
             fits = compatible.get((before, token))
             if at + length not in blocked and (self.fits(before, token) if fits is None else fits):
@@ -117,7 +119,7 @@ class ByteBpe:
                 at, before = at + length, token
                 if at == len(letters):
                     return tuple(chosen)
-                _, (length, token) = next(longest(letters, at))
+                _, (length, token) = next(matches(letters[at : at + self.longest]))
                 continue
             token = self.shorter(token)
             while token < 0:  # nothing that starts here leads to the end
