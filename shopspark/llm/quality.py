@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopspark.llm.batches import bounded, narrow_batches
+from shopspark.llm.naming import restore, set_aside
 from shopspark.llm.trees import Trees, fit
 from shopspark.llm.words import SPACE, encode, mix, window_codes, word_codes
 
@@ -114,8 +115,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, training_rows: int = TRAININ
 
 
 def judge_quality(docs: DataFrame, trees: Trees | None, keep_from: float = KEEP_FROM) -> DataFrame:
-    """Every row of ``docs`` with the columns of COUNTS, score, base_failed and kept. ``docs`` has none of these names."""
+    """Every row of ``docs`` with the columns of COUNTS, base_failed, kept and score; these replace columns of the same name."""
     narrow_batches(docs.sparkSession)
+    plain = set_aside(docs, "text")
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "text"):
@@ -128,5 +130,6 @@ def judge_quality(docs: DataFrame, trees: Trees | None, keep_from: float = KEEP_
             )
 
     counted = ", ".join(f"{c} long" for c in COUNTS)
-    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return docs.mapInArrow(judge, f"{columns}, {counted}, score double, base_failed boolean, kept boolean")
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in plain.schema)
+    judged = plain.mapInArrow(judge, f"{columns}, {counted}, score double, base_failed boolean, kept boolean")
+    return restore(judged, docs, ("text",), *COUNTS, "base_failed", "kept", "score")

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import secrets
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,8 +65,14 @@ def private_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return surrogates.replace_personal_data(docs, surrogate_key(spark))
 
 
+@cache
+def unshared_key() -> str:
+    return secrets.token_hex(32)
+
+
 def surrogate_key(spark: SparkSession) -> str:
-    return spark.conf.get("shopspark.surrogates.key", None) or "shopspark"
+    """The session's key; without one, a secret that lasts as long as this process, so that nobody can draw the surrogates again."""
+    return spark.conf.get("shopspark.surrogates.key", None) or unshared_key()
 
 
 def near_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:

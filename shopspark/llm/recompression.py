@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from shopspark.llm.batches import bounded, narrow_batches
 from shopspark.llm.lookup import attach, rows_of
+from shopspark.llm.naming import restore, set_aside
 from shopspark.llm.words import encode, mix, sequence_codes, word_codes, word_spans
 from shopspark.sources.storage import new_run_dir, write_parquet
 
@@ -189,11 +190,12 @@ def without_words(text: str, ranges: list[dict], width: int) -> tuple[str, int]:
 
 
 def remove_repeats(docs: DataFrame, width: int = 50) -> DataFrame:
-    """``docs`` with repeated passages cut out of ``text``, and n_removed, the number of words cut."""
+    """``docs`` with repeated passages cut out of ``text``, and n_removed, the number of words cut (it replaces a column of that name)."""
     ranges = repeated_windows(docs, width)
-    coded = docs.withColumns({"doc_id": F.col("doc_id").cast("long"), "text_code": F.xxhash64("text")})
+    plain = set_aside(docs, "doc_id", "text")
+    coded = plain.withColumns({"doc_id": F.col("doc_id").cast("long"), "text_code": F.xxhash64("text")})
     found = attach(coded, ranges, ["doc_id", "text_code"])
-    columns = [c for c in docs.columns if c != "text"]
+    columns = [c for c in plain.columns if c != "text"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "text"):
@@ -206,4 +208,4 @@ def remove_repeats(docs: DataFrame, width: int = 50) -> DataFrame:
     kept = found.where("repeats IS NULL").select(*columns, "text", F.lit(0).cast("long").alias("n_removed"))
     changed = found.where("repeats IS NOT NULL").select(*columns, "text", "repeats")
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema)
-    return kept.union(changed.mapInArrow(cut, schema)).select(*docs.columns, "n_removed")
+    return restore(kept.union(changed.mapInArrow(cut, schema)), docs, ("doc_id", "text"), "n_removed")

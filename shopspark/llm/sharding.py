@@ -52,15 +52,18 @@ def assign_slots(slot_bytes: DataFrame, shards: int, current: DataFrame | None =
     )
 
 
-def shard_documents(docs: DataFrame, shards: int = 8, slots: int = VIRTUAL_SLOTS) -> DataFrame:
+def shard_documents(
+    docs: DataFrame, shards: int = 8, slots: int = VIRTUAL_SLOTS, current: DataFrame | None = None, map_path: str | None = None
+) -> DataFrame:
     """doc_id, size, text_crc32, shard and slot (the document's place in its shard, gapless from 0).
 
-    The slot map is stored beside the other outputs of the run, for later versions to edit.
+    The slot map is written to the new folder ``map_path`` (default: beside the run's other outputs). Given as ``current``
+    in a later run, it is edited, so that only the documents of a few slots move.
     """
     spark = docs.sparkSession
     rows = write_parquet(slotted(docs, slots), new_run_dir(spark, "shard_sizes"))
     totals = rows.groupBy("virtual_slot").agg(F.sum("size").alias("bytes"), F.count("*").alias("n"))
-    slot_map = write_parquet(assign_slots(totals.select("virtual_slot", "bytes"), shards), new_run_dir(spark, "slot_map"))
+    slot_map = write_parquet(assign_slots(totals.select("virtual_slot", "bytes"), shards, current), map_path or new_run_dir(spark, "slot_map"))
     before = Window.partitionBy("shard").orderBy("virtual_slot").rowsBetween(Window.unboundedPreceding, -1)
     firsts = totals.join(slot_map, "virtual_slot").select(
         "virtual_slot", "shard", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first")

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopspark.llm.lookup import attach
+from shopspark.llm.naming import restore, set_aside
 from shopspark.sources.storage import new_run_dir, write_parquet
 
 #: Forms of address that tell a gender, and those that don't.
@@ -150,10 +151,10 @@ def later_draws(entities: DataFrame, key: str) -> DataFrame:
 
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
-    """``docs`` with surrogates in ``text``, and n_entities, the number of places replaced."""
+    """``docs`` with surrogates in ``text``, and n_entities, the number of places replaced (it replaces a column of that name)."""
     spark = docs.sparkSession
     found = f"regexp_extract_all(text, {_text(PATTERN)}, 0)"
-    coded = docs.withColumn("_code", F.xxhash64("text"))
+    coded = set_aside(docs, "text").withColumn("_code", F.xxhash64("text"))
     private = f"filter({found}, e -> {is_private('e')})"
     places = coded.select("_code", F.explode(F.array_distinct(F.expr(f"flatten(transform({private}, e -> {entities_of('e')}))"))).alias("entity"))
     places = write_parquet(places, new_run_dir(spark, "personal_data"))
@@ -178,6 +179,5 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     mention = "concat('(?<!\\\\p{L})\\\\Q', n.w, '\\\\E(?!\\\\p{L})')"
     mentions = f"aggregate({known}, text, (t, n) -> regexp_replace(t, {mention}, n.new))"
     texts = texts.withColumn("text", F.expr(f"IF(size(_names) > 0, {mentions}, text)"))
-    return texts.select(
-        *docs.columns, F.greatest(F.expr(f"size(filter(_found, e -> {is_private('e')}))"), F.lit(0)).cast("long").alias("n_entities")
-    )
+    n_entities = F.greatest(F.expr(f"size(filter(_found, e -> {is_private('e')}))"), F.lit(0)).cast("long")
+    return restore(texts.withColumn("n_entities", n_entities), docs, ("text",), "n_entities")

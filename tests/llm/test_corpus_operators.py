@@ -157,6 +157,35 @@ def test_shards_are_even_and_gapless_and_rebalancing_moves_little(spark, docs):
     assert {(r.shard, r.version) for r in moved} == {(4, 2)} and 190 <= len(moved) <= 210
 
 
+def test_a_stored_slot_map_keeps_documents_in_place(spark, tmp_path):
+    docs = spark.range(4000).selectExpr("id AS doc_id", "repeat('x', CAST(id % 97 AS INT)) AS text")
+    before = {r.doc_id: r.shard for r in sharding.shard_documents(docs, 4, map_path=f"{tmp_path}/map").collect()}
+    stored = spark.read.parquet(f"{tmp_path}/map")
+    after = {r.doc_id: r.shard for r in sharding.shard_documents(docs, 5, current=stored).collect()}
+    moved = [i for i in before if after[i] != before[i]]
+    assert {after[i] for i in moved} == {4}
+    assert sum(i % 97 + 1 for i in moved) <= 0.22 * sum(i % 97 + 1 for i in before)
+
+
+def test_columns_with_the_names_of_results_do_no_harm(spark, tmp_path):
+    """All texts are made up."""
+    names = ["score", "kept", "n_removed", "text_code", "repeats", "n_entities", "_code", "is_copy", "start", "ids"]
+    texts = [prose(80) + " Mail ann.lee@mail.example.com.", None, "", PASSAGE + " " + prose(60), PASSAGE + " " + prose(60)]
+    plain = [(i, text, len(text or "")) for i, text in enumerate([*texts, texts[0]])]
+    docs = spark.createDataFrame([(*row, *range(len(names))) for row in plain], ["doc_id", "text", "n_chars", *names])
+    judged = quality.judge_quality(docs, None)
+    assert judged.columns[-1] == "score" and {r.score for r in judged.collect()} == {1.0}
+    assert {r.n_removed for r in recompression.remove_repeats(docs).collect()} == {0, 70, 82}
+    assert {r.n_entities for r in surrogates.replace_personal_data(docs, "k").collect()} == {0, 1}
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, str(tmp_path))
+        assert docs.columns == ["doc_id", "text", "n_chars", *names] and all(tuple(r[3:]) == tuple(range(len(names))) for r in docs.collect())
+    pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert {r.doc_id for r in pieces} == {0, 3, 4}
+
+
 def test_surrogates_hide_entities_and_keep_the_rest(spark, docs):
     # all personal data here is invented
     texts = ["Mail Ann.Lee@mail.example.com, call +1 (017) 555-7713.", "ann.lee@mail.example.com or +1 017 555 7713; card 4485 1684 1440 7321", "Frau Keller, 10.20.30.40.", "room 12, 2024-01-02"]
