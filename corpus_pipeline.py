@@ -11,31 +11,35 @@ from pyspark.sql import functions as F
 
 from shopspark.llm import ngram_join, packing, quality, recompression, surrogates
 from shopspark.llm.lookup import attach
+from shopspark.llm.naming import restore, set_aside
 from shopspark.llm.queries import surrogate_key, table, vocabulary
 from shopspark.sources.storage import new_run_dir, write_parquet
 
+#: The columns that the stages work on; all others pass through.
+USED = ("doc_id", "text")
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
     trees = quality.fit_quality(docs, table(spark, tables_dir, "labels"))
-    return quality.judge_quality(docs, trees).where("kept").select(docs.columns)
+    return restore(quality.judge_quality(set_aside(docs, *USED), trees).where("kept"), docs, USED)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near copies."""
     copies = ngram_join.similar_documents(docs).where("component_id <> doc_id").select("doc_id", F.lit(True).alias("is_copy")).distinct()
     copies = write_parquet(copies, new_run_dir(spark, "near_copies"))
-    return attach(docs, copies, ["doc_id"]).where("is_copy IS NULL").select(docs.columns)
+    return restore(attach(set_aside(docs, *USED), copies, ["doc_id"]).where("is_copy IS NULL"), docs, USED)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Texts without the passages of 50 words or more that an earlier document has."""
-    return _with_lengths(recompression.remove_repeats(docs), docs)
+    return _with_lengths(recompression.remove_repeats(set_aside(docs, *USED)), docs)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Texts with surrogates in place of personal data."""
-    return _with_lengths(surrogates.replace_personal_data(docs, surrogate_key(spark)), docs)
+    return _with_lengths(surrogates.replace_personal_data(set_aside(docs, *USED), surrogate_key(spark)), docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -44,7 +48,7 @@ def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 
 def _with_lengths(changed: DataFrame, docs: DataFrame) -> DataFrame:
-    return changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    return restore(changed, docs, USED).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 STAGES = [
