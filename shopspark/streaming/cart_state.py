@@ -1,177 +1,91 @@
-"""Live cart state from the command stream (``applyInPandasWithState``).
-
-Commands are grouped by user. Each group's state holds the user's cart lines and
-the commands that have arrived but are not yet behind the watermark; the watermark
-is the largest ts seen minus the delay. Once the watermark passes a buffered
-command, it is applied, in (ts, event_id) order, with the batch rules of
-``cart_replay``. A command that arrives already behind the watermark is dropped
-and counted. After each change the group emits the cart's unit count and exact
-balance; the event-time timeout wakes a group when the watermark passes its
-earliest buffered command, so no group waits for new input to make progress.
-
-State per user is the cart itself plus at most ``delay`` worth of its commands, so
-it does not grow with the length of the log. The cart a user starts from enters
-once, as a seed row of a second file source, instead of travelling with every
-command.
+"""Live cart state from the command stream.
+
+Every micro-batch brings the cart lines up to date with the batch rules of ``cart_replay``, for all carts together.
+Commands wait until the watermark, the largest ts seen minus the delay, has passed them, and are then applied in
+(ts, event_id) order. A command that arrives already behind the watermark is dropped and counted. Each user whose
+commands were applied is emitted with the unit count and exact balance of their carts.
+
+The cart lines, the waiting commands and the largest ts are kept as one version per micro-batch, made from the
+version before. A micro-batch retried after a failure replaces its own version, so no command is applied twice.
+Waiting commands span about one ``delay``, however long the log is.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-from decimal import Decimal
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from shopspark.operators import cartfold
 from shopspark.operators.ingest import validate_commands
-from shopspark.streaming.commands import deduplicated_commands
+from shopspark.schemas import CART_ITEMS
 from shopspark.sources.tables import first_cart_per_user
-from shopspark.streaming.common import DEFAULT_DELAY, log_stream, read_batches, run_and_record_late, write_batch
+from shopspark.streaming.commands import deduplicated_commands
+from shopspark.streaming.common import DEFAULT_DELAY, latest_version, log_stream, read_batches, run_and_record_late, write_batch
 
 EMITTED = T.StructType(
     [
         T.StructField("user_id", T.LongType()),
-        T.StructField("kind", T.StringType()),
-        T.StructField("seq", T.LongType()),
         T.StructField("cart_count", T.LongType()),
         T.StructField("balance", T.DecimalType(36, 4)),
-        T.StructField("dropped", T.LongType()),
     ]
 )
-STATE = T.StructType([T.StructField("doc", T.StringType())])
-SEED = T.StructType(
+WAITING = T.StructType(
     [
+        T.StructField("event_id", T.LongType()),
+        T.StructField("ts", T.TimestampType()),
         T.StructField("user_id", T.LongType()),
-        T.StructField("start_lines", T.StringType()),
-        T.StructField("other_units", T.LongType()),
-        T.StructField("other_value", T.StringType()),
+        T.StructField("op", T.StringType()),
+        T.StructField("sku", T.StringType()),
+        T.StructField("product_id", T.LongType()),
+        T.StructField("quantity_value", T.IntegerType()),
+        T.StructField("valid", T.BooleanType()),
     ]
 )
+SEEN = T.StructType([T.StructField("ts", T.TimestampType())])
 
 
-def start_state(carts: DataFrame, cart_items: DataFrame, combinations: DataFrame) -> DataFrame:
-    """Per user with a cart: the lines of the cart commands act on (lowest id), as JSON,
-    and the units and value of the user's other carts, which commands never touch."""
-    lines = cartfold.start_lines(cart_items)
-    prices = combinations.select("sku", "price")
-    first = first_cart_per_user(carts)
-    owned = carts.where(F.col("user_id").isNotNull()).select(F.col("id").alias("cart_id"), "user_id")
-    priced = lines.join(prices, "sku", "left")
-    mine = priced.join(first, "cart_id").groupBy("user_id").agg(
-        F.to_json(
-            F.collect_list(
-                F.struct("sku", "quantity", F.col("price").cast("string").alias("price"))
-            )
-        ).alias("start_lines")
-    )
-    others = (
-        priced.join(owned, "cart_id")
-        .join(first.withColumnRenamed("cart_id", "first_cart"), "user_id")
-        .where(F.col("cart_id") != F.col("first_cart"))
-        .groupBy("user_id")
-        .agg(
-            F.sum("quantity").cast("long").alias("other_units"),
-            F.coalesce(F.sum(F.col("price") * F.col("quantity")), F.lit(0)).cast("decimal(36,4)").cast("string").alias(
-                "other_value"
-            ),
-        )
-    )
-    return first.join(mine, "user_id", "left").join(others, "user_id", "left").select(
-        "user_id",
-        F.coalesce("start_lines", F.lit("[]")).alias("start_lines"),
-        F.coalesce("other_units", F.lit(0)).cast("long").alias("other_units"),
-        F.coalesce("other_value", F.lit("0")).alias("other_value"),
+def cart_totals(users: DataFrame, carts: DataFrame, lines: DataFrame, combinations: DataFrame) -> DataFrame:
+    """Units and value of all carts of each of ``users`` who has a cart; a line with an unknown SKU has no value."""
+    owned = carts.select(F.col("id").alias("cart_id"), "user_id").distinct().join(users, "user_id", "left_semi")
+    priced = lines.select("cart_id", "sku", "quantity").join(combinations.select("sku", "price"), "sku", "left")
+    return owned.join(priced, "cart_id", "left").groupBy("user_id").agg(
+        F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("cart_count"),
+        F.coalesce(F.sum(F.col("price") * F.col("quantity")), F.lit(0)).cast("decimal(36,4)").alias("balance"),
     )
 
 
-def _apply(lines: dict, cmd: dict) -> None:
-    """One command on one user's lines (sku -> [quantity, price text or None])."""
-    op, sku = cmd["op"], cmd["sku"]
-    if op == "clear":
-        lines.clear()
-        return
-    if op == "remove":
-        lines.pop(sku, None)
+def update_carts(
+    spark: SparkSession, batch: DataFrame, batch_id: int, carts: DataFrame, cart_items: DataFrame, combinations: DataFrame,
+    out_dir: str, delay: str = DEFAULT_DELAY,
+) -> None:
+    """Take in one micro-batch of raw commands, apply those the watermark has passed, and emit the changed carts' totals."""
+    state = f"{out_dir}/_state"
+
+    def version(name: str, schema: T.StructType, before: int) -> DataFrame | None:
+        n = latest_version(spark, f"{state}/{name}", before)
+        return None if n is None else spark.read.schema(schema).parquet(f"{state}/{name}/batch_id={n}")
+
+    write_batch(validate_commands(batch).select(*WAITING.fieldNames()), f"{state}/arrived", batch_id)
+    arrived = version("arrived", WAITING, batch_id + 1)
+    waiting, seen = version("waiting", WAITING, batch_id), version("seen", SEEN, batch_id)
+    newest = arrived.select("ts") if seen is None else arrived.select("ts").union(seen)
+    write_batch(newest.agg(F.max("ts").alias("ts")).coalesce(1), f"{state}/seen", batch_id)
+    # Spark's watermark has whole milliseconds; it drops later arrivals up to and including it.
+    watermark = F.date_trunc("millisecond", F.col("ts")) - F.expr(f"INTERVAL {delay}")
+    passed = version("seen", SEEN, batch_id + 1).select(F.unix_micros(watermark).alias("t")).first().t
+
+    commands = (arrived if waiting is None else arrived.union(waiting)).where("valid")
+    is_due = F.lit(False) if passed is None else F.unix_micros("ts") <= passed
+    write_batch(commands.where(~is_due), f"{state}/waiting", batch_id)
+    due = commands.where(is_due)
+    if due.isEmpty():  # the latest lines stay current
         return
-    if not cmd["known"]:
-        return
-    current = lines[sku][0] if sku in lines else 0
-    if op == "set":
-        lines[sku] = [cmd["q"], cmd["price"]]
-        return
-    new = current + cmd["q"]
-    stock = cmd["stock"]
-    if new <= 0 or (stock is not None and new > stock):
-        return
-    lines[sku] = [new, cmd["price"]]
-
-
-def _totals(lines: dict, other_units: int, other_value: str) -> tuple[int, Decimal]:
-    units = other_units + sum(q for q, _ in lines.values())
-    value = Decimal(other_value) + sum((Decimal(p) * q for q, p in lines.values() if p is not None), Decimal(0))
-    return units, value
-
-
-def _none(x):
-    return None if pd.isna(x) else x
-
-
-def update_carts(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Take the user's starting cart from its seed row, buffer new commands, apply those
-    the watermark has passed, and emit the cart totals."""
-    (user_id,) = key
-    watermark = state.getCurrentWatermarkMs() * 1000
-    doc = json.loads(state.get[0]) if state.exists else None
-    dropped = 0
-    arrived = []
-    for pdf in batches:
-        for row in pdf.itertuples(index=False):
-            if row.kind == "seed":
-                if doc is None:
-                    doc = {
-                        "lines": {l["sku"]: [l.get("quantity"), l.get("price")] for l in json.loads(row.start_lines)},
-                        "other_units": int(row.other_units),
-                        "other_value": row.other_value,
-                        "pending": [],
-                        "seq": 0,
-                    }
-                continue
-            if row.ts_us < watermark:
-                dropped += 1
-                continue
-            arrived.append(
-                {
-                    "ts": int(row.ts_us), "event_id": int(row.event_id), "op": row.op, "sku": _none(row.sku),
-                    "q": None if pd.isna(row.quantity_value) else int(row.quantity_value),
-                    "known": bool(row.known), "stock": None if pd.isna(row.stock) else int(row.stock),
-                    "price": _none(row.price),
-                }
-            )
-    if doc is None:
-        return
-    pending = doc["pending"] + arrived
-    pending.sort(key=lambda c: (c["ts"], c["event_id"]))
-    due = [c for c in pending if c["ts"] < watermark]
-    doc["pending"] = [c for c in pending if c["ts"] >= watermark]
-    for cmd in due:
-        _apply(doc["lines"], cmd)
-    out = []
-    if due:
-        doc["seq"] += 1
-        units, value = _totals(doc["lines"], doc["other_units"], doc["other_value"])
-        out.append((user_id, "cart", doc["seq"], units, value, dropped))
-    elif dropped:
-        out.append((user_id, "dropped", doc["seq"], None, None, dropped))
-    state.update((json.dumps(doc),))
-    if doc["pending"]:
-        state.setTimeoutTimestamp(max(doc["pending"][0]["ts"] // 1000 + 1, state.getCurrentWatermarkMs() + 1))
-    if out:
-        yield pd.DataFrame(out, columns=EMITTED.fieldNames())
+    lines = version("lines", CART_ITEMS, batch_id)
+    _, lines = cartfold.replay(due, carts, cart_items if lines is None else lines, combinations)
+    write_batch(lines.select(*CART_ITEMS.fieldNames()), f"{state}/lines", batch_id)
+    users = due.select("user_id").distinct().join(first_cart_per_user(carts), "user_id", "left_semi")
+    write_batch(cart_totals(users, carts, version("lines", CART_ITEMS, batch_id + 1), combinations), out_dir, batch_id)
 
 
 def start_cart_state(
@@ -184,54 +98,18 @@ def start_cart_state(
     checkpoint: str,
     delay: str = DEFAULT_DELAY,
 ):
-    """Start the live cart stream; emissions are written per micro-batch to ``out_dir``.
-
-    Each user's starting cart enters the stream once, as a seed row read from
-    ``out_dir/_seeds`` by a second file source: it is written on the first start
-    only, and the source's checkpointed offsets keep a restart from reading it again.
-    Commands carry only their own fields.
-    """
-    seeds_dir = f"{out_dir}/_seeds"
-    if not _exists(spark, seeds_dir):
-        start_state(carts, cart_items, combinations).write.parquet(seeds_dir)
-    seeds = spark.readStream.schema(SEED).parquet(seeds_dir).select(
-        "user_id", F.lit("seed").alias("kind"), F.lit(None).cast("string").alias("event_id"),
-        F.lit(None).cast("timestamp").alias("ts"), F.lit(None).cast("long").alias("ts_us"), F.lit(None).cast("string").alias("op"),
-        F.lit(None).cast("string").alias("sku"), F.lit(None).cast("int").alias("quantity_value"),
-        F.lit(None).cast("boolean").alias("known"), F.lit(None).cast("int").alias("stock"),
-        F.lit(None).cast("string").alias("price"), "start_lines", "other_units", "other_value",
-    )
-    raw = deduplicated_commands(log_stream(spark, source_dir, "cart_commands"), delay)
-    commands = validate_commands(raw).where("valid")
-    # The static sides are computed once and pinned, not recomputed every micro-batch.
-    stock = combinations.select("sku", "stock", "price", F.lit(True).alias("known")).checkpoint()
-    owners = first_cart_per_user(carts).select("user_id").checkpoint()
-    rows = commands.join(owners, "user_id").join(stock, "sku", "left").select(
-        "user_id", F.lit("command").alias("kind"), F.col("event_id").cast("string"), "ts", F.unix_micros("ts").alias("ts_us"), "op", "sku",
-        "quantity_value", F.coalesce("known", F.lit(False)).alias("known"), "stock",
-        F.col("price").cast("string").alias("price"),
-        F.lit(None).cast("string").alias("start_lines"), F.lit(None).cast("long").alias("other_units"),
-        F.lit(None).cast("string").alias("other_value"),
-    )
-    emitted = rows.unionByName(seeds).groupBy("user_id").applyInPandasWithState(
-        update_carts, EMITTED, STATE, "append", GroupStateTimeout.EventTimeTimeout
-    )
+    """Start the live cart stream; emissions are written per micro-batch to ``out_dir``."""
     return (
-        emitted.writeStream.queryName("cart_state")
+        deduplicated_commands(log_stream(spark, source_dir, "cart_commands"), delay)
+        .writeStream.queryName("cart_state")
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
-        .foreachBatch(lambda batch, batch_id: write_batch(batch, out_dir, batch_id))
+        .foreachBatch(lambda batch, batch_id: update_carts(spark, batch, batch_id, carts, cart_items, combinations, out_dir, delay))
         .trigger(availableNow=True)
         .start()
     )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def run_cart_state(spark: SparkSession, source_dir: str, carts, cart_items, combinations, out_dir, checkpoint, delay=DEFAULT_DELAY):
     """Run over everything that has arrived; returns (and records) the commands dropped behind the watermark."""
     query = start_cart_state(spark, source_dir, carts, cart_items, combinations, out_dir, checkpoint, delay)
@@ -240,13 +118,11 @@ def run_cart_state(spark: SparkSession, source_dir: str, carts, cart_items, comb
 
 def latest_cart_state(spark: SparkSession, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """(latest unit count and balance per user, total commands dropped behind the watermark)."""
-    emitted = read_batches(spark, out_dir, EMITTED)
     carts = (
-        emitted.where(F.col("kind") == "cart")
+        read_batches(spark, out_dir, EMITTED)
         .groupBy("user_id")
-        .agg(F.max_by(F.struct("cart_count", "balance"), F.struct("batch_id", "seq")).alias("s"))
-        .select("user_id", F.col("s.cart_count").alias("cart_count"), F.col("s.balance").alias("balance"))
+        .agg(F.max_by(F.struct("cart_count", "balance"), "batch_id").alias("s"))
+        .select("user_id", "s.cart_count", "s.balance")
     )
-    late = spark.read.schema("run_id string, dropped long").parquet(f"{out_dir}/_dropped").select("dropped")
-    dropped = emitted.select("dropped").union(late).agg(F.coalesce(F.sum("dropped"), F.lit(0)).alias("dropped"))
-    return carts, dropped
+    late = spark.read.schema("run_id string, dropped long").parquet(f"{out_dir}/_dropped")
+    return carts, late.agg(F.coalesce(F.sum("dropped"), F.lit(0)).alias("dropped"))

@@ -31,7 +31,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from shopspark import schemas
 from shopspark.operators import checkout as ops
-from shopspark.streaming.common import DEFAULT_DELAY, log_stream, read_batches, run_available, write_batch
+from shopspark.streaming.common import DEFAULT_DELAY, latest_version, log_stream, read_batches, run_available, write_batch
 
 LIFETIME_US = ops.CHECKOUT_LIFETIME_SECONDS * 1_000_000
 
@@ -184,22 +184,6 @@ def late_calls(
 # --- Settlement ---------------------------------------------------------------------
 
 
-def _latest_version(spark: SparkSession, path: str, before: int) -> int | None:
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return None
-    versions = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("batch_id=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            n = int(name.split("=", 1)[1])
-            if n < before:
-                versions.append(n)
-    return max(versions) if versions else None
-
-
 def settle_batch(
     spark: SparkSession,
     calls: DataFrame,
@@ -212,7 +196,7 @@ def settle_batch(
     store_orders: DataFrame,
 ) -> None:
     """Settle one micro-batch of matched calls on top of the latest earlier version."""
-    prev = _latest_version(spark, f"{state_dir}/combinations", batch_id)
+    prev = latest_version(spark, f"{state_dir}/combinations", batch_id)
     if prev is None:
         stock, items, orders = combinations, cart_items, store_orders
     else:
@@ -284,7 +268,7 @@ def run_settlement(
 
 def current_stock(spark: SparkSession, state_dir: str, combinations: DataFrame) -> DataFrame:
     """Stock per sku after every settled batch (the snapshot itself when none settled)."""
-    latest = _latest_version(spark, f"{state_dir}/combinations", 2**62)
+    latest = latest_version(spark, f"{state_dir}/combinations", 2**62)
     if latest is None:
         return combinations.select("sku", "stock")
     return spark.read.schema(schemas.COMBINATIONS).parquet(f"{state_dir}/combinations/batch_id={latest}").select(

@@ -49,6 +49,23 @@ def _has_batches(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path) and len(fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{path}/batch_id=*"))) > 0
 
 
+def latest_version(spark: SparkSession, path: str, before: int) -> int | None:
+    """The number of the last completely written micro-batch under ``path`` that is lower than ``before``."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None
+    versions = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith("batch_id=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            n = int(name.split("=", 1)[1])
+            if n < before:
+                versions.append(n)
+    return max(versions) if versions else None
+
+
 def run_available(query: StreamingQuery) -> int:
     """Wait for an ``availableNow`` query to finish and surface its failure, if any.
 

@@ -1,6 +1,7 @@
 """Streams on small hand-built logs: repeated deliveries, late commands and restarts."""
 
 import datetime as dt
+from decimal import Decimal
 
 from shopspark.schemas import CAPTURE_CALLS, CART_COMMANDS, CART_ITEMS, CARTS, COMBINATIONS
 from shopspark.streaming import cart_state, checkout, commands
@@ -87,3 +88,25 @@ def test_hourly_demand_counts_distinct_users_per_window(spark, tmp_path):
     commands.run_sku_demand(spark, src, out, ck, str(tmp_path / "dropped"), delay="1 hour")
     got = {(r.sku, r.hour_start.hour): (r.adds, r.units, r.users) for r in spark.read.parquet(out).collect()}
     assert got == {("A-1", 10): (3, 6, 2), ("A-1", 11): (1, 4, 1)}
+
+
+def test_a_retried_micro_batch_changes_all_carts_once(spark, tmp_path):
+    # Made-up commands and carts for the test.
+    t0 = dt.datetime(2025, 3, 1, 10, 0)
+    out = str(tmp_path / "out")
+    carts = spark.createDataFrame([(1, 7), (2, 8), (3, 8)], CARTS)
+    lines = spark.createDataFrame([(3, "A-1", 1, 4, t0)], "cart_id long, sku string, product_id long, quantity int, created_at timestamp")
+    lines = lines.select(*CART_ITEMS.fieldNames())
+    catalog = spark.createDataFrame([("A-1", 1, Decimal("2.50"), 9)], "sku string, product_id long, price decimal(18,4), stock int")
+
+    def batch(number, *rows):
+        commands = spark.createDataFrame([(i, t0 + dt.timedelta(hours=h), user, "add", "A-1", q) for i, h, user, q in rows], CART_COMMANDS)
+        cart_state.update_carts(spark, commands, number, carts, lines, catalog, out, "1 hour")
+        emitted = spark.read.schema(cart_state.EMITTED).parquet(f"{out}/batch_id=*") if list((tmp_path / "out").glob("batch_id=*")) else None
+        return emitted and {(r.user_id, r.cart_count, r.balance) for r in emitted.collect()}
+
+    assert batch(0, (1, 1, 7, "2"), (2, 1, 8, "3")) is None  # all within the delay
+    first = batch(1, (3, 5, 7, "1"))
+    assert first == {(7, 2, Decimal("5")), (8, 7, Decimal("17.5"))}
+    assert batch(1, (3, 5, 7, "1")) == first
+    assert batch(2, (4, 9, 9, "1")) == first | {(7, 3, Decimal("7.5"))}
