@@ -129,3 +129,24 @@ def test_add_with_item_equals_sequential_model(spark, data_root, data_set):
         return v[:3] + (ts,) + v[4:]
 
     assert {k: norm(v) for k, v in got.items()} == {k: norm(v) for k, v in want.items()}
+
+
+def _events(spark):
+    # Made up for the test: one checkout (event 1) touches two lines, then the cart is cleared and filled again.
+    rows = [(1, 10, "A-1", "add", 2), (1, 10, "B-2", "add", 3), (2, 20, None, "clear", None), (3, 30, "A-1", "add", 4)]
+    return spark.createDataFrame(
+        [(e, ts, 7, 1, op, sku, q, 9, None) for e, ts, sku, op, q in rows],
+        "event_id long, seq_ts long, user_id long, cart_id long, op string, sku string, q long, stock int, pre_reason string",
+    )
+
+
+def _snapshot(spark):
+    # Cart 2 has no commands.
+    rows = [(1, "B-2", 2, 1), (2, "A-1", 1, 5)]
+    return spark.createDataFrame(rows, "cart_id long, sku string, product_id long, quantity int").selectExpr("*", "timestamp_micros(5) AS created_at")
+
+
+def test_events_with_several_lines_have_one_outcome_for_each(spark):
+    outcomes, lines = cartfold.apply_events(_events(spark), _snapshot(spark))
+    assert sorted((r.event_id, r.sku or "", r.quantity_after) for r in outcomes.collect()) == [(1, "A-1", 2), (1, "B-2", 4), (2, "", None), (3, "A-1", 4)]
+    assert sorted((r.cart_id, r.sku, r.product_id, r.quantity) for r in lines.collect()) == [(1, "A-1", 1, 4), (2, "A-1", 1, 5)]
