@@ -140,13 +140,19 @@ def _events(spark):
     )
 
 
-def _snapshot(spark):
+def _cart_lines(spark):
     # Cart 2 has no commands.
     rows = [(1, "B-2", 2, 1), (2, "A-1", 1, 5)]
     return spark.createDataFrame(rows, "cart_id long, sku string, product_id long, quantity int").selectExpr("*", "timestamp_micros(5) AS created_at")
 
 
 def test_events_with_several_lines_have_one_outcome_for_each(spark):
-    outcomes, lines = cartfold.apply_events(_events(spark), _snapshot(spark))
+    outcomes, lines = cartfold.apply_events(_events(spark), _cart_lines(spark))
     assert sorted((r.event_id, r.sku or "", r.quantity_after) for r in outcomes.collect()) == [(1, "A-1", 2), (1, "B-2", 4), (2, "", None), (3, "A-1", 4)]
     assert sorted((r.cart_id, r.sku, r.product_id, r.quantity) for r in lines.collect()) == [(1, "A-1", 1, 4), (2, "A-1", 1, 5)]
+
+
+def test_outcomes_are_read_from_the_fold_without_a_join(spark):
+    outcomes, _ = cartfold.apply_events(_events(spark), _cart_lines(spark))
+    plan = outcomes._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "Exchange" not in plan
