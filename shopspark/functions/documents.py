@@ -8,6 +8,8 @@ matched exactly as spelled.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,6 +18,11 @@ from shopspark.functions.columns import plain_decimal, round_to_currency
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed a single time, however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def parse_json(text: Column) -> Column:
     """The text as a variant; null unless all of it is one JSON value.
 
@@ -82,21 +89,32 @@ def decode_order_body(body: Column) -> Column:
     currency other than exactly USD or COP gives ``bad_currency``. Fields are null
     when the body is rejected.
     """
-    v = parse_json(body)
+    return once(once(parse_json(body), _body_fields), _judged_body)
+
+
+def _body_fields(v: Column) -> Column:
+    """The parts of a parsed body and whether all have the right types: struct(currency, from_cart, items, decoded)."""
     products = child(v, "products")
     products_ok = absent(products) | is_array(products)
     raw_items = F.when(absent(products), F.array().cast("array<variant>")).otherwise(
         F.try_variant_get(products, "$", "array<variant>")
     )
-    items = F.transform(raw_items, _item)
-    items_ok = F.coalesce(F.forall(items, lambda i: i["ok"]), F.lit(False))
     currency, currency_ok = string_or_default(child(v, "currency"))
     from_cart_v = child(v, "fromCart")
     from_cart_ok = absent(from_cart_v) | (vtype(from_cart_v) == "BOOLEAN")
     from_cart = F.when(absent(from_cart_v), F.lit(False)).otherwise(
         F.try_variant_get(from_cart_v, "$", "boolean")
     )
-    decoded = F.coalesce(is_object(v), F.lit(False)) & products_ok & items_ok & currency_ok & from_cart_ok
+    decoded = F.coalesce(is_object(v), F.lit(False)) & products_ok & currency_ok & from_cart_ok
+    return F.struct(
+        currency.alias("currency"), from_cart.alias("from_cart"), F.transform(raw_items, _item).alias("items"), decoded.alias("decoded")
+    )
+
+
+def _judged_body(b: Column) -> Column:
+    """What ``decode_order_body`` returns, from the parts of a body."""
+    currency, from_cart, items = b["currency"], b["from_cart"], b["items"]
+    decoded = b["decoded"] & F.coalesce(F.forall(items, lambda i: i["ok"]), F.lit(False))
     reason = F.when(~decoded, F.lit("bad_json")).when(~currency.isin("USD", "COP"), F.lit("bad_currency"))
     ok = reason.isNull()
     return F.struct(
@@ -119,8 +137,7 @@ def decode_order_body(body: Column) -> Column:
 
 def parse_reply(response: Column) -> Column:
     """The reply as a variant when it parses as a JSON object, else null."""
-    v = parse_json(response)
-    return F.when(is_object(v), v)
+    return once(parse_json(response), lambda v: F.when(is_object(v), v))
 
 
 def text_at(v: Column, path: str) -> Column:

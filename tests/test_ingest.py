@@ -4,8 +4,11 @@ import json
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
+from shopspark.functions import documents as doc
 from shopspark.plans import ingest
+from shopspark.schemas import CAPTURE_CALLS
 
 from .compare import canon
 
@@ -257,3 +260,10 @@ def test_capture_rows_match_python(spark, data_root, data_set):
         for r in ingest.captures_ingest(spark, tables_dir).collect()
     }
     assert got == want
+
+
+def test_documents_are_parsed_once(spark):
+    # However many fields are read, a document stands in the plan in the two forms that one parse needs.
+    calls = spark.createDataFrame([], CAPTURE_CALLS)
+    plan = calls.select(doc.decode_order_body(F.col("body")).alias("d"))._jdf.queryExecution().analyzed().toString()
+    assert plan.count("parse_json(") == 2
