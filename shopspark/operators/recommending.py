@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopspark.operators.analytics import most_together
+from shopspark.operators.sizing import partitions_for
 
 #: How much a product on a user's list says about their taste.
 WEIGHTS = {"order": 3, "favorite": 2, "cart": 1}
@@ -43,18 +44,18 @@ def user_recommendations(
     ids = users.select(F.col("id").alias("user_id")).distinct()
     weight = F.create_map(*[F.lit(x) for pair in WEIGHTS.items() for x in pair])[F.col("kind")]
     taste = lists.join(ids, "user_id", "left_semi").groupBy("user_id", "product_id").agg(F.max(weight).alias("weight"))
-    personal = taste.join(related, "product_id").groupBy("user_id", F.col("other_id").alias("product_id")).agg(
-        F.round(F.sum(F.col("weight") * F.col("share")), 6).alias("score")
-    )
+    personal = taste.join(related, "product_id").select("user_id", F.col("other_id").alias("product_id"), (F.col("weight") * F.col("share")).alias("score"))
     # Twice as many as places on the page, whatever the size of the catalog.
     popular = numbered.groupBy("product_id").count().orderBy(F.desc("count"), "product_id").limit(2 * top).collect()
     places = F.array(*[F.struct(F.lit(r.product_id).alias("product_id"), F.lit(i).alias("place")) for i, r in enumerate(popular)])
     general = ids.select("user_id", F.inline(places)) if popular else ids.selectExpr("user_id", "0L AS product_id", "0 AS place").where("false")
 
-    ordered = lists.where("kind = 'order'").select("user_id", "product_id").distinct()
-    candidates = personal.withColumn("place", F.lit(None).cast("int")).unionByName(general.withColumn("score", F.lit(0.0)))
-    candidates = candidates.groupBy("user_id", "product_id").agg(F.max("score").alias("score"), F.max("place").alias("place"))
-    rank = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("score"), "place", "product_id"))
-    return candidates.join(ordered, ["user_id", "product_id"], "left_anti").withColumn("rank", rank).where(F.col("rank") <= top).select(
-        "user_id", "rank", "product_id", "score"
+    ordered = lists.where("kind = 'order'").join(ids, "user_id", "left_semi").select("user_id", "product_id", F.lit(True).alias("ordered"))
+    candidates = personal.unionByName(general.withColumn("score", F.lit(0.0)), allowMissingColumns=True).unionByName(ordered, allowMissingColumns=True)
+    # All that is known of a user meets in one task, and tasks are as many as the suggestions need.
+    parts = partitions_for(users.sparkSession, lists.count() * RELATED)
+    candidates = candidates.repartition(parts, "user_id").groupBy("user_id", "product_id").agg(
+        F.round(F.sum("score"), 6).alias("score"), F.max("place").alias("place"), F.max("ordered").alias("ordered")
     )
+    rank = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("score"), "place", "product_id"))
+    return candidates.where("ordered IS NULL").withColumn("rank", rank).where(F.col("rank") <= top).select("user_id", "rank", "product_id", "score")
