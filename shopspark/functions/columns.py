@@ -22,8 +22,7 @@ def sku_product_id(sku: Column) -> Column:
     is an ASCII digit (so it ends in one), and that suffix fits a signed 64-bit
     integer.
     """
-    digits = F.regexp_extract(sku, SKU_SUFFIX, 1)
-    return F.when(digits != "", digits.try_cast("long"))
+    return F.regexp_extract(sku, SKU_SUFFIX, 1).try_cast("long")  # without a suffix '', which is no number
 
 
 def sku_code(text: Column) -> Column:
@@ -75,10 +74,8 @@ def decimal_text(amount: Column) -> Column:
 
 def plain_decimal(text: Column, precision: int = 18, scale: int = 4) -> Column:
     """Parse a plain decimal number text (digits with optional sign and fraction)."""
-    return F.when(
-        text.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"),
-        text.try_cast(f"decimal({precision},{scale})"),
-    )
+    number = F.regexp_extract(text, r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z", 0)  # '' for other text
+    return number.try_cast(f"decimal({precision},{scale})")
 
 
 # --- Time -----------------------------------------------------------------------------

@@ -8,12 +8,32 @@ write them to a quarantine table instead of dropping them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopspark.functions import documents as doc
 from shopspark.functions.columns import sku_product_id, strict_int
 
+
+def with_value(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """``rows`` with ``value`` as column ``name``, computed once per row.
+
+    Conditions on a plain column are moved below the projection that computes it, which then parses every document once
+    for the condition and once for the result. They are not moved below a generator, here one of a single row.
+    """
+    return rows.select("*", F.explode(F.array(value)).alias(name))
+
+
+def one_delivery(raw: DataFrame, key: str) -> DataFrame:
+    """One row per ``key`` of a log.
+
+    The rows are spread by number, as documents are small but take long to decode: partitions measured by their bytes
+    would leave most cores idle. Few rows are copies, so none are looked for before the shuffle.
+    """
+    parts = int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return raw.repartition(parts, key).dropDuplicates([key])
+
+
 # --- Cart commands --------------------------------------------------------------------
 
 
@@ -43,7 +63,7 @@ def validate_commands(commands: DataFrame, keep: list[str] | None = None) -> Dat
 
 def cart_commands_ingest(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One validated row per distinct event_id of the raw command log."""
-    return validate_commands(raw.dropDuplicates(["event_id"]), keep)
+    return validate_commands(one_delivery(raw, "event_id"), keep)
 
 
 def quantities_normalize(raw: DataFrame) -> DataFrame:
@@ -75,7 +95,7 @@ def quantities_normalize(raw: DataFrame) -> DataFrame:
 
 def decoded_requests(raw: DataFrame) -> DataFrame:
     """One row per request_id with the decoded body (struct column ``d``)."""
-    return raw.dropDuplicates(["request_id"]).withColumn("d", doc.decode_order_body(F.col("body")))
+    return with_value(one_delivery(raw, "request_id"), "d", doc.decode_order_body(F.col("body")))
 
 
 def order_requests_ingest(raw: DataFrame) -> DataFrame:
@@ -94,7 +114,7 @@ def order_requests_ingest(raw: DataFrame) -> DataFrame:
 
 def distinct_calls(raw: DataFrame) -> DataFrame:
     """One row per capture_id with its parsed reply ``reply`` (null when unparseable)."""
-    return raw.dropDuplicates(["capture_id"]).withColumn("reply", doc.parse_reply(F.col("response")))
+    return with_value(one_delivery(raw, "capture_id"), "reply", doc.parse_reply(F.col("response")))
 
 
 CAPTURE_COLUMNS = [
@@ -172,15 +192,16 @@ def settlement_details(calls: DataFrame) -> DataFrame:
         .withColumn("caps", caps)
         .withColumn("currency", F.col("d.currency"))
         .withColumn("n_captures", F.size("caps"))
+        .withColumn("nets", doc.net_texts(F.col("caps")))
         .withColumn(
             "total_reason",
             F.when(F.col("d.reason").isNotNull(), F.lit("bad_currency"))
             .when(F.col("n_captures") == 0, F.lit("no_captures"))
-            .when(doc.any_bad_net(F.col("caps")), F.lit("bad_amount")),
+            .when(doc.any_bad_net(F.col("nets")), F.lit("bad_amount")),
         )
         .withColumn(
             "net_total",
-            F.when(F.col("total_reason").isNull(), doc.net_total(F.col("caps"), F.col("currency"))),
+            F.when(F.col("total_reason").isNull(), doc.net_sum(F.col("nets"), F.col("currency"))),
         )
         .withColumn(
             "capture_ids",
@@ -219,7 +240,7 @@ REPLY_PATHS: list[tuple[str, list[str | int]]] = [
 
 def json_extract(raw: DataFrame) -> DataFrame:
     """Per distinct call and path: the string found there or the reason there is none."""
-    calls = raw.dropDuplicates(["capture_id"]).select(
+    calls = one_delivery(raw, "capture_id").select(
         "capture_id", doc.parse_json(F.col("response")).alias("v")
     )
     found = F.array(

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopspark.functions import documents as doc
+from shopspark.operators.ingest import settle_calls
 from shopspark.plans import ingest
 from shopspark.schemas import CAPTURE_CALLS
 
@@ -267,3 +268,9 @@ def test_documents_are_parsed_once(spark):
     calls = spark.createDataFrame([], CAPTURE_CALLS)
     plan = calls.select(doc.decode_order_body(F.col("body")).alias("d"))._jdf.queryExecution().analyzed().toString()
     assert plan.count("parse_json(") == 2
+
+
+def test_conditions_on_a_reply_do_not_parse_it_again(spark):
+    # The route is a condition on the parsed reply. Reply and body are parsed once each, in the two forms that a parse needs.
+    calls = settle_calls(spark.createDataFrame([], CAPTURE_CALLS)).select("capture_id", "d", "net_total")
+    assert calls._jdf.queryExecution().optimizedPlan().toString().count("parseJson(") == 4
