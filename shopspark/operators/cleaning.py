@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from shopspark.operators.quality import KEYS, REFERENCES, breaks_a_rule
 from shopspark.operators.ranking import with_global_rank
+from shopspark.sources.storage import new_run_dir, write_parquet
 
 #: Parents before the tables that refer to them.
 ORDER = ["users", "products", "carts", "favorites", "variants", "combinations", "cart_items", "favorites_items", "store_orders"]
@@ -58,13 +59,18 @@ def duplicates(keyed: DataFrame) -> DataFrame:
 
 def mark_duplicates(table: str, rows: DataFrame) -> DataFrame:
     """``rows`` with ``removed`` set to duplicate where a kept row, lower by the first column, has the same key."""
+    rows = write_parquet(rows, new_run_dir(rows.sparkSession, "marked_rows"))  # judged once, read for every key
     own = [f"_key{i}" for i in range(len(unique_keys(table)))]
-    keyed = rows.withColumns({name: F.when(F.col("removed").isNull(), key) for name, key in zip(own, unique_keys(table))})
+    keyed = judged = rows.withColumns({name: F.when(F.col("removed").isNull(), key) for name, key in zip(own, unique_keys(table))})
+    contested = F.lit(False)
     for name in own:
-        shared = keyed.where(F.col(name).isNotNull()).groupBy(name).count().where("count > 1").select(name, F.lit(True).alias(f"{name}_shared"))
-        keyed = keyed.join(shared, name, "left")
-    contested = reduce(lambda a, b: a | b, [F.coalesce(f"{name}_shared", F.lit(False)) for name in own])
-    keyed = keyed.withColumn("_contested", contested).checkpoint()
+        shared = judged.where(F.col(name).isNotNull()).groupBy(name).count().where("count > 1").select(name, F.lit(True).alias(f"{name}_shared")).checkpoint()
+        if not shared.isEmpty():
+            keyed = keyed.join(shared, name, "left")
+            contested = contested | F.coalesce(f"{name}_shared", F.lit(False))
+    if keyed is judged:
+        return rows
+    keyed = keyed.withColumn("_contested", contested)
     # equal first columns are put in order by all other values, so that every run removes the same rows
     ranked = with_global_rank(keyed.where("_contested"), [F.col(rows.columns[0]).asc_nulls_last(), *rows.columns[1:]], "place")
     every_key = F.array_compact(F.array(*[F.concat(F.lit(f"{i}:"), F.col(name)) for i, name in enumerate(own)]))

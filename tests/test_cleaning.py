@@ -63,3 +63,10 @@ def test_a_removed_row_blocks_nobody(spark):
             taken |= set(keys)
     keyed = spark.createDataFrame([(place, key) for place, keys in rows for key in keys], "place long, key string")
     assert sorted(r.place for r in cleaning.duplicates(keyed).collect()) == sorted(gone)
+
+
+def test_rows_that_share_no_key_are_not_joined_or_put_in_order(spark):
+    rows = spark.createDataFrame([(1, 7, None), (2, 8, "orphan"), (3, 8, None)], "id long, user_id long, removed string")
+    judged = cleaning.mark_duplicates("carts", rows)
+    plan = judged._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(judged.collect()) == sorted(rows.collect()) and "Join" not in plan and "Union" not in plan
