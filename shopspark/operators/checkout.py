@@ -207,8 +207,8 @@ def checkout_settle(
     """Settle capture calls in (ts, capture_id) order.
 
     Returns (one row per distinct call: capture_id, outcome, reason, order_id,
-    total, capture_ids, stock_applied, plus the fields a new order needs; new
-    stock per sku).
+    total, capture_ids, stock_applied, plus the fields a new order needs and the
+    call's route; new stock per sku).
     """
     known = users.select(F.col("id").alias("user_id"), F.lit(True).alias("_user")).distinct()
     r = F.col("reply")
@@ -261,7 +261,7 @@ def checkout_settle(
         F.when(F.col("outcome") == "settled", F.col("capture_ids")).alias("capture_ids"),
         "stock_applied",
         "ts", "user_id", "reference_id", "currency", "from_cart", "items",
-        "payer_name", "payer_email", "payer_id", "net_total",
+        "payer_name", "payer_email", "payer_id", "net_total", "route",
     )
     return result, new_stock
 

@@ -159,11 +159,10 @@ def checkout_funnel_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepared = storage.write_parquet(_prepared(t)[0], f"{run}/prepared")
     outcomes, _ = ops.checkout_settle(t.capture_calls, t.users, t.combinations, t.store_orders, with_stock=False)
     settled = storage.write_parquet(outcomes, f"{run}/settled")
-    routes = ingest.routed_calls(t.capture_calls).select("capture_id", "ts", "route")
     reqs = prepared.groupBy(utc_day(F.col("ts")).alias("day")).agg(
         F.count(F.lit(1)).alias("requests"), F.count_if("accepted").alias("accepted")
     )
-    caps = routes.groupBy(utc_day(F.col("ts")).alias("day")).agg(
+    caps = settled.groupBy(utc_day(F.col("ts")).alias("day")).agg(
         F.count(F.lit(1)).alias("captures"),
         F.count_if(F.col("route") == "settle").alias("settle"),
         F.count_if(F.col("route") == "retry").alias("retry"),

@@ -5,7 +5,9 @@ import decimal
 import duckdb
 import pytest
 
+from shopspark.operators.checkout import checkout_settle
 from shopspark.plans import checkout
+from shopspark.schemas import CAPTURE_CALLS, COMBINATIONS, STORE_ORDERS, USERS
 
 from .test_ingest import decode_body
 
@@ -307,3 +309,13 @@ def test_cart_repair_reports_match_python(spark, data_root, data_set):
         want[rid] = (uid, n_qty + n_stock > 0, msg)
     got = {r.request_id: (r.user_id, r.updated_cart, r.message) for r in cart_changes.cart_repair(spark, tables_dir).collect()}
     assert got == want
+
+
+def test_settlement_tells_the_route_of_every_call(spark):
+    # Made-up replies: completed, declined, refused and unreadable.
+    replies = ['{"status":"COMPLETED"}', '{"details":[{"issue":"INSTRUMENT_DECLINED"}]}', '{"details":[{"issue":"OTHER"}]}', "{"]
+    names = CAPTURE_CALLS.fieldNames()
+    calls = [tuple({"capture_id": i, "response": reply}.get(name) for name in names) for i, reply in enumerate(replies)]
+    tables = [spark.createDataFrame([], schema) for schema in (USERS, COMBINATIONS, STORE_ORDERS)]
+    settled, _ = checkout_settle(spark.createDataFrame(calls, CAPTURE_CALLS), *tables, with_stock=False)
+    assert [r.route for r in settled.orderBy("capture_id").collect()] == ["settle", "retry", "failed", "failed"]
