@@ -73,6 +73,28 @@ def test_calls_behind_the_watermark_are_still_decided(spark, tmp_path):
     }
 
 
+def test_a_checkout_is_used_once_across_micro_batches_and_retries(spark, tmp_path):
+    # Made-up checkouts and calls for the test; calls with the reference "none" only move the watermark.
+    t0 = dt.datetime(2025, 3, 1, 10, 0)
+    checkouts = spark.createDataFrame([(1, "a", t0), (2, "b", t0), (3, "", t0)], "request_id long, reference_id string, ts timestamp")
+
+    def batch(number, *calls):
+        rows = [(i, ref, t0 + dt.timedelta(minutes=m)) for i, m, ref in calls]
+        rows = spark.createDataFrame(rows, "capture_id long, reference_id string, ts timestamp")
+        decided = checkout.decide_calls(spark, rows, number, checkouts, str(tmp_path / "state"), "5 minutes")
+        return {(r.capture_id, r.request_id, r.status) for r in decided.collect()}
+
+    assert batch(0, (1, 4, "a"), (2, 3, "a"), (3, 16, "b"), (4, 1, ""), (5, 9, "none")) == {
+        (3, None, "expired"), (4, None, "unknown"), (5, None, "unknown"),
+    }
+    second = {(2, 1, "matched"), (1, None, "used")}
+    assert batch(1, (6, 14, "a"), (7, 12, "b")) == second
+    assert batch(1, (6, 14, "a"), (7, 12, "b")) == second
+    assert batch(2, (8, 60, "none")) == {(8, None, "unknown")}
+    assert batch(3) == {(6, None, "used"), (7, 2, "matched")}
+    assert batch(4) == set()
+
+
 def test_hourly_demand_counts_distinct_users_per_window(spark, tmp_path):
     # Made-up commands for the test; the last one only closes the windows.
     t0 = dt.datetime(2025, 3, 1, 10, 5)
