@@ -89,3 +89,33 @@ def test_repeated_sku_lines_accumulate_and_unknown_skus_are_ignored(spark):
         (1, False, "over_stock"), (2, True, None), (3, False, "non_positive"), (4, False, "over_stock")
     ]
     assert [(r.sku, r.stock) for r in new_stock.collect()] == [("A", 0)]
+
+
+@pytest.mark.parametrize("few", [0, 3, 1000])
+def test_orders_that_wait_for_each_other(spark, monkeypatch, few):
+    """Each order shares a scarce SKU with the next, so whether one is served depends on all before it."""
+    monkeypatch.setattr(inventory, "FEW_LINES", few)
+    t0 = dt.datetime(2025, 1, 1)
+    orders = [(i, t0 + dt.timedelta(minutes=20 * i), [(f"S-{i}", 2), (f"S-{i + 1}", 2)]) for i in range(8)]
+    stock = {f"S-{i}": 3 for i in range(9)}
+    lines, combos = _frames(spark, orders, stock)
+    decisions, new_stock = inventory.decrement_in_order(lines, combos)
+    want, left = sequential([(i, t.replace(tzinfo=dt.timezone.utc), items) for i, t, items in orders], stock)
+    assert {r.oid: (r.applied, r.reason) for r in decisions.collect()} == want
+    assert {r.sku: r.stock for r in new_stock.collect()} == left
+
+
+def test_a_chain_of_waiting_orders_takes_no_more_jobs_than_one_order(spark):
+    """The number of Spark jobs doesn't grow with the number of orders that wait for each other."""
+    t0 = dt.datetime(2025, 1, 1)
+    tracker = spark.sparkContext.statusTracker()
+
+    def jobs(n: int) -> int:
+        orders = [(i, t0 + dt.timedelta(minutes=i), [(f"S-{i}", 2), (f"S-{i + 1}", 2)]) for i in range(n)]
+        lines, combos = _frames(spark, orders, {f"S-{i}": 3 for i in range(n + 1)})
+        group = f"decrement of {n} orders"
+        spark.sparkContext.setJobGroup(group, group)
+        inventory.decrement_in_order(lines, combos)
+        return len(tracker.getJobIdsForGroup(group))
+
+    assert jobs(12) <= jobs(2) + 2
