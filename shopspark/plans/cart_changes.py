@@ -51,7 +51,8 @@ def cart_set_checked(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _cart_add_run(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, str, Tables]:
     t = Tables(spark, tables_dir)
     run = storage.new_run_dir(spark, "cart_add")
-    _, outcomes, lines = cartops.cart_add(_commands(t), t.carts, t.cart_items, t.combinations)
+    adds = ingest.cart_commands_ingest(t.cart_commands.where("op = 'add'"))  # all copies of a command have its op
+    _, outcomes, lines = cartops.cart_add(adds, t.carts, t.cart_items, t.combinations)
     stored = storage.write_parquet(outcomes, f"{run}/outcomes")
     storage.write_parquet(lines, f"{run}/cart_items")
     return stored, run, t

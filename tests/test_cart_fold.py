@@ -5,7 +5,7 @@ from decimal import Decimal as D
 
 import pytest
 
-from shopspark.operators import cartfold, cartops
+from shopspark.operators import cartfold, cartops, ingest
 from shopspark.plans import cart_changes
 
 from . import cart_model
@@ -156,3 +156,17 @@ def test_outcomes_are_read_from_the_fold_without_a_join(spark):
     outcomes, _ = cartfold.apply_events(_events(spark), _cart_lines(spark))
     plan = outcomes._jdf.queryExecution().executedPlan().toString()
     assert "Join" not in plan and "Exchange" not in plan
+
+
+def test_adding_reads_no_other_commands(spark, data_root, monkeypatch):
+    """Copies are looked for, and rows checked, only among the commands that are applied."""
+    checked = []
+    ingested = ingest.cart_commands_ingest
+
+    def spy(raw):
+        checked.append({row.op for row in raw.select("op").distinct().collect()})
+        return ingested(raw)
+
+    monkeypatch.setattr(ingest, "cart_commands_ingest", spy)
+    cart_changes.cart_add(spark, f"{data_root}/sf0.001")
+    assert checked == [{"add"}]
